@@ -147,31 +147,57 @@ def top_k_completions(scores: DataFrame, k: int = 3) -> DataFrame:
     return top_per_group(scores, ["w1", "w2"], completion_order(), k)
 
 
+def order_key(tie_breakers: Sequence[str] = ()) -> Column:
+    """A struct whose ascending order is the rank order (see :func:`completion_order`)."""
+    rs = scoring.rank_score(F.col("score"))
+    return F.struct(
+        rs.isNull().alias("null_score"),
+        F.coalesce(-rs, F.lit(0.0)).alias("neg_score"),
+        F.col("w3"),
+        *[F.col(c) for c in tie_breakers],
+    )
+
+
+def best_per_context(scores: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
+    """``(w1, w2, w3, score)``: the rank-1 candidate of each context.
+
+    A ``min_by`` aggregate over the rank-order key: it combines map-side, so a
+    hot context costs one row per task before the shuffle.
+    """
+    best = scores.groupBy("w1", "w2").agg(
+        F.min_by(F.struct("w3", "score"), order_key(tie_breakers)).alias("best")
+    )
+    return best.select("w1", "w2", F.col("best.w3").alias("w3"), F.col("best.score").alias("score"))
+
+
 def context_projection(scores: DataFrame) -> DataFrame:
     """``(context, next_word, score)``: the form a context lookup reads."""
     return scores.select(join_words("w1", "w2").alias("context"), F.col("w3").alias("next_word"), "score")
 
 
-def context_candidate_profile(completions: DataFrame) -> DataFrame:
+def context_candidate_profile(scores: DataFrame) -> DataFrame:
     """Per context: candidates, rank-1 word and score, score mass and null count."""
-    return completions.groupBy("w1", "w2").agg(
+    return scores.groupBy("w1", "w2").agg(
         F.count(F.lit(1)).alias("candidates"),
-        F.min_by("w3", "rank").alias("top_word"),
-        F.min_by("score", "rank").alias("top_score"),
+        F.min_by(F.struct("w3", "score"), order_key()).alias("best"),
         F.sum("score").alias("score_sum"),
         F.count_if(F.col("score").isNull()).cast("bigint").alias("null_scores"),
+    ).select(
+        "w1", "w2", "candidates",
+        F.col("best.w3").alias("top_word"), F.col("best.score").alias("top_score"),
+        "score_sum", "null_scores",
     )
 
 
-def serving_rows(completions: DataFrame, k: int = 10) -> DataFrame:
+def serving_rows(scores: DataFrame, k: int = 10) -> DataFrame:
     """One row per context: its best ``k`` words and scores in rank order, and its size.
 
     The per-context arrays hold at most ``k`` entries, so no context's full
     candidate list is ever gathered.
     """
-    sizes = completions.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("candidates"))
+    sizes = scores.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("candidates"))
     best = (
-        completions.where(F.col("rank") <= k)
+        top_k_completions(scores, k)
         .groupBy("w1", "w2")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "w3", "score"))).alias("best"))
     )

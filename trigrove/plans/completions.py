@@ -73,3 +73,76 @@ def complete_corpus(
 def complete_documents(documents: DataFrame, method: str = scores.INTERPOLATED) -> DataFrame:
     """Ranked completions learned from a documents table ``(doc_id, text)``."""
     return complete_records(document_records(documents), method)
+
+
+# Reference SQL (DuckDB) for the counting, scoring and ranking chain over a
+# CTE ``records (w1, w2, w3, n)``. The names t, u, b, tot, stats, scored and
+# ranked follow the symbols T, U, B, c0 of the score.
+COMPLETION_CHAIN_SQL = r"""
+t AS (SELECT w1, w2, w3, sum(n)::BIGINT AS n FROM records GROUP BY w1, w2, w3),
+u AS (SELECT word, sum(n)::BIGINT AS n FROM (
+        SELECT w1 AS word, n FROM t UNION ALL SELECT w2, n FROM t UNION ALL SELECT w3, n FROM t)
+      GROUP BY word),
+b AS (SELECT a, b, sum(n)::BIGINT AS n FROM (
+        SELECT w1 AS a, w2 AS b, n FROM t UNION ALL SELECT w2, w3, n FROM t)
+      GROUP BY a, b),
+tot AS (SELECT (3 * sum(n))::BIGINT AS c0 FROM t HAVING count(*) > 0),
+stats AS (
+  SELECT t.w1, t.w2, t.w3, t.n AS n3, bp.n AS c2, bs.n AS n2, u2.n AS c1, u3.n AS n1, tot.c0
+  FROM t
+  JOIN b bp ON bp.a = t.w1 AND bp.b = t.w2
+  JOIN b bs ON bs.a = t.w2 AND bs.b = t.w3
+  JOIN u u2 ON u2.word = t.w2
+  JOIN u u3 ON u3.word = t.w3
+  CROSS JOIN tot
+),
+weights AS (
+  SELECT *, (log10(n2 + 1) + 1) / (log10(n2 + 1) + 2) AS k2,
+            (log10(n3 + 1) + 1) / (log10(n3 + 1) + 2) AS k3
+  FROM stats
+),
+scored AS (
+  SELECT w1, w2, w3,
+         k3 * (n3 / nullif(c2, 0)) + (1 - k3) * k2 * (n2 / nullif(c1, 0))
+           + (1 - k3) * (1 - k2) * (n1 / nullif(c0, 0)) AS score
+  FROM weights
+),
+truncated_weights AS (
+  SELECT *, CASE WHEN w1 = w2 AND w2 = w3 THEN 0 ELSE n2 END AS n2t FROM stats
+),
+truncated_scored AS (
+  SELECT w1, w2, w3,
+         ((log10(n3 + 1) + 1) / (log10(n3 + 1) + 2)) * (n3 // nullif(c2, 0))
+         + (1 - (log10(n3 + 1) + 1) / (log10(n3 + 1) + 2)) * ((log10(n2t + 1) + 1) / (log10(n2t + 1) + 2)) * (n2t // nullif(c1, 0))
+         + (1 - (log10(n3 + 1) + 1) / (log10(n3 + 1) + 2)) * (1 - (log10(n2t + 1) + 1) / (log10(n2t + 1) + 2)) * (n1 // nullif(c0, 0)) AS score
+  FROM truncated_weights
+),
+ranked AS (
+  SELECT w1, w2, w3, score,
+         row_number() OVER (PARTITION BY w1, w2 ORDER BY round(score, 9) DESC NULLS LAST, w3) AS rank
+  FROM scored
+),
+truncated_ranked AS (
+  SELECT w1, w2, w3, score,
+         row_number() OVER (PARTITION BY w1, w2 ORDER BY round(score, 9) DESC NULLS LAST, w3) AS rank
+  FROM truncated_scored
+)"""
+
+# Records of the corpus lines: the valid distinct lines.
+_CORPUS_RECORDS = corpus.CHECKED_LINES_SQL + ",\nrecords AS (SELECT w1, w2, w3, n FROM valid_records),"
+
+# Records of the documents: every three consecutive tokens, count 1.
+DOCUMENT_RECORDS_SQL = r"""
+doc_tokens AS (SELECT doc_id, regexp_extract_all(text, '[^ \t\r\n]+') AS a FROM documents WHERE len(regexp_extract_all(text, '[^ \t\r\n]+')) >= 3),
+doc_records AS (
+  SELECT doc_id, (i + 1)::BIGINT AS pos, a[i + 1] AS w1, a[i + 2] AS w2, a[i + 3] AS w3, 1::BIGINT AS n
+  FROM doc_tokens, range(0, len(a) - 2) AS r(i)
+)"""
+
+CORPUS_COMPLETIONS_SQL = "WITH " + _CORPUS_RECORDS + COMPLETION_CHAIN_SQL + "\nSELECT * FROM ranked"
+CORPUS_COMPLETIONS_TRUNCATED_SQL = "WITH " + _CORPUS_RECORDS + COMPLETION_CHAIN_SQL + "\nSELECT * FROM truncated_ranked"
+DOCUMENT_TRIGRAM_RECORDS_SQL = "WITH " + DOCUMENT_RECORDS_SQL + "\nSELECT * FROM doc_records"
+DOCUMENT_COMPLETIONS_SQL = (
+    "WITH " + DOCUMENT_RECORDS_SQL + ",\nrecords AS (SELECT w1, w2, w3, n FROM doc_records)," + COMPLETION_CHAIN_SQL
+    + "\nSELECT * FROM ranked"
+)

@@ -141,3 +141,54 @@ def split_keys(keys: DataFrame) -> DataFrame:
         F.get(words, 1).alias("w2"),
         F.get(words, 2).alias("w3"),
     )
+
+
+# Reference SQL (DuckDB) for the corpus reader, used by the tests as an
+# independent statement of the parsing rules. ``valid_records`` holds one row
+# per valid distinct line; ``checked_lines`` every distinct line with its
+# malformed reason (null when valid).
+CHECKED_LINES_SQL = r"""
+raw_lines AS (
+  SELECT shard, line_no, any_value(line) AS line FROM ngram_lines GROUP BY shard, line_no
+),
+split_lines AS (
+  SELECT shard, line_no, line,
+         string_split(regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r$', ''), chr(9)) AS f
+  FROM raw_lines
+),
+parsed_lines AS (
+  SELECT shard, line_no, line, f,
+         regexp_replace(f[1], ' $', '') AS key,
+         CASE WHEN regexp_full_match(coalesce(f[3], ''), '\+?[0-9]+')
+              THEN TRY_CAST(ltrim(f[3], '+') AS BIGINT) END AS cnt
+  FROM split_lines
+),
+checked_lines AS (
+  SELECT *,
+         CASE WHEN len(f) < 3 THEN 'too_few_fields'
+              WHEN NOT regexp_full_match(key, '[^ ]+ [^ ]+ [^ ]+') THEN 'bad_key'
+              WHEN cnt IS NULL THEN 'bad_count' END AS reason
+  FROM parsed_lines
+),
+valid_records AS (
+  SELECT shard, line_no,
+         string_split(key, ' ')[1] AS w1, string_split(key, ' ')[2] AS w2,
+         string_split(key, ' ')[3] AS w3, cnt AS n
+  FROM checked_lines WHERE reason IS NULL
+)"""
+
+NGRAM_SCAN_SQL = "WITH " + CHECKED_LINES_SQL + "\nSELECT * FROM valid_records"
+
+MALFORMED_LINE_QUARANTINE_SQL = (
+    "WITH " + CHECKED_LINES_SQL + "\nSELECT shard, line_no, line, reason FROM checked_lines WHERE reason IS NOT NULL"
+)
+
+NGRAM_KEY_TRIM_SQL = (
+    "WITH " + CHECKED_LINES_SQL + "\nSELECT shard, line_no, key FROM parsed_lines"
+)
+
+TRIGRAM_SPLIT_SQL = (
+    "WITH " + CHECKED_LINES_SQL + "\nSELECT shard, line_no, string_split(key, ' ')[1] AS w1, "
+    "string_split(key, ' ')[2] AS w2, string_split(key, ' ')[3] AS w3 FROM parsed_lines "
+    "WHERE regexp_full_match(key, '[^ ]+ [^ ]+ [^ ]+')"
+)
