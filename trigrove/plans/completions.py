@@ -128,9 +128,6 @@ truncated_ranked AS (
   FROM truncated_scored
 )"""
 
-# Records of the corpus lines: the valid distinct lines.
-_CORPUS_RECORDS = corpus.CHECKED_LINES_SQL + ",\nrecords AS (SELECT w1, w2, w3, n FROM valid_records),"
-
 # Records of the documents: every three consecutive tokens, count 1.
 DOCUMENT_RECORDS_SQL = r"""
 doc_tokens AS (SELECT doc_id, regexp_extract_all(text, '[^ \t\r\n]+') AS a FROM documents WHERE len(regexp_extract_all(text, '[^ \t\r\n]+')) >= 3),
@@ -138,11 +135,3 @@ doc_records AS (
   SELECT doc_id, (i + 1)::BIGINT AS pos, a[i + 1] AS w1, a[i + 2] AS w2, a[i + 3] AS w3, 1::BIGINT AS n
   FROM doc_tokens, range(0, len(a) - 2) AS r(i)
 )"""
-
-CORPUS_COMPLETIONS_SQL = "WITH " + _CORPUS_RECORDS + COMPLETION_CHAIN_SQL + "\nSELECT * FROM ranked"
-CORPUS_COMPLETIONS_TRUNCATED_SQL = "WITH " + _CORPUS_RECORDS + COMPLETION_CHAIN_SQL + "\nSELECT * FROM truncated_ranked"
-DOCUMENT_TRIGRAM_RECORDS_SQL = "WITH " + DOCUMENT_RECORDS_SQL + "\nSELECT * FROM doc_records"
-DOCUMENT_COMPLETIONS_SQL = (
-    "WITH " + DOCUMENT_RECORDS_SQL + ",\nrecords AS (SELECT w1, w2, w3, n FROM doc_records)," + COMPLETION_CHAIN_SQL
-    + "\nSELECT * FROM ranked"
-)

@@ -176,19 +176,3 @@ valid_records AS (
          string_split(key, ' ')[3] AS w3, cnt AS n
   FROM checked_lines WHERE reason IS NULL
 )"""
-
-NGRAM_SCAN_SQL = "WITH " + CHECKED_LINES_SQL + "\nSELECT * FROM valid_records"
-
-MALFORMED_LINE_QUARANTINE_SQL = (
-    "WITH " + CHECKED_LINES_SQL + "\nSELECT shard, line_no, line, reason FROM checked_lines WHERE reason IS NOT NULL"
-)
-
-NGRAM_KEY_TRIM_SQL = (
-    "WITH " + CHECKED_LINES_SQL + "\nSELECT shard, line_no, key FROM parsed_lines"
-)
-
-TRIGRAM_SPLIT_SQL = (
-    "WITH " + CHECKED_LINES_SQL + "\nSELECT shard, line_no, string_split(key, ' ')[1] AS w1, "
-    "string_split(key, ' ')[2] AS w2, string_split(key, ' ')[3] AS w3 FROM parsed_lines "
-    "WHERE regexp_full_match(key, '[^ ]+ [^ ]+ [^ ]+')"
-)
