@@ -35,28 +35,46 @@ RECORD_COLUMNS = ["shard", "line_no", "w1", "w2", "w3", "n"]
 
 
 def _fields(line: Column) -> Column:
-    return F.split(strip_bom_and_cr(line), "\t", -1)
+    # One regex pass removes one leading BOM and one trailing CR.
+    return F.split(F.regexp_replace(line, r"^\x{FEFF}|\r\z", ""), "\t", -1)
+
+
+def _once(df: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
+    """Adds ``columns``, each evaluated once per row.
+
+    A one-element generator materialises the values, so later filters on
+    them cannot be pushed below this point (and re-evaluate the parse) and
+    later expressions reuse the values instead of repeating them.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    """Adds the parsed key, words, count and malformed reason to each line."""
-    fields = _fields(F.col("line"))
-    key = trim_one_space(F.get(fields, 0))
-    words = F.split(key, " ", -1)
-    count = parse_count(F.get(fields, 2))
+    """Each distinct line with its words, count and malformed reason.
+
+    Lines are deduplicated first, so the parse runs after that shuffle,
+    spread over all its partitions.
+    """
+    ids = ["shard", "line_no", "line"]
+    split = _once(distinct_lines(lines.select(*ids)), ids, f=_fields(F.col("line")))
+    fields = _once(
+        split, ids,
+        nf=F.size("f"),
+        key=trim_one_space(F.get(F.col("f"), 0)),
+        n=parse_count(F.get(F.col("f"), 2)),
+    )
+    words = F.split(F.col("key"), " ", -1)
     reason = (
-        F.when(F.size(fields) < 3, F.lit("too_few_fields"))
-        .when(~key.rlike(THREE_WORDS), F.lit("bad_key"))
-        .when(count.isNull(), F.lit("bad_count"))
+        F.when(F.col("nf") < 3, F.lit("too_few_fields"))
+        .when(~F.col("key").rlike(THREE_WORDS), F.lit("bad_key"))
+        .when(F.col("n").isNull(), F.lit("bad_count"))
     )
-    return lines.select(
-        "shard",
-        "line_no",
-        "line",
+    return fields.select(
+        *ids,
         F.get(words, 0).alias("w1"),
         F.get(words, 1).alias("w2"),
         F.get(words, 2).alias("w3"),
-        count.alias("n"),
+        "n",
         reason.alias("reason"),
     )
 
@@ -64,12 +82,14 @@ def _parsed(lines: DataFrame) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(shard, line_no)``.
 
-    Repeated rows are exact copies of one delivered line, so any copy stands
-    for the line. The dedup shuffles on the line identifier, which is nearly
-    unique and so never skewed, after a map-side pass that already removes
-    copies within a partition.
+    Repeated rows are exact copies of one delivered line, so a plain
+    ``distinct`` over the row removes them: a hash aggregate without
+    buffers that combines copies map-side, then shuffles on the whole row,
+    which is unique per line and so never skewed. Parsing after this
+    shuffle spreads the work over all shuffle partitions, whatever the
+    layout of the input files.
     """
-    return lines.dropDuplicates(["shard", "line_no"])
+    return lines.distinct()
 
 
 def _check_mode(on_malformed: str) -> None:
@@ -100,32 +120,25 @@ def scan_records(lines: DataFrame, on_malformed: str = STRICT) -> DataFrame:
         valid = parsed.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(failure))
     else:
         valid = parsed.where(F.col("reason").isNull())
-    return distinct_lines(valid.select(*RECORD_COLUMNS))
+    return valid.select(*RECORD_COLUMNS)
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Every malformed line once: ``(shard, line_no, line, reason)``."""
     parsed = _parsed(lines.select("shard", "line_no", "line"))
-    bad = parsed.where(F.col("reason").isNotNull()).select("shard", "line_no", "line", "reason")
-    return distinct_lines(bad)
+    return parsed.where(F.col("reason").isNotNull()).select("shard", "line_no", "line", "reason")
 
 
 def line_validity(lines: DataFrame) -> DataFrame:
     """Each distinct line with its count when valid: ``(shard, line_no, valid, n)``."""
     parsed = _parsed(lines.select("shard", "line_no", "line"))
-    flagged = parsed.select(
-        "shard",
-        "line_no",
-        F.col("reason").isNull().alias("valid"),
-        F.col("n"),
-    )
-    return distinct_lines(flagged)
+    return parsed.select("shard", "line_no", F.col("reason").isNull().alias("valid"), F.col("n"))
 
 
 def trimmed_keys(lines: DataFrame) -> DataFrame:
     """``(shard, line_no, key)``: the text before the first tab, one trailing space removed."""
     key = trim_one_space(F.get(_fields(F.col("line")), 0))
-    return distinct_lines(lines.select("shard", "line_no", key.alias("key")))
+    return distinct_lines(lines.select("shard", "line_no", "line")).select("shard", "line_no", key.alias("key"))
 
 
 def split_keys(keys: DataFrame) -> DataFrame:
