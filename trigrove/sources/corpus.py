@@ -79,6 +79,21 @@ def _parsed(lines: DataFrame) -> DataFrame:
     )
 
 
+def malformed_reason(line: Column) -> Column:
+    """The malformed reason of one line as a plain column expression (null when valid).
+
+    For row-wise use where the line cannot pass through :func:`_parsed`,
+    such as inside a streaming aggregation.
+    """
+    fields = _fields(line)
+    key = trim_one_space(F.get(fields, 0))
+    return (
+        F.when(F.size(fields) < 3, F.lit("too_few_fields"))
+        .when(~key.rlike(THREE_WORDS), F.lit("bad_key"))
+        .when(parse_count(F.get(fields, 2)).isNull(), F.lit("bad_count"))
+    )
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(shard, line_no)``.
 
