@@ -118,17 +118,18 @@ def fit_weights(ratios: DataFrame, max_steps: int = 60, tolerance: float = 1e-9)
         g = np.array([r["g2"], r["g3"]])
         h = -np.array([[r["h22"], r["h23"]], [r["h23"], r["h33"]]])
         d = _model_step(g, h, x)
-        if float(np.abs(d).max()) < tolerance:
+        predicted = float(g @ d + 0.5 * d @ h @ d)
+        if float(np.abs(d).max()) < tolerance or predicted <= 1e-12 * max(1.0, abs(f_x)):
             break
-        step = 1.0
-        while step > 1e-12:
+        step, moved = 1.0, False
+        for _ in range(30):
             y = x + step * d
             f_y = evaluate(y, False)["f"]
             if f_y >= f_x:
-                x, f_x = y, f_y
+                x, f_x, moved = y, f_y, True
                 break
             step /= 2
-        else:
+        if not moved:
             break
     lambda2, lambda3 = float(max(x[0], 0.0)), float(max(x[1], 0.0))
     lambda1 = max(1.0 - lambda2 - lambda3, 0.0)

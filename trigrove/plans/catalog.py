@@ -382,3 +382,22 @@ def approx_context_score_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def fit_interpolation_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.fit_interpolation_weights(corpus_records(spark, data_dir))
+
+
+def completion_reranker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggestions for the later fifth of requests, reordered by a blend learned from earlier choices.
+
+    Returns ``(request_id, suggestion, score, position)`` like the lookup,
+    with ``score`` the blended likelihood.
+    """
+    from trigrove.operators import rerank
+    from trigrove.sources.requests import distinct_requests, parse_requests
+
+    parsed = parse_requests(distinct_requests(_requests(spark, data_dir)))
+    train, held_out = rerank.split_by_time(parsed)
+    t = corpus_tables(spark, data_dir)
+    scored = completions.score_tables(t)
+    features = rerank.candidate_features(scored, t.unigrams, t.total, rerank.choices(train))
+    weights = rerank.fit_blend(held_out, features, t.unigrams, t.total)
+    raw = _requests(spark, data_dir).join(held_out.select("request_id"), "request_id", "left_semi")
+    return rerank.reranked_lookup(raw, features, weights)
