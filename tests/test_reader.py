@@ -109,8 +109,8 @@ def test_line_numbers_across_splits(spark, tmp_path):
         folder.mkdir()
         texts = [f"w{i} x{i} y{i}\t1\t{i}" for i in range(1, 3001)]
         (folder / "one.tsv").write_text("\n".join(texts) + "\n", encoding="utf-8")
+        assert spark.read.text(str(folder)).rdd.getNumPartitions() > 1
         lines = read_shard_folder(spark, str(folder))
-        assert lines.rdd.getNumPartitions() > 1
         got = {r.line_no: r.line for r in lines.collect()}
         assert got == {i + 1: t for i, t in enumerate(texts)}
     finally:

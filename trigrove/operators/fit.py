@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigrove.operators import counts, stats
+from trigrove.session import materialize
 
 
 def held_out_ratios(train: DataFrame, held_out: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def fit_weights(ratios: DataFrame, max_steps: int = 60, tolerance: float = 1e-9)
     ``ratios`` has ``p3, p2, p1, n``; rows with ``p1 = 0`` are left out.
     """
     used = ratios.where(F.col("p1") > 0)
-    condensed = used.groupBy("p3", "p2", "p1").agg(F.sum("n").alias("n")).checkpoint(eager=True)
+    condensed = materialize(used.groupBy("p3", "p2", "p1").agg(F.sum("n").alias("n")))
     tokens = condensed.agg(F.sum("n")).first()[0] or 0
     if tokens == 0:
         return (float("nan"),) * 3 + (0,)

@@ -10,8 +10,7 @@ globally by (group, order) -- the range partitioner samples the sort key and
 splits a hot group over as many partitions as its size needs -- numbers rows
 inside each partition, and then adds to each row the number of rows of its
 group that sit in earlier partitions. That correction comes from a table with
-one row per partition, which is broadcast. The output keeps the global sort,
-so a sink writes it in rank order without sorting again.
+one row per partition, which is broadcast.
 
 When only the best ``k`` per context are wanted, :func:`top_per_group` uses a
 ``row_number() <= k`` window; Spark then keeps the best ``k`` of each group in
@@ -30,6 +29,7 @@ from pyspark.sql import types as T
 
 from trigrove.functions import scoring
 from trigrove.functions.text import join_words
+from trigrove.session import materialize
 
 _PID = "_part"
 _POS = "_pos"
@@ -79,10 +79,10 @@ def rank_within(
 ) -> DataFrame:
     """Adds ``rank_col`` (1..n per group, in ``order``) to ``df``, skew-safe.
 
-    The sorted, locally numbered rows are checkpointed to the session's
-    checkpoint folder, which fixes partition ids and cuts the lineage before
-    the correction join; the result stays globally sorted by group, then
-    ``order``.
+    The sorted, locally numbered rows are written once to the session's
+    checkpoint folder with their partition id and position, which fixes
+    them and cuts the lineage before the correction join. The result is
+    not kept in order; sinks sort it.
     """
     group_cols = list(group_cols)
     ordered = df.orderBy(*[F.col(c).asc() for c in group_cols], *order)
@@ -91,7 +91,7 @@ def rank_within(
         with_part.schema.fields
         + [T.StructField(_POS, T.LongType(), False), T.StructField(_LOCAL, T.LongType(), False)]
     )
-    numbered = with_part.mapInPandas(lambda it: _group_runs(it, group_cols), schema).checkpoint(eager=True)
+    numbered = materialize(with_part.mapInPandas(lambda it: _group_runs(it, group_cols), schema))
 
     key = F.struct(*[F.col(c) for c in group_cols])
     parts = numbered.groupBy(_PID).agg(
@@ -131,7 +131,7 @@ def completion_order(tie_breakers: Sequence[str] = ()) -> list[Column]:
 
 
 def ranked_completions(scores: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
-    """``scores`` plus ``rank`` within each context, sorted by ``w1, w2, rank``."""
+    """``scores`` plus ``rank`` within each context."""
     ranked = rank_within(scores, ["w1", "w2"], completion_order(tie_breakers))
     return ranked.withColumn("rank", F.col("rank").cast("bigint"))
 

@@ -215,7 +215,7 @@ def count_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "score-files")
-    sinks.write_score_table(corpus_completions(spark, data_dir), path, presorted=True)
+    sinks.write_score_table(corpus_completions(spark, data_dir), path)
     return folder_lines_in_order(spark, path)
 
 

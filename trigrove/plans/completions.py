@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from trigrove.operators import counts, ranking, scores, stats
+from trigrove.session import materialize
 from trigrove.sources import corpus
 from trigrove.sources.documents import document_records
 
@@ -44,8 +45,13 @@ def count_tables(trigrams: DataFrame) -> CountTables:
 
 
 def count_records(records: DataFrame) -> CountTables:
-    """All count tables of a set of trigram records ``(w1, w2, w3, n, ...)``."""
-    return count_tables(counts.trigram_counts(records))
+    """All count tables of a set of trigram records ``(w1, w2, w3, n, ...)``.
+
+    The trigram table feeds the word, pair and total tables and both pair
+    joins, so it is computed once and checkpointed: the input is scanned
+    once instead of once per consumer.
+    """
+    return count_tables(materialize(counts.trigram_counts(records)))
 
 
 def score_tables(tables: CountTables, method: str = scores.INTERPOLATED) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for: adaptive execution re-plans joins and
 # partition counts from measured sizes and splits skewed join partitions;
@@ -21,9 +21,20 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Broadcast a join side only on its measured size: static estimates miss
+    # the expansion of tokenising and exploding, so they are switched off and
+    # adaptive execution decides from the sizes of finished stages.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "128MB",
 }
 
 
+def apply_join_policy(spark: SparkSession) -> None:
+    """Sets the broadcast policy of :data:`RECOMMENDED_CONF` on a running session."""
+    for key in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
+        spark.conf.set(key, RECOMMENDED_CONF[key])
+
+
 def build_session(app_name: str = "trigrove", master: str | None = None, **conf: str) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF` plus ``conf`` (dots written as ``__``)."""
     builder = SparkSession.builder.appName(app_name)
@@ -52,6 +63,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for it")
 
 
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Computes ``df`` once, writes it as Parquet under the checkpoint folder and reads it back.
+
+    This cuts the lineage (a lost executor never recomputes the plan before
+    this point) and lets several consumers read one copy instead of each
+    recomputing it. Row order and partitioning are not kept.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing path under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
