@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trigrove.session import materialize
+
 STATS_COLUMNS = ["w1", "w2", "w3", "n3", "c2", "n2", "c1", "n1", "c0"]
 
 
@@ -70,7 +72,9 @@ def trigram_stats(
     total: DataFrame,
 ) -> DataFrame:
     """``(w1, w2, w3, n3, c2, n2, c1, n1, c0)`` for every trigram of ``trigrams``."""
-    enriched = pairs_with_second_word(bigrams, unigrams)
+    # Both pair joins read the enriched pair table: it is written once
+    # rather than rebuilt (pair and word aggregates, and their join) per join.
+    enriched = materialize(pairs_with_second_word(bigrams, unigrams), "pairs")
     suffix = enriched.select(
         F.col("a").alias("w2"), F.col("b").alias("w3"), F.col("nb").alias("n2"), F.col("ub").alias("n1")
     )
