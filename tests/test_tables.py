@@ -86,3 +86,35 @@ def test_flagship_plan(spark, folder):
     scan = catalog.corpus_lines(spark, folder).where("shard = 'x'").select("line")
     text = scan._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(shard), EqualTo(shard,x)]" in text
+
+
+def test_greedy_phrases_match_a_plain_walk(spark, folder):
+    ranked = catalog.corpus_completions(spark, folder).collect()
+    best = {(r.w1, r.w2): (r.w3, r.score) for r in ranked if r.rank == 1}
+    expected = {}
+    for w1, w2 in {(r.w1, r.w2) for r in ranked}:
+        words = [w1, w2]
+        for _ in range(4):
+            step = best.get((words[-2], words[-1]))
+            if step is None or step[1] is None:
+                break
+            words.append(step[0])
+        if len(words) > 2:
+            expected[(w1, w2)] = (" ".join(words), len(words) - 2)
+    got = {(r.w1, r.w2): (r.phrase, r.added) for r in catalog.greedy_phrase_completion(spark, folder).collect()}
+    assert got == expected
+
+
+def test_sketches_hold_their_bounds(spark, folder):
+    t = catalog.corpus_tables(spark, folder)
+    c0 = t.total.collect()[0].c0
+    words = {r.word: r.n for r in t.unigrams.collect()}
+    heavy = {r.word: r.estimate for r in catalog.approx_heavy_words(spark, folder).collect()}
+    assert {w for w, n in words.items() if n >= 0.001 * c0} <= set(heavy)
+    assert all(words[w] >= 0.0009 * c0 and abs(e - words[w]) <= 0.0001 * c0 for w, e in heavy.items())
+    pairs = {(r.a, r.b): r.n for r in t.bigrams.collect()}
+    est = {(r.a, r.b): r.estimate for r in catalog.approx_bigram_counts(spark, folder).collect()}
+    assert set(est) == set(pairs) and all(est[k] >= n for k, n in pairs.items())
+    distinct = {r.shard: r.estimate for r in catalog.approx_distinct_trigrams(spark, folder).collect()}
+    exact = t.trigrams.count()
+    assert abs(distinct[None] - exact) <= 0.02 * exact
