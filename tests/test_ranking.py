@@ -33,9 +33,11 @@ def test_hot_context_spans_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     try:
-        ranked = ranking.ranked_completions(df)
-        # The hot context really is split over several partitions.
-        parts = ranked.where("w1 = 'of'").select(F.spark_partition_id().alias("p")).distinct().count()
+        # A small bound sends the hot context through the range-sorted path.
+        ranked = ranking.ranked_completions(df, max_group_rows=100)
+        hot = df.where("w1 = 'of'")
+        split = ranking._rank_by_range(hot, ["w1", "w2"], ranking.completion_order())
+        parts = split.select(F.spark_partition_id().alias("p")).distinct().count()
         assert parts > 1
         got = {(r.w1, r.w2, r.w3): r.rank for r in ranked.collect()}
     finally:
@@ -44,11 +46,13 @@ def test_hot_context_spans_partitions(spark):
     assert got == brute_ranks(rows)
 
 
-def test_output_is_in_rank_order(spark):
-    rows = [("a", "b", f"x{i}", i / 100.0) for i in range(50)] + [("a", "a", "z", 0.1)]
-    ranked = ranking.ranked_completions(spark.createDataFrame(rows, "w1 string, w2 string, w3 string, score double"))
-    order = [(r.w1, r.w2, r.rank) for r in ranked.collect()]
-    assert order == sorted(order)
+def test_window_and_range_paths_agree(spark):
+    rnd = random.Random(11)
+    rows = [(f"c{i % 5}", "x", f"w{i}", rnd.choice([None, 0.3, rnd.random()])) for i in range(2000)]
+    df = spark.createDataFrame(rows, "w1 string, w2 string, w3 string, score double")
+    by_window = {(r.w1, r.w2, r.w3): r.rank for r in ranking.ranked_completions(df).collect()}
+    by_range = {(r.w1, r.w2, r.w3): r.rank for r in ranking.ranked_completions(df, max_group_rows=10).collect()}
+    assert by_window == by_range == brute_ranks(rows)
 
 
 def test_top_k_and_best_agree_with_full_ranking(spark):

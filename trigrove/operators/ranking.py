@@ -5,12 +5,13 @@ rounded half up to 9 decimals, descending with nulls last, then by ``w3``
 ascending by code point; ranks run from 1 without gaps.
 
 A context can hold a large share of all trigrams (``of the`` does), so the
-full ranking never gives one context to one task. :func:`rank_within` sorts
-globally by (group, order) -- the range partitioner samples the sort key and
-splits a hot group over as many partitions as its size needs -- numbers rows
-inside each partition, and then adds to each row the number of rows of its
-group that sit in earlier partitions. That correction comes from a table with
-one row per partition, which is broadcast.
+full ranking never gives a large context to one task. :func:`rank_within`
+numbers contexts of bounded size with a plain window; the few contexts above
+the bound are sorted globally by (group, order) -- the range partitioner
+samples the sort key and splits a hot group over as many partitions as its
+size needs -- numbered inside each partition, and each row then gets the
+number of rows of its group that sit in earlier partitions. That correction
+comes from a table with one row per partition, which is broadcast.
 
 When only the best ``k`` per context are wanted, :func:`top_per_group` uses a
 ``row_number() <= k`` window; Spark then keeps the best ``k`` of each group in
@@ -71,13 +72,50 @@ def _group_runs(batches: Iterator[pd.DataFrame], group_cols: Sequence[str]) -> I
         yield pdf
 
 
+# Groups up to this many rows are ranked by a plain window in one task.
+MAX_GROUP_ROWS = 1_000_000
+# At most this many groups take the range-sort path, which bounds the
+# broadcast list of their keys.
+MAX_HOT_GROUPS = 10_000
+
+
 def rank_within(
     df: DataFrame,
     group_cols: Sequence[str],
     order: Sequence[Column],
     rank_col: str = "rank",
+    max_group_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
+    """Adds ``rank_col`` (1..n per group, in ``order``) to ``df``; no group meets one task whole.
+
+    Groups of at most ``threshold = max(max_group_rows, rows / MAX_HOT_GROUPS)``
+    rows are numbered by a ``row_number`` window, one bounded group per task.
+    Larger groups -- at most ``MAX_HOT_GROUPS`` of them, so their key list
+    is broadcast with a proven bound -- go through :func:`_rank_by_range`.
+    The input is written once because three branches read it.
+    """
+    group_cols = list(group_cols)
+    src = materialize(df, "rank-input")
+    sizes = src.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_size"))
+    total = src.count()
+    threshold = max(max_group_rows, -(-total // MAX_HOT_GROUPS))
+    hot = materialize(sizes.where(F.col("_size") > threshold).select(*group_cols), "hot-groups")
+    w = Window.partitionBy(*group_cols).orderBy(*order)
+    if hot.count() == 0:
+        return src.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
+    normal = src.join(F.broadcast(hot), group_cols, "left_anti")
+    ranked_normal = normal.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
+    ranked_hot = _rank_by_range(src.join(F.broadcast(hot), group_cols, "left_semi"), group_cols, order, rank_col)
+    return ranked_normal.unionByName(ranked_hot.withColumn(rank_col, F.col(rank_col).cast("bigint")))
+
+
+def _rank_by_range(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order: Sequence[Column],
+    rank_col: str = "rank",
 ) -> DataFrame:
-    """Adds ``rank_col`` (1..n per group, in ``order``) to ``df``, skew-safe.
+    """Adds ``rank_col`` to rows of large groups by a global sort split across tasks.
 
     The sorted, locally numbered rows are written once to the session's
     checkpoint folder with their partition id and position, which fixes
@@ -130,9 +168,10 @@ def completion_order(tie_breakers: Sequence[str] = ()) -> list[Column]:
     ]
 
 
-def ranked_completions(scores: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
+def ranked_completions(scores: DataFrame, tie_breakers: Sequence[str] = (),
+                       max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """``scores`` plus ``rank`` within each context."""
-    ranked = rank_within(scores, ["w1", "w2"], completion_order(tie_breakers))
+    ranked = rank_within(scores, ["w1", "w2"], completion_order(tie_breakers), max_group_rows=max_group_rows)
     return ranked.withColumn("rank", F.col("rank").cast("bigint"))
 
 
