@@ -128,7 +128,7 @@ def word_position_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- ranking -----------------------------------------------------------------
 
 def corpus_completions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagship: ranked next words of every context, sorted by ``w1, w2, rank``."""
+    """The flagship: ranked next words of every context (written in ``w1, w2, rank`` order by the sinks)."""
     return completions.complete_corpus(corpus_lines(spark, data_dir), DROP)
 
 

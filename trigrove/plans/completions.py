@@ -60,7 +60,7 @@ def score_tables(tables: CountTables, method: str = scores.INTERPOLATED) -> Data
 
 
 def complete_tables(tables: CountTables, method: str = scores.INTERPOLATED) -> DataFrame:
-    """``(w1, w2, w3, score, rank)``, sorted by ``w1, w2, rank``."""
+    """``(w1, w2, w3, score, rank)``; sinks write it in ``w1, w2, rank`` order."""
     return ranking.ranked_completions(score_tables(tables, method))
 
 
