@@ -2,7 +2,7 @@
 
 Usage::
 
-    spark-submit --py-files trigrove.zip -m trigrove.plans.cli \\
+    spark-submit --py-files trigrove.zip trigrove/plans/cli.py \\
         --corpus PATH --model DIR --out DIR [--build] [--drop-malformed]
 
 ``--corpus`` is a folder of corpus shard files (plain or compressed) or a
