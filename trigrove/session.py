@@ -7,7 +7,11 @@ a shared file system every executor can reach.
 
 from __future__ import annotations
 
+import os
+import re
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,8 +54,9 @@ def build_session(app_name: str = "trigrove", master: str | None = None, **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, from ``spark.checkpoint.dir``.
 
-    Raises when none is configured: the jobs need a shared folder and never
-    fall back to a machine-local one.
+    A session on a ``local`` master without one gets a fresh temporary folder,
+    since driver and executors are then one process. On a cluster the call
+    raises instead: the jobs need a folder that all executors share.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -60,6 +65,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        folder = tempfile.mkdtemp(prefix="trigrove-checkpoints-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for it")
 
 
@@ -87,10 +96,6 @@ def ship_package(spark: SparkSession) -> None:
     ``addPyFile``, which Spark serves to every executor -- the same route as
     ``--py-files``. Calling it again in the same application is a no-op.
     """
-    import os
-    import tempfile
-    import zipfile
-
     sc = spark.sparkContext
     if getattr(sc, "_trigrove_shipped", False):
         return
