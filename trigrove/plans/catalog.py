@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from trigrove.functions.text import join_words
 from trigrove.operators import counts, fit, lookup, phrases, ranking, reports, scores, sinks, sketches, stats
 from trigrove.plans import build, cli, completions
-from trigrove.session import scratch_path
+from trigrove.session import prepare_session, scratch_path
 from trigrove.sources import corpus, saved_files
 from trigrove.sources.documents import document_records
 from trigrove.sources.requests import parsed_requests as parse_request_log
@@ -29,6 +29,7 @@ DROP = corpus.DROP
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    prepare_session(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -89,6 +89,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Gives a running session what the jobs over a table folder need: the join policy and this package."""
+    apply_join_policy(spark)
+    ship_package(spark)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Makes ``trigrove`` importable on executors for the Python steps.
 
