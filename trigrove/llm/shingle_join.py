@@ -37,6 +37,7 @@ from trigrove.session import materialize, ship_package
 WORDS = 5
 PERCENT = 75
 BLOCK = 1 << 21  # entries of the matrix in a block
+ROWS = 3000  # documents whose shingles a task holds at once
 FREQUENT = 50_000  # shingles that are counted ahead, as one block could not hold their documents
 
 U64 = np.uint64
@@ -95,12 +96,17 @@ def _batch_sets(texts: pa.Array) -> list[np.ndarray]:
     for text in texts:
         part.append(text.as_py() or "")
         size += len(part[-1])
-        if size > 1 << 21:
+        if size > 1 << 20:
             out += shingle_sets(part)
             part, size = [], 0
     return out + (shingle_sets(part) if part else [])
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``ROWS`` rows, which bounds the shingles held at once."""
+    return (batch.slice(at, ROWS) for batch in batches for at in range(0, len(batch), ROWS))
+
+
 def _row_code(grams: np.ndarray) -> int:
     """A hash of a whole set, which names its row of the matrix."""
     return int(_mix(_mix(grams + U64(len(grams))).sum(keepdims=True))[0].view(np.int64))
@@ -109,7 +115,7 @@ def _row_code(grams: np.ndarray) -> int:
 def shingle_rows(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, dict[int, int]]:
     """(id, size, row) of every document, row null without words; and the most frequent shingles with their counts."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             sets = _batch_sets(batch.column("text"))
             common, counts = np.unique(np.concatenate([np.empty(0, U64), *sets]), return_counts=True)
             often = counts >= max(16, len(sets) // 64)
@@ -174,7 +180,7 @@ def comparable_rows(docs: DataFrame, text_col: str, blocks: int, frequent: dict[
     often, often_counts = often[order], often_counts[order]
 
     def columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             sets = {_row_code(s): s for s in _batch_sets(batch.column(0)) if len(s)}
             if not sets:
                 continue

@@ -2,15 +2,17 @@
 
 In the supported models no piece holds a space marker after another character,
 so a text falls apart before each run of spaces and its words can be segmented
-alone. Each batch of texts keeps a table of its distinct words, segments every
-one once with the sentencepiece library and puts the ids back by position. Words
-repeat so often that this costs a fraction of segmenting the whole texts.
+alone. Each task keeps a table of distinct words, segments every one once with
+the sentencepiece library and joins the ids back by position. Words repeat so
+often that this costs a fraction of segmenting the whole texts.
 """
 
 from __future__ import annotations
 
 import functools
 import re
+from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from trigrove.llm.ngram_features import slices
+
 SPACE = "▁"  # how the models write a space
 WORD = re.compile(f"[ {SPACE}]*[^ {SPACE}]+|[ {SPACE}]+")
 
@@ -48,30 +52,50 @@ class _Numbered(dict):
         return at
 
 
-def encode_texts(model: bytes, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of the texts in a row, and where each text ends."""
-    pieces, table, positions, ends = _processor(model), _Numbered(), [], []
-    for text in texts:
-        # The library puts a space before a text unless it is empty.
-        if text:
-            positions.extend(map(table.__getitem__, WORD.findall(" " + text)))
-        ends.append(len(positions))
-    # It does the same with each word, which stands for the word's first space.
-    ids = [word or [pieces.piece_to_id(SPACE)] for word in pieces.encode([w[1:] for w in table], num_threads=1)]
-    flat = np.fromiter((i for word in ids for i in word), np.int32)
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    at = np.array(positions, np.int64)
-    placed = np.concatenate([[0], np.cumsum(sizes[at])])
-    starts = (np.cumsum(sizes) - sizes)[at] - placed[:-1]
-    return flat[np.arange(placed[-1]) + np.repeat(starts, sizes[at])], placed[np.array(ends, np.int64)]
+class WordTable:
+    """The ids of distinct words, from all texts so far; it starts anew beyond ``limit`` words."""
+
+    def __init__(self, model: bytes, limit: int = 300_000) -> None:
+        self.pieces, self.limit = _processor(model), limit
+        self._clear()
+
+    def _clear(self) -> None:
+        self.numbers, self.ids, self.ends = _Numbered(), np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in a row, and where each text ends."""
+        if len(self.numbers) > self.limit:
+            self._clear()
+        positions, ends = [], []
+        for text in texts:
+            # The library puts a space before a text unless it is empty.
+            if text:
+                positions.extend(map(self.numbers.__getitem__, WORD.findall(" " + text)))
+            ends.append(len(positions))
+        # It does the same with each word, which stands for the word's first space.
+        new = [word[1:] for word in islice(self.numbers, len(self.ends) - 1, None)]
+        found = [ids or [self.pieces.piece_to_id(SPACE)] for ids in self.pieces.encode(new, num_threads=1)]
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.int32))
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
+
+        at = np.array(positions, np.int64)
+        start, size = self.ends[at], self.ends[at + 1] - self.ends[at]
+        placed = np.concatenate([[0], np.cumsum(size)])
+        return self.ids[np.arange(placed[-1]) + np.repeat(start - placed[:-1], size)], placed[np.array(ends, np.int64)]
 
 
 def encode(text: Column, model: bytes) -> Column:
     """The ids of a text without begin or end ids, as the library gives them; null is an empty text."""
     @F.arrow_udf("array<int>")
-    def ids_of(texts: pa.Array) -> pa.Array:
-        ids, ends = encode_texts(model, [t or "" for t in texts.to_pylist()])
-        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids, pa.int32()))
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = WordTable(model)
+        for texts in batches:
+            parts = []
+            for part in slices(texts, 2048):
+                ids, ends = table.encode(part)
+                parts.append(pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids, pa.int32())))
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return ids_of(text)
 
