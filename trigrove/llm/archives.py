@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trigrove.session import materialize, ship_package
+from trigrove.llm.tasks import prepare
+from trigrove.session import materialize
 
 END = b"\r\n\r\n"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -121,7 +122,7 @@ def arc_to_warc(archives: DataFrame, path: str, number_header: str = "X-Record-N
     become resources. Records without a number rank lowest.
     """
     spark = archives.sparkSession
-    ship_package(spark)
+    prepare(spark)
     # The first pass only takes digests, so that no payload is shuffled to find the repeated ones.
     repeated = _converted(archives, number_header, payloads=False).where(F.col("length") >= REPEATED_FROM)
     originals = materialize(repeated.groupBy("digest", "length").agg(
@@ -174,7 +175,7 @@ def read_warc(spark: SparkSession, path: str, number_header: str = "X-Record-Num
     payload; a revisit has the digest of the payload it refers to and no length.
     Raises ValueError for a payload that does not match its digest.
     """
-    ship_package(spark)
+    prepare(spark)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(n, pa.int64() if n in ("number", "length") else pa.string()) for n in (

@@ -11,10 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trigrove.session import ship_package
 from trigrove.llm import (
     duplicates, languages, licences, packing, quality, sampling, shingle_join, subwords, toxicity, vector_search,
 )
+from trigrove.llm.tasks import prepare
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -60,7 +60,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subword_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text decoded from them."""
-    ship_package(spark)
+    prepare(spark)
     model = subwords.read_model(_tokenizer("piece_bpe_32k.model"))
     ids = _read(spark, data_dir, "documents").select("doc_id", subwords.encode(F.col("text"), model).alias("ids"))
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),

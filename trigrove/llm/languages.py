@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from trigrove.llm import sampling
 from trigrove.llm.ngram_features import LETTERS, inverse_frequencies, slices, trigram_counts, unit_rows
-from trigrove.session import ship_package
+from trigrove.llm.tasks import prepare
 
 DIMS = 4096
 UNKNOWN = "und"
@@ -90,7 +90,7 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
     under ``slack`` times the lowest among the texts of that language. Raises ValueError
     when no row has both a text and a language.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & ~sampling.held_out(F.col(id_col)))
     idf = inverse_frequencies(labelled.select(F.col(text_col).alias("text")),
                               lambda texts: trigram_counts(texts, LETTERS, DIMS), DIMS)
@@ -121,7 +121,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", into
 
     A text that is null or has no letter gets language ``und``, score 0 and is rejected.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     readable = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     found = model.predict()(F.col(text_col))
     nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))

@@ -26,7 +26,8 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trigrove.session import materialize, ship_package
+from trigrove.llm.tasks import prepare
+from trigrove.session import materialize
 
 END = 0  # the id that closes every document
 SEQUENCE = 2048
@@ -58,7 +59,7 @@ def cut(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "
     tokens is cut into pieces of ``size``, of which the first may be shorter.
     Null is an empty text.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks)
@@ -179,7 +180,7 @@ def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
 
     Sequences have no gaps. An empty table gives an empty result.
     """
-    ship_package(pieces.sparkSession)
+    prepare(pieces.sparkSession)
     # Written once, so that every row keeps its part and the texts are tokenised once.
     rows = materialize(pieces.withColumn("part", F.spark_partition_id()), "pieces")
     shares = rows.groupBy("length", "part").agg(F.count("*").alias("n"))

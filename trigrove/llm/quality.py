@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trigrove.llm import sampling
 from trigrove.llm.ngram_features import SHAPES, inverse_frequencies, slices, trigram_counts, unit_rows
-from trigrove.session import ship_package
+from trigrove.llm.tasks import prepare
 
 SHAPE_DIMS = 1000
 REPEAT_DIMS = 24
@@ -75,7 +75,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col:
     Feature frequencies come from all of ``docs``. Raises ValueError without
     a labelled text.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     idf = inverse_frequencies(docs.select(F.col(text_col).alias("text")), features, DIMS)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,7 +32,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trigrove.llm.components import components
-from trigrove.session import materialize, ship_package
+from trigrove.llm.tasks import prepare
+from trigrove.session import materialize
 
 WORDS = 5
 PERCENT = 75
@@ -291,7 +292,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     lead to. A document without words is alone. Repeated ids are rows of their
     own, which links between their texts connect.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     sets, frequent = shingle_rows(docs, id_col, text_col)
     total = sets.agg(F.sum("size")).first()[0] or 0
     rows = comparable_rows(docs, text_col, total // BLOCK + 1, frequent, percent)

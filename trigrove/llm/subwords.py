@@ -55,7 +55,7 @@ class _Numbered(dict):
 class WordTable:
     """The ids of distinct words, from all texts so far; it starts anew beyond ``limit`` words."""
 
-    def __init__(self, model: bytes, limit: int = 300_000) -> None:
+    def __init__(self, model: bytes, limit: int = 150_000) -> None:
         self.pieces, self.limit = _processor(model), limit
         self._clear()
 
@@ -92,7 +92,7 @@ def encode(text: Column, model: bytes) -> Column:
         table = WordTable(model)
         for texts in batches:
             parts = []
-            for part in slices(texts, 2048):
+            for part in slices(texts, 1024):
                 ids, ends = table.encode(part)
                 parts.append(pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids, pa.int32())))
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
@@ -105,8 +105,8 @@ def decode(ids: Column, model: bytes) -> Column:
     @F.arrow_udf("string")
     def text_of(lists: pa.Array) -> pa.Array:
         out = []
-        for at in range(0, len(lists), 256):
-            part = lists.slice(at, 256).to_pylist()
+        for at in range(0, len(lists), 64):
+            part = lists.slice(at, 64).to_pylist()
             texts = _processor(model).decode([x or [] for x in part], num_threads=1)
             out += [None if x is None else t for x, t in zip(part, texts, strict=True)]
         return pa.array(out, pa.string())

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from trigrove.llm import sampling
 from trigrove.llm.ngram_features import LETTERS, slices
-from trigrove.session import materialize, ship_package
+from trigrove.llm.tasks import prepare
+from trigrove.session import materialize
 
 GAP = 0.5  # what a word without evidence takes from a passage
 
@@ -123,7 +124,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: st
     farthest above zero, and at least ``evidence`` standard errors, are kept.
     Without labelled texts of both kinds no text gets a passage.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     sample = materialize(sampling.sampled_texts(docs, labels, label_col, id_col, text_col, per_label)
                          .dropDuplicates(["text"]), "toxicity-sample")
     sizes = {int(r.label > 0): r.n for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trigrove.session import materialize, ship_package
+from trigrove.llm.tasks import prepare
+from trigrove.session import materialize
 
 LISTS = 4
 ROWS = 4096  # vectors in a block
@@ -77,7 +78,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     vectors, all are returned.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare(spark)
     blocks = materialize(_blocks(vectors, ROWS), "vector-blocks")
     asked = materialize(_blocks(queries, QUERIES).withColumn("block", F.monotonically_increasing_id()), "query-blocks")
     asked = asked.select("block", *(F.col(c).alias(f"query_{c}") for c in ("ids", "matrix", "width")))
