@@ -34,7 +34,7 @@ def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from the labelled ones outside the test fold."""
     docs = _read(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    found = languages.identify(docs, languages.fit(docs))
+    found = docs.select("doc_id", languages.language_of(F.col("text"), languages.fit(docs)).alias("language"))
     return found.select("doc_id", sampling.held_out(F.col("doc_id")).alias("held_out"),
                         F.col("language.lang").alias("lang_pred"), F.col("language.score").alias("score"),
                         F.col("language.rejected").alias("rejected"))

@@ -87,8 +87,8 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
 
     Trigram frequencies come from all of them, the centroids of a language
     from at most ``per_language`` texts. A text is rejected when its cosine is
-    under ``slack`` times the lowest among the texts of that language. Raises ValueError
-    when no row has both a text and a language.
+    under ``slack`` times the lowest among the texts of that language. Without
+    labelled texts every text with a letter is of unknown language, and accepted.
     """
     prepare(docs.sparkSession)
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & ~sampling.held_out(F.col(id_col)))
@@ -110,19 +110,16 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
     sample = sampling.sampled_texts(docs, docs.select(id_col, lang_col), lang_col, id_col, text_col, per_language)
     found = (sample.groupBy("label").applyInPandas(centroids_of, "lang string, centroid array<float>, floor double")
              .collect())  # a few rows for each language
-    if not found:
-        raise ValueError("no labelled text to learn languages from")
+    if not found:  # one centroid at the origin, which is unknown and takes every text
+        return LanguageModel(idf, [UNKNOWN], np.zeros((1, DIMS), np.float32), np.zeros(1))
     return LanguageModel(idf, [r.lang for r in found], np.array([r.centroid for r in found], np.float32),
                          np.array([r.floor for r in found]) * slack)
 
 
-def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", into: str = "language") -> DataFrame:
-    """``docs`` with the struct column ``into``: lang, score (0 to 1) and rejected.
+def language_of(text: Column, model: LanguageModel) -> Column:
+    """The struct lang, score (0 to 1) and rejected of a text.
 
-    A text that is null or has no letter gets language ``und``, score 0 and is rejected.
+    A text that is null or has no letter has language ``und`` and score 0 and is rejected.
     """
-    prepare(docs.sparkSession)
-    readable = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    found = model.predict()(F.col(text_col))
     nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
-    return docs.withColumn(into, F.when(readable, found).otherwise(nothing))
+    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), model.predict()(text)).otherwise(nothing)

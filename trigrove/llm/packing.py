@@ -178,12 +178,12 @@ def _unlinked(taken: tuple) -> list[Filling]:
 def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
     """``pieces`` with a sequence_id and an offset in it; only the column ``length`` (1 to ``size``) matters.
 
-    Sequences have no gaps. An empty table gives an empty result.
+    Other columns stay. Sequences have no gaps. An empty table gives an empty result.
     """
     prepare(pieces.sparkSession)
     # Written once, so that every row keeps its part and the texts are tokenised once.
-    rows = materialize(pieces.withColumn("part", F.spark_partition_id()), "pieces")
-    shares = rows.groupBy("length", "part").agg(F.count("*").alias("n"))
+    rows = materialize(pieces.withColumn("_part", F.spark_partition_id()), "pieces")
+    shares = rows.groupBy("length", "_part").agg(F.count("*").alias("n"))
     counts = {r.length: r.n for r in shares.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # size rows at most
     # The places of a length, numbered from 0 across all fillings, in runs of as many as the filling repeats.
     places: dict[int, list[tuple[int, int, int]]] = {n: [] for n in counts}
@@ -210,9 +210,9 @@ def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(x) for x in out], names=["sequence_id", "offset"])
 
     # A row's number among those of its length: the earlier parts' rows, then its own part's.
-    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = shares.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
-    own = Window.partitionBy("length", "part").orderBy(*pieces.columns)
-    ranked = (rows.withColumn("row", F.row_number().over(own)).join(before, ["length", "part"])
-              .withColumn("place", place("length", F.col("before") + F.col("row") - 1)))
+    earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = shares.withColumn("_before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    own = Window.partitionBy("length", "_part").orderBy(*pieces.columns)
+    ranked = (rows.withColumn("_row", F.row_number().over(own)).join(before, ["length", "_part"])
+              .withColumn("_place", place("length", F.col("_before") + F.col("_row") - 1)))
     return ranked.select(*pieces.columns, "place.sequence_id", "place.offset")

@@ -72,8 +72,8 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col:
         per_label: int = 2000, rank: int = 64) -> QualityModel:
     """Learns from at most ``per_label`` labelled texts of each kind outside the test fold.
 
-    Feature frequencies come from all of ``docs``. Raises ValueError without
-    a labelled text.
+    Feature frequencies come from all of ``docs``. Without labelled texts every
+    score is 0.5.
     """
     prepare(docs.sparkSession)
     idf = inverse_frequencies(docs.select(F.col(text_col).alias("text")), features, DIMS)
@@ -87,7 +87,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col:
     sample = sampling.sampled_texts(docs, labels, label_col, id_col, text_col, per_label)
     rows = sample.select("text", "label").mapInArrow(vectors, "vector binary, label double").collect()
     if not rows:
-        raise ValueError("no labelled text to learn quality from")
+        return QualityModel(idf, np.zeros((DIMS, 1), np.float32), np.zeros((1, 1), np.float32), np.array([0.5]))
     matrix = np.stack([np.frombuffer(r.vector, np.float32) for r in rows])
     values, axes = np.linalg.eigh(matrix.T @ matrix)
     axes = np.ascontiguousarray(axes[:, np.argsort(-values)[:rank]], np.float32)

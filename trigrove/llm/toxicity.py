@@ -24,6 +24,7 @@ from trigrove.llm.ngram_features import LETTERS, slices
 from trigrove.llm.tasks import prepare
 from trigrove.session import materialize
 
+SURE = 3.0  # a passage is reported if chance gives exp(-SURE) such passages in a text
 GAP = 0.5  # what a word without evidence takes from a passage
 
 
@@ -68,16 +69,15 @@ class ToxicityModel:
     slope: float = 1.0
 
     def passages(self, text: str) -> tuple[list[tuple[int, int, float]], float]:
-        """The passages of a text that chance explains badly, and their significance together."""
+        """The passages of a text that chance hardly gives, and the significance of all together."""
         tokens = words(text)
         found = [i for i, w in enumerate(tokens) if w in self.scores]
         if not found:
             return [], 0.0
         # The expected number of segments that chance gives with at least this score.
         expected = np.log(self.rate * len(tokens))
-        out = [s for s in segments(found, [self.scores[tokens[i]] for i in found])
-               if self.decay * s[2] > expected]
-        return out, float(sum(self.decay * s - expected for _, _, s in out))
+        scored = [(self.decay * s[2] - expected, s) for s in segments(found, [self.scores[tokens[i]] for i in found])]
+        return [s for sure, s in scored if sure > SURE], float(sum(sure for sure, _ in scored if sure > 0))
 
     def probability(self, significance: float) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.offset + self.slope * np.log1p(significance), -40, 40))))
