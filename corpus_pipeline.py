@@ -18,15 +18,13 @@ from trigrove.session import materialize
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves out documents without a letter or far from every known language."""
-    found = languages.identify(docs, languages.fit(docs), into="_language")
-    return found.where(~F.col("_language.rejected")).select(*docs.columns)
+    return docs.where(~languages.language_of(F.col("text"), languages.fit(docs)).getField("rejected"))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves out documents that are toxic more likely than not."""
     model = toxicity.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    found = docs.withColumn("_toxic", model.score()(F.col("text")).getField("score"))
-    return found.where(F.col("_toxic") < 0.5).select(*docs.columns)
+    return docs.where(model.score()(F.col("text")).getField("score") < 0.5)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
