@@ -118,3 +118,25 @@ def test_search_with_few_vectors(spark):
     few = vector_search.integer_vectors(spark.createDataFrame([(0, [1.0]), (1, [2.0])], "i long, v array<float>"), "i", "v")
     assert [tuple(r) for r in vector_search.top_k(few, few.where("id = 0")).collect()] == [(0, 1, 1, 256 * 512)]
     assert vector_search.top_k(few.where("false"), few.where("false")).collect() == []
+
+
+def test_segments_match_their_definition():
+    """Each is the best segment of what the better ones leave, for made-up scores."""
+    def best(scores, a, z):
+        found = max(((sum(scores[i:j]), i - j, i) for i in range(a, z) for j in range(i + 1, z + 1)), default=(0, 0, 0))
+        if found[0] <= 0:
+            return []
+        i, j = found[2], found[2] - found[1]
+        return best(scores, a, i) + [(i, j - 1, found[0])] + best(scores, j, z)
+
+    rng = random.Random(8)
+    for _ in range(200):
+        scores = [rng.choice([-1.0, -1.0, 1.37, 2.61, 0.53]) for _ in range(18)]
+        hits = [i for i, s in enumerate(scores) if s > 0]
+        got = toxicity.segments(hits, [scores[i] for i in hits], gap=1.0)
+        assert [(a, z) for a, z, _ in got] == [(a, z) for a, z, _ in best(scores, 0, 18)]
+
+
+def test_a_long_text_of_evidence_is_scanned_in_one_pass():
+    hits = list(range(0, 600_000, 3))
+    assert len(toxicity.segments(hits, [0.9] * len(hits))) == len(hits)

@@ -215,4 +215,4 @@ def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
     own = Window.partitionBy("length", "_part").orderBy(*pieces.columns)
     ranked = (rows.withColumn("_row", F.row_number().over(own)).join(before, ["length", "_part"])
               .withColumn("_place", place("length", F.col("_before") + F.col("_row") - 1)))
-    return ranked.select(*pieces.columns, "place.sequence_id", "place.offset")
+    return ranked.select(*pieces.columns, "_place.sequence_id", "_place.offset")

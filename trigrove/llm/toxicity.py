@@ -39,22 +39,25 @@ def segments(found: list[int], scores: list[float], gap: float = GAP) -> list[tu
     ``found`` holds the ascending positions of words with positive ``scores``;
     every other word scores ``-gap``. The scan keeps the candidates with the
     running total before and after each and joins one to an earlier candidate
-    that starts lower and ends no higher, so it takes linear time.
+    that starts lower and ends lower. Each candidate knows the last one before
+    it that starts lower, so the search skips the others and all takes linear time.
     """
-    kept: list[tuple[int, int, float, float]] = []  # first, last, total before, total after
+    kept: list[tuple[int, int, float, float, int]] = []  # first, last, total before, total after, that candidate
     total, last = 0.0, -1
     for at, score in zip(found, scores, strict=True):
         before = total - gap * (at - last - 1)
         total, last = before + score, at
         first, low = at, before
         while True:
-            lower = next((i for i in range(len(kept) - 1, -1, -1) if kept[i][2] < low), -1)
+            lower = len(kept) - 1
+            while lower >= 0 and kept[lower][2] >= low:
+                lower = kept[lower][4]
             if lower < 0 or kept[lower][3] >= total:
-                kept.append((first, at, low, total))
+                kept.append((first, at, low, total, lower))
                 break
             first, low = kept[lower][0], kept[lower][2]
             del kept[lower:]
-    return [(first, end, after - low) for first, end, low, after in kept]
+    return [(first, end, after - low) for first, end, low, after, _ in kept]
 
 
 @dataclass
