@@ -120,11 +120,14 @@ def _word_counts(sample: DataFrame) -> DataFrame:
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text",
-        per_label: int = 10_000, max_words: int = 50_000, prior: float = 0.5, evidence: float = 2.0) -> ToxicityModel:
+        per_label: int = 10_000, max_words: int = 50_000, prior: float = 0.5, evidence: float = 2.0,
+        least_odds: float = 2.0) -> ToxicityModel:
     """Learns from at most ``per_label`` labelled texts of each kind outside the test fold.
 
     A word counts once a text. The ``max_words`` words whose log-odds lie
     farthest above zero, and at least ``evidence`` standard errors, are kept.
+    Log-odds under ``least_odds`` don't count: a text that repeats a common word
+    would add them up.
     Without labelled texts of both kinds no text gets a passage.
     """
     prepare(docs.sparkSession)
@@ -139,7 +142,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: st
     odds = F.log(toxic / (sizes[1] + 2 * prior - toxic)) - F.log(other / (sizes[0] + 2 * prior - other))
     scored = (_word_counts(sample).where("toxic > 2").withColumn("odds", odds)
               .withColumn("z", F.col("odds") / F.sqrt(1 / toxic + 1 / other))
-              .where((F.col("odds") > 0) & (F.col("z") >= evidence))
+              .where((F.col("odds") >= least_odds) & (F.col("z") >= evidence))
               .orderBy(F.desc("z"), "word").limit(max_words).collect())
     model = ToxicityModel({bytes(r.word): float(r.odds) for r in scored})
     return _calibrated(model, sample)
