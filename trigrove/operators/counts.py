@@ -81,14 +81,16 @@ def token_total(trigrams: DataFrame) -> DataFrame:
 
 
 def pair_index(trigrams: DataFrame, bigrams: DataFrame) -> DataFrame:
-    """``(a, b, w1, w2, w3, n)``: each pair with every distinct trigram holding it.
+    """``(a, b, w1, w2, w3, n)``: each pair with every trigram of a count table holding it.
 
     ``n`` is the pair's own total ``B(a,b)``. A trigram of three equal words
     has two equal pairs and gives one row; any other trigram gives two.
     """
-    entries = bigram_explode(trigrams.select("w1", "w2", "w3", F.lit(0).alias("n")), keep=())
-    distinct_entries = entries.select("a", "b", "w1", "w2", "w3").distinct()
-    return distinct_entries.join(bigrams, ["a", "b"], "inner").select(
+    first = F.struct(F.col("w1").alias("a"), F.col("w2").alias("b"))
+    second = F.struct(F.col("w2").alias("a"), F.col("w3").alias("b"))
+    pairs = F.when(first == second, F.array(first)).otherwise(F.array(first, second))
+    entries = trigrams.select("w1", "w2", "w3", F.inline(pairs))
+    return entries.join(bigrams, ["a", "b"], "inner").select(
         "a", "b", "w1", "w2", "w3", "n"
     )
 

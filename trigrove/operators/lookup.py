@@ -142,10 +142,11 @@ def request_context_popularity(requests: DataFrame) -> DataFrame:
 
 def request_latency_profile(requests: DataFrame, late_after_s: float = 60.0) -> DataFrame:
     """``(hour, requests, late, max_delay_s)`` per UTC hour of typing time."""
-    delay = (F.unix_micros("received_at") - F.unix_micros("typed_at")) / F.lit(1_000_000.0)
+    typed = F.unix_micros("typed_at")  # truncated as a number, whatever the session's time zone
+    delay = (F.unix_micros("received_at") - typed) / F.lit(1_000_000.0)
     return (
         distinct_requests(requests)
-        .select(F.date_trunc("hour", "typed_at").alias("hour"), delay.alias("delay"))
+        .select(F.timestamp_micros(typed - F.pmod(typed, F.lit(3_600_000_000))).alias("hour"), delay.alias("delay"))
         .groupBy("hour")
         .agg(
             F.count(F.lit(1)).alias("requests"),

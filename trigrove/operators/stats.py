@@ -43,8 +43,10 @@ def trigram_bigram_join(trigrams: DataFrame, bigrams: DataFrame) -> DataFrame:
     suffix = bigrams.select(F.col("a").alias("w2"), F.col("b").alias("w3"), F.col("n").alias("n2"))
     joined = (
         trigrams.select("w1", "w2", "w3", F.col("n").alias("n3"))
-        .join(suffix, ["w2", "w3"], "left")
+        # The suffix last: joined by (w1, w2), all rows of a context would already
+        # lie in one task when a ranking or an aggregate per context follows.
         .join(prefix, ["w1", "w2"], "left")
+        .join(suffix, ["w2", "w3"], "left")
     )
     return joined.select(
         "w1",
@@ -97,18 +99,3 @@ def trigram_stats(
         required(F.col("n1"), "word count", F.col("w3")).alias("n1"),
     )
     return with_total(checked, total).select(*STATS_COLUMNS)
-
-
-def stats_with_word_counts(
-    trigrams: DataFrame,
-    bigrams: DataFrame,
-    words: DataFrame,
-    total: DataFrame,
-) -> DataFrame:
-    """As :func:`trigram_stats`, with ``c1``/``n1`` taken from a given word table.
-
-    Used when word counts and the total come from saved files and may
-    disagree with a recount from the trigrams; pair counts still come from
-    ``bigrams``.
-    """
-    return trigram_stats(trigrams, bigrams, words, total)

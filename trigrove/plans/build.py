@@ -103,7 +103,8 @@ def restartable_build_counts(
     batches = f"{model_dir}/{_PROGRESS}/batches"
     if not model.is_complete(spark, model_dir):
         all_shards = sorted(r[0] for r in lines.select("shard").distinct().collect())
-        todo = [s for s in all_shards if s not in _done_shards(spark, model_dir)]
+        done = _done_shards(spark, model_dir)
+        todo = [s for s in all_shards if s not in done]
         for i, start in enumerate(range(0, len(todo), shards_per_batch)):
             if stop_after_batches is not None and i >= stop_after_batches:
                 return None

@@ -368,7 +368,7 @@ def approx_distinct_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
     records = corpus_records(spark, data_dir)
-    total = counts.token_total(counts.trigram_counts(records))
+    total = counts.token_total(records)
     return sketches.approx_heavy_words(records, total)
 
 
