@@ -1,7 +1,9 @@
 """The skew-safe ranking against a plain sort, with one context holding most rows."""
 
+import os
 import random
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from trigrove.operators import ranking
@@ -19,7 +21,7 @@ def brute_ranks(rows):
     return out
 
 
-def test_hot_context_spans_partitions(spark):
+def test_hot_context_spans_partitions(spark, tmp_path):
     rnd = random.Random(7)
     rows = []
     # One hot context with most rows, ties in score, nulls, and many small contexts.
@@ -33,26 +35,29 @@ def test_hot_context_spans_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     try:
-        # A small bound sends the hot context through the range-sorted path.
-        ranked = ranking.ranked_completions(df, max_group_rows=100)
-        hot = df.where("w1 = 'of'")
-        split = ranking._rank_by_range(hot, ["w1", "w2"], ranking.completion_order())
-        parts = split.select(F.spark_partition_id().alias("p")).distinct().count()
-        assert parts > 1
+        ranked = ranking.ranked_completions(df)
+        hot = ranked.where("w1 = 'of'").select(F.spark_partition_id().alias("p"))
+        assert hot.distinct().count() > 1
         got = {(r.w1, r.w2, r.w3): r.rank for r in ranked.collect()}
+        out = str(tmp_path / "ranked")
+        ranked.write.parquet(out)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert got == brute_ranks(rows)
+    # The files, read in name order, hold the rows in rank order.
+    files = sorted(f for f in os.listdir(out) if f.endswith(".parquet"))
+    written = [r for f in files for r in pq.read_table(f"{out}/{f}").to_pylist()]
+    places = [(r["w1"], r["w2"], r["rank"]) for r in written]
+    assert len(files) > 1 and len(places) == len(rows) and places == sorted(places)
 
 
-def test_window_and_range_paths_agree(spark):
-    rnd = random.Random(11)
-    rows = [(f"c{i % 5}", "x", f"w{i}", rnd.choice([None, 0.3, rnd.random()])) for i in range(2000)]
+def test_null_and_repeated_rows_are_numbered(spark):
+    rows = [(None, "x", "a", 0.5), (None, "x", "a", 0.5), (None, "x", "b", None), ("c", None, "a", 0.1)]
     df = spark.createDataFrame(rows, "w1 string, w2 string, w3 string, score double")
-    by_window = {(r.w1, r.w2, r.w3): r.rank for r in ranking.ranked_completions(df).collect()}
-    by_range = {(r.w1, r.w2, r.w3): r.rank for r in ranking.ranked_completions(df, max_group_rows=10).collect()}
-    assert by_window == by_range == brute_ranks(rows)
+    got = sorted((str(r.w1), str(r.w3), r["rank"]) for r in ranking.ranked_completions(df).collect())
+    assert got == [("None", "a", 1), ("None", "a", 2), ("None", "b", 3), ("c", "a", 1)]
+    assert ranking.ranked_completions(df.limit(0)).count() == 0
 
 
 def test_top_k_and_best_agree_with_full_ranking(spark):

@@ -5,13 +5,13 @@ rounded half up to 9 decimals, descending with nulls last, then by ``w3``
 ascending by code point; ranks run from 1 without gaps.
 
 A context can hold a large share of all trigrams (``of the`` does), so the
-full ranking never gives a large context to one task. :func:`rank_within`
-numbers contexts of bounded size with a plain window; the few contexts above
-the bound are sorted globally by (group, order) -- the range partitioner
-samples the sort key and splits a hot group over as many partitions as its
-size needs -- numbered inside each partition, and each row then gets the
-number of rows of its group that sit in earlier partitions. That correction
-comes from a table with one row per partition, which is broadcast.
+full ranking never gives a context to one task. :func:`rank_within` sorts all
+rows by (group, order) -- the range partitioner samples the sort key and
+splits a hot group over as many partitions as its size needs -- numbers them
+inside each partition, and adds to each row the number of rows of its group
+that sit in earlier partitions. That correction comes from a table with one
+row per partition, which is broadcast. The result keeps the sorted order, so
+writing it gives files in rank order without another sort.
 
 When only the best ``k`` per context are wanted, :func:`top_per_group` uses a
 ``row_number() <= k`` window; Spark then keeps the best ``k`` of each group in
@@ -23,140 +23,79 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trigrove.functions import scoring
 from trigrove.functions.text import join_words
-from trigrove.session import materialize
+from trigrove.session import checkpoint_root
 
-_PID = "_part"
+_PART = "_part"
 _POS = "_pos"
 _LOCAL = "_local"
 
 
-def _group_runs(batches: Iterator[pd.DataFrame], group_cols: Sequence[str]) -> Iterator[pd.DataFrame]:
-    """Numbers the rows of each run of equal group keys in a sorted partition.
+def _number_runs(batches: Iterator[pa.RecordBatch], group_cols: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Numbers from 1 the rows of each run of equal group keys in a sorted partition.
 
-    Batches arrive in partition order; a run may continue across batches, so
-    the last key and its count carry over. Adds the 1-based position within
-    the partition and the 1-based number within the run.
+    A run may continue across batches, so its key and count carry over.
     """
-    last_key = None
-    last_count = 0
-    offset = 0
-    for pdf in batches:
-        if pdf.empty:
+    last_key, last_count = None, 0
+    for batch in batches:
+        if batch.num_rows == 0:
             continue
-        keys = pdf[list(group_cols)]
-        prev = keys.shift(1)
-        changed = pd.Series(False, index=pdf.index)
-        for col in group_cols:
-            a, b = keys[col], prev[col]
-            changed |= ~((a == b) | (a.isna() & b.isna()))
-        first = tuple(keys.iloc[0])
-        continues = last_key is not None and all(
-            (x == y) or (pd.isna(x) and pd.isna(y)) for x, y in zip(first, last_key)
-        )
-        changed.iloc[0] = True
-        run_id = changed.cumsum()
-        local = pdf.groupby(run_id.values).cumcount() + 1
-        if continues:
-            local = local + (run_id == 1).astype("int64") * last_count
-        pdf = pdf.assign(**{_POS: range(offset + 1, offset + len(pdf) + 1), _LOCAL: local.astype("int64").values})
-        offset += len(pdf)
-        last_key = tuple(keys.iloc[-1])
-        last_count = int(pdf[_LOCAL].iloc[-1])
-        yield pdf
-
-
-# Groups up to this many rows are ranked by a plain window in one task.
-MAX_GROUP_ROWS = 1_000_000
-# At most this many groups take the range-sort path, which bounds the
-# broadcast list of their keys.
-MAX_HOT_GROUPS = 10_000
-
-
-def rank_within(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order: Sequence[Column],
-    rank_col: str = "rank",
-    max_group_rows: int = MAX_GROUP_ROWS,
-) -> DataFrame:
-    """Adds ``rank_col`` (1..n per group, in ``order``) to ``df``; no group meets one task whole.
-
-    Groups of at most ``threshold = max(max_group_rows, rows / MAX_HOT_GROUPS)``
-    rows are numbered by a ``row_number`` window, one bounded group per task.
-    Larger groups -- at most ``MAX_HOT_GROUPS`` of them, so their key list
-    is broadcast with a proven bound -- go through :func:`_rank_by_range`.
-    The input is written once because three branches read it.
+        keys = [batch.column(c) for c in group_cols]
+        starts = np.zeros(batch.num_rows, dtype=bool)
+        for key in keys:
+            codes = key.dictionary_encode(null_encoding="encode").indices.to_numpy()
+            starts[1:] |= codes[1:] != codes[:-1]
+        rows = np.arange(batch.num_rows, dtype=np.int64)
+        run_start = np.maximum.accumulate(np.where(starts, rows, 0))
+        local = rows - run_start + 1
+        if last_key == tuple(key[0].as_py() for key in keys):
+            local[run_start == 0] += last_count
+        last_key, last_count = tuple(key[-1].as_py() for key in keys), int(local[-1])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(local)], names=[*batch.schema.names, _LOCAL])
+
+
+def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Adds ``rank_col`` (1..n per group, in ``order``); the result is sorted by group and rank.
+
+    The sorted, locally numbered rows are checkpointed, which fixes the
+    partition boundaries that the correction depends on and keeps partitions
+    in order.
     """
     group_cols = list(group_cols)
-    src = materialize(df, "rank-input")
-    sizes = src.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_size"))
-    total = src.count()
-    threshold = max(max_group_rows, -(-total // MAX_HOT_GROUPS))
-    hot = materialize(sizes.where(F.col("_size") > threshold).select(*group_cols), "hot-groups")
-    w = Window.partitionBy(*group_cols).orderBy(*order)
-    if hot.count() == 0:
-        return src.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
-    normal = src.join(F.broadcast(hot), group_cols, "left_anti")
-    ranked_normal = normal.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
-    ranked_hot = _rank_by_range(src.join(F.broadcast(hot), group_cols, "left_semi"), group_cols, order, rank_col)
-    return ranked_normal.unionByName(ranked_hot.withColumn(rank_col, F.col(rank_col).cast("bigint")))
-
-
-def _rank_by_range(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order: Sequence[Column],
-    rank_col: str = "rank",
-) -> DataFrame:
-    """Adds ``rank_col`` to rows of large groups by a global sort split across tasks.
-
-    The sorted, locally numbered rows are written once to the session's
-    checkpoint folder with their partition id and position, which fixes
-    them and cuts the lineage before the correction join. The result is
-    not kept in order; sinks sort it.
-    """
-    group_cols = list(group_cols)
-    ordered = df.orderBy(*[F.col(c).asc() for c in group_cols], *order)
-    with_part = ordered.withColumn(_PID, F.spark_partition_id())
-    schema = T.StructType(
-        with_part.schema.fields
-        + [T.StructField(_POS, T.LongType(), False), T.StructField(_LOCAL, T.LongType(), False)]
+    checkpoint_root(df.sparkSession)
+    ordered = (
+        df.orderBy(*[F.col(c).asc() for c in group_cols], *order)
+        .withColumn(_PART, F.spark_partition_id())
+        .withColumn(_POS, F.monotonically_increasing_id())
     )
-    numbered = materialize(with_part.mapInPandas(lambda it: _group_runs(it, group_cols), schema))
+    schema = T.StructType([*ordered.schema.fields, T.StructField(_LOCAL, T.LongType(), False)])
+    numbered = ordered.mapInArrow(lambda batches: _number_runs(batches, group_cols), schema).checkpoint()
 
-    key = F.struct(*[F.col(c) for c in group_cols])
-    parts = numbered.groupBy(_PID).agg(
-        F.min_by(key, F.col(_POS)).alias("first_key"),
-        F.max_by(F.struct(key.alias("k"), F.col(_LOCAL).alias("c")), F.col(_POS)).alias("last"),
+    key = F.struct(*group_cols)
+    parts = numbered.groupBy(_PART).agg(
+        F.min_by(key, _POS).alias("first_key"),
+        F.max_by(F.struct(key.alias("k"), F.col(_LOCAL).alias("c")), _POS).alias("last"),
     )
-    # Rows of a group in earlier partitions: partitions ending in that group
-    # are contiguous, so a running sum per last key gives them all.
-    by_last = Window.partitionBy(F.col("last.k")).orderBy(_PID).rowsBetween(Window.unboundedPreceding, 0)
-    parts = parts.withColumn("carried", F.sum(F.col("last.c")).over(by_last))
-    # The previous non-empty partition; this window sees one row per
-    # partition, a table bounded by the partition count.
-    by_part = Window.orderBy(_PID)
-    offsets = parts.select(
-        _PID,
-        "first_key",
-        F.when(F.lag(F.col("last.k")).over(by_part) == F.col("first_key"), F.lag("carried").over(by_part))
-        .otherwise(F.lit(0))
-        .alias("_offset"),
+    # Partitions that end in the same group are contiguous; each holds the group's
+    # earlier rows, so a running sum per last key counts them all.
+    by_last = Window.partitionBy("last.k").orderBy(_PART).rowsBetween(Window.unboundedPreceding, 0)
+    # This window and the broadcast below see one row per partition of the sort.
+    by_part = Window.orderBy(_PART)
+    carried = F.when(F.lag("last.k").over(by_part).eqNullSafe(F.col("first_key")), F.lag("carried").over(by_part))
+    offsets = parts.withColumn("carried", F.sum("last.c").over(by_last)).select(
+        _PART, "first_key", F.coalesce(carried, F.lit(0)).alias("_before")
     )
-    # One row per partition of the sort: its size is bounded by the partition count.
-    joined = numbered.join(F.broadcast(offsets), _PID, "left")
-    ranked = joined.withColumn(
-        rank_col,
-        F.col(_LOCAL) + F.when(key == F.col("first_key"), F.col("_offset")).otherwise(F.lit(0)),
+    continued = F.when(key.eqNullSafe(F.col("first_key")), F.col("_before")).otherwise(F.lit(0))
+    return numbered.join(F.broadcast(offsets), _PART, "left").select(
+        *df.columns, (F.col(_LOCAL) + continued).cast("bigint").alias(rank_col)
     )
-    return ranked.drop(_PID, _POS, _LOCAL, "first_key", "_offset")
 
 
 def completion_order(tie_breakers: Sequence[str] = ()) -> list[Column]:
@@ -168,11 +107,9 @@ def completion_order(tie_breakers: Sequence[str] = ()) -> list[Column]:
     ]
 
 
-def ranked_completions(scores: DataFrame, tie_breakers: Sequence[str] = (),
-                       max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """``scores`` plus ``rank`` within each context."""
-    ranked = rank_within(scores, ["w1", "w2"], completion_order(tie_breakers), max_group_rows=max_group_rows)
-    return ranked.withColumn("rank", F.col("rank").cast("bigint"))
+def ranked_completions(scores: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
+    """``scores`` plus ``rank`` within each context, sorted by ``w1, w2, rank``."""
+    return rank_within(scores, ["w1", "w2"], completion_order(tie_breakers))
 
 
 def top_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:

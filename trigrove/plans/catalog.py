@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from trigrove.functions.text import join_words
 from trigrove.operators import counts, fit, lookup, phrases, ranking, reports, scores, sinks, sketches, stats
 from trigrove.plans import build, cli, completions
-from trigrove.session import prepare_session, scratch_path
+from trigrove.session import materialize, prepare_session, scratch_path
 from trigrove.sources import corpus, saved_files
 from trigrove.sources.documents import document_records
 from trigrove.sources.requests import parsed_requests as parse_request_log
@@ -129,16 +129,17 @@ def word_position_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- ranking -----------------------------------------------------------------
 
 def corpus_completions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagship: ranked next words of every context (written in ``w1, w2, rank`` order by the sinks)."""
-    return completions.complete_corpus(corpus_lines(spark, data_dir), DROP)
+    """The flagship: ranked next words of every context, written in ``w1, w2, rank`` order."""
+    return materialize(completions.complete_corpus(corpus_lines(spark, data_dir), DROP), "completions")
 
 
 def corpus_completions_truncated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return completions.complete_corpus(corpus_lines(spark, data_dir), DROP, scores.TRUNCATED)
+    ranked = completions.complete_corpus(corpus_lines(spark, data_dir), DROP, scores.TRUNCATED)
+    return materialize(ranked, "completions")
 
 
 def ranked_completions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranking.ranked_completions(corpus_scores(spark, data_dir))
+    return materialize(ranking.ranked_completions(corpus_scores(spark, data_dir)), "completions")
 
 
 def context_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +177,7 @@ def document_trigram_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_completions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return completions.complete_documents(_table(spark, data_dir, "documents"))
+    return materialize(completions.complete_documents(_table(spark, data_dir, "documents")), "completions")
 
 
 # --- saved files -----------------------------------------------------------------
@@ -191,9 +192,8 @@ def score_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_saved_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = saved_files.parse_score_lines(_table(spark, data_dir, "score_lines"))
-    return ranking.ranked_completions(saved, tie_breakers=("line_id",)).select(
-        "line_id", "w1", "w2", "w3", "score", "rank"
-    )
+    ranked = ranking.ranked_completions(saved, tie_breakers=("line_id",))
+    return materialize(ranked.select("line_id", "w1", "w2", "w3", "score", "rank"), "completions")
 
 
 def score_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +205,7 @@ def score_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         bigrams=counts.bigram_counts(trigrams),
         total=saved_files.saved_total(table),
     )
-    return completions.complete_tables(tables)
+    return materialize(completions.complete_tables(tables), "completions")
 
 
 def count_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +216,8 @@ def count_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "score-files")
-    sinks.write_score_table(corpus_completions(spark, data_dir), path)
+    ranked = completions.complete_corpus(corpus_lines(spark, data_dir), DROP)
+    sinks.write_score_table(ranked, path, presorted=True)
     return folder_lines_in_order(spark, path)
 
 
@@ -244,7 +245,7 @@ def build_counts_with_pair_index(spark: SparkSession, data_dir: str) -> DataFram
 def score_saved_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     model_dir = scratch_path(spark, "model")
     build.build_counts(corpus_lines(spark, data_dir), model_dir, DROP)
-    return build.score_saved_counts(spark, model_dir)
+    return materialize(build.score_saved_counts(spark, model_dir), "completions")
 
 
 def restartable_build_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,8 +55,7 @@ def run(
     completions = build.score_saved_counts(spark, model_dir)
     staging = storage.staging_path(out_dir)
     completions.write.mode("errorifexists").parquet(f"{staging}/completions")
-    written = spark.read.parquet(f"{staging}/completions")
-    sinks.write_score_table(written, f"{staging}/scores")
+    sinks.write_score_table(completions, f"{staging}/scores", presorted=True)
     storage.rename(spark, staging, out_dir)
     return spark.read.parquet(f"{out_dir}/completions")
 
