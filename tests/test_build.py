@@ -6,7 +6,7 @@ from conftest import GOLDEN, lines_df
 from pyspark.sql import functions as F
 
 from trigrove.plans import build, completions, model
-from trigrove.sources import corpus
+from trigrove.sources import corpus, storage
 
 
 def two_shards(spark):
@@ -38,14 +38,26 @@ def test_score_fails_on_missing_word(spark, tmp_path):
         build.score_saved_counts(spark, broken).collect()
 
 
-def test_restart_equals_clean_run(spark, tmp_path):
-    lines = two_shards(spark)
-    clean = build.restartable_build_counts(lines, str(tmp_path / "clean"), corpus.STRICT, shards_per_batch=1)
-    resumed_dir = str(tmp_path / "resumed")
-    assert build.restartable_build_counts(lines, resumed_dir, corpus.STRICT, shards_per_batch=1,
-                                          stop_after_batches=1) is None
-    resumed = build.restartable_build_counts(lines, resumed_dir, corpus.STRICT, shards_per_batch=1)
-    assert rows(resumed.stacked()) == rows(clean.stacked())
+def test_restart_equals_clean_run(spark, tmp_path, monkeypatch):
+    lines = two_shards(spark).unionByName(two_shards(spark))  # every line delivered twice
+    clean = rows(build.restartable_build_counts(lines, str(tmp_path / "clean"), steps=3).stacked())
+    rename, left = storage.rename, 0
+
+    def stop_when_none_left(spark, src, dst):
+        nonlocal left
+        left -= 1
+        if left < 0:
+            raise InterruptedError("stopped after the write, before it was published")
+        rename(spark, src, dst)
+
+    monkeypatch.setattr(storage, "rename", stop_when_none_left)
+    for stop_after in (0, 2, 1):
+        left = stop_after
+        with pytest.raises(InterruptedError):
+            build.restartable_build_counts(lines, str(tmp_path / "resumed"), steps=3)
+    monkeypatch.undo()
+    assert rows(build.restartable_build_counts(lines, str(tmp_path / "resumed"), steps=3).stacked()) == clean
+    assert clean == rows(build.build_counts(two_shards(spark), str(tmp_path / "direct")).stacked())
 
 
 def test_merge_is_idempotent(spark, tmp_path):
@@ -76,3 +88,6 @@ def test_shard_upsert_replaces(spark, tmp_path):
     s1 = rows(table.where(F.col("shard") == "s1").select("w1", "w2", "w3", "n"))
     assert s1 == [("new", "words", "here", 3)]
     assert table.where(F.col("shard") == "s2").count() == 4
+    # Delivered again with no valid line left, a shard has no rows.
+    build.upsert_shard_counts(lines_df(spark, ["malformed"], "s1"), path, corpus.DROP)
+    assert {r.shard for r in build.read_shard_counts(spark, path).collect()} == {"s2"}

@@ -43,14 +43,20 @@ def test_lookup_uses_equi_joins(spark):
         [(1, 1, t0, t0, "c0 x w1", 2, None), (2, 1, t0, t0, "c1 x ", 3, None)],
         "request_id bigint, session_id bigint, typed_at timestamp, received_at timestamp, typed string, k int, chosen string")
     plan = executed(lookup.completion_lookup(requests, scores_df(spark)))
-    assert "CartesianProduct" not in plan
-    assert plan.count("BroadcastNestedLoopJoin") <= 1  # only the one-row longest-partial table
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    # Read from the top: the final limit, a shuffle, and the limit of each task below it.
+    final, partial = plan.index("WindowGroupLimit"), plan.rindex("WindowGroupLimit")
+    assert "Exchange hashpartitioning(asked" in plan[final:partial]
 
 
-def test_python_only_in_the_range_path(spark):
-    df = scores_df(spark)
-    window_plan = executed(ranking.ranked_completions(df))
-    assert "MapInPandas" not in window_plan and "BatchEvalPython" not in window_plan
+def test_top_k_of_corpus_scores_limits_before_the_shuffle(spark):
+    tables = completions.count_records(corpus.scan_records(lines_df(spark, GOLDEN)))
+    plan = executed(ranking.top_k_completions(completions.score_tables(tables), 3))
+    final, partial = plan.index("WindowGroupLimit"), plan.rindex("WindowGroupLimit")
+    assert "Exchange hashpartitioning(w1" in plan[final:partial]
+
+
+def test_statistics_stay_out_of_python(spark):
     tables = completions.count_records(corpus.scan_records(lines_df(spark, GOLDEN)))
     stats_plan = executed(tables.stats())
     assert "Python" not in stats_plan

@@ -3,25 +3,33 @@
 import datetime as dt
 
 from trigrove.operators import rerank
-from trigrove.sources.requests import distinct_requests, parse_requests
 
 T0 = dt.datetime(2026, 3, 1)
+REQUESTS = ("request_id bigint, session_id bigint, typed_at timestamp, received_at timestamp, "
+            "typed string, k int, chosen string")
 
 
 def test_users_choice_is_promoted(spark):
     # Made-up requests: after "of the", users always pick "cat", which the score ranks second.
     rows = [(i, i, T0 + dt.timedelta(minutes=i), T0 + dt.timedelta(minutes=i, seconds=1), "of the ", 1, "cat")
             for i in range(50)]
-    requests = spark.createDataFrame(
-        rows, "request_id bigint, session_id bigint, typed_at timestamp, received_at timestamp, typed string, k int, chosen string")
+    requests = spark.createDataFrame(rows, REQUESTS)
     scores = spark.createDataFrame([("of", "the", "dog", 0.6), ("of", "the", "cat", 0.4)],
                                    "w1 string, w2 string, w3 string, score double")
     unigrams = spark.createDataFrame([("dog", 10), ("cat", 5), ("of", 20), ("the", 20)], "word string, n bigint")
     total = spark.createDataFrame([(55,)], "c0 bigint")
-    parsed = parse_requests(distinct_requests(requests))
-    train, held = rerank.split_by_time(parsed)
-    features = rerank.candidate_features(scores, unigrams, total, rerank.choices(train))
-    weights = rerank.fit_blend(held, features, unigrams, total)
-    assert abs(sum(weights) - 1) < 1e-9 and weights[2] > 0.9
-    answers = rerank.reranked_lookup(requests.join(held.select("request_id"), "request_id", "left_semi"), features, weights)
-    assert {r.suggestion for r in answers.collect()} == {"cat"}
+    answers = rerank.completion_reranker(requests, scores, unigrams, total).collect()
+    assert {r.request_id for r in answers} == set(range(50))
+    assert {r.suggestion for r in answers} == {"cat"}
+
+
+def test_without_choices_the_score_decides(spark):
+    # Made-up requests in which nobody chose a word.
+    rows = [(i, i, T0, T0, "of the ", 2, None) for i in range(6)]
+    requests = spark.createDataFrame(rows, REQUESTS)
+    scores = spark.createDataFrame([("of", "the", "dog", 0.6), ("of", "the", "cat", 0.4)],
+                                   "w1 string, w2 string, w3 string, score double")
+    unigrams = spark.createDataFrame([("dog", 10), ("cat", 50)], "word string, n bigint")
+    total = spark.createDataFrame([(60,)], "c0 bigint")
+    answers = rerank.completion_reranker(requests, scores, unigrams, total).collect()
+    assert len(answers) == 12 and {r.suggestion for r in answers if r.position == 1} == {"dog"}

@@ -29,11 +29,11 @@ from trigrove.session import materialize
 
 def held_out_ratios(train: DataFrame, held_out: DataFrame) -> DataFrame:
     """``(p3, p2, p1, n)`` per held-out record, with training-count ratios."""
-    trigrams = counts.trigram_counts(train)
+    trigrams = materialize(counts.trigram_counts(train), "training-trigrams")
     unigrams = counts.unigram_counts(trigrams)
     bigrams = counts.bigram_counts(trigrams)
     total = counts.token_total(trigrams)
-    pairs = stats.pairs_with_second_word(bigrams, unigrams)
+    pairs = materialize(stats.pairs_with_second_word(bigrams, unigrams), "training-pairs")
     words = unigrams.select(F.col("word").alias("w3"), F.col("n").alias("n1"))
     joined = (
         held_out.select("w1", "w2", "w3", "n")
@@ -89,7 +89,8 @@ def _model_step(g: np.ndarray, h: np.ndarray, x: np.ndarray) -> np.ndarray:
 def fit_weights(ratios: DataFrame, max_steps: int = 60, tolerance: float = 1e-9) -> tuple[float, float, float, int]:
     """``(lambda1, lambda2, lambda3, held_out_tokens)`` maximising the held-out likelihood.
 
-    ``ratios`` has ``p3, p2, p1, n``; rows with ``p1 = 0`` are left out.
+    ``ratios`` has ``p3, p2, p1, n``; rows with ``p1 = 0`` are left out. Raises
+    when the weights still move after ``max_steps`` steps.
     """
     used = ratios.where(F.col("p1") > 0)
     condensed = materialize(used.groupBy("p3", "p2", "p1").agg(F.sum("n").alias("n")))
@@ -132,6 +133,8 @@ def fit_weights(ratios: DataFrame, max_steps: int = 60, tolerance: float = 1e-9)
             step /= 2
         if not moved:
             break
+    else:
+        raise RuntimeError(f"the weights have not converged after {max_steps} steps")
     lambda2, lambda3 = float(max(x[0], 0.0)), float(max(x[1], 0.0))
     lambda1 = max(1.0 - lambda2 - lambda3, 0.0)
     return lambda1, lambda2, lambda3, int(tokens)

@@ -2,12 +2,11 @@
 
 A request asks for up to ``k`` next words for its context whose spelling
 starts with the partly typed word. Candidates are matched by prefix through
-an equi-join: each candidate of a requested context is expanded into its own
-prefixes (only as long as the longest partial word asked for), so a request
-meets exactly the candidates starting with its partial word. The best ``k``
-per (context, partial word) are then kept with a ``row_number() <= k`` window,
-which Spark limits per map task before the shuffle, so even a hot context
-ships only ``k`` rows per task.
+an equi-join: each candidate of a requested context is expanded into its
+prefixes of the lengths asked for in that context. The best ``k`` per (context,
+prefix) are kept with a ``row_number() <= k`` window, which Spark limits per
+map task before the shuffle, so even a hot context ships only ``k`` rows per
+task; only then do they meet the requests.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from trigrove.operators.ranking import completion_order, top_per_group
 from trigrove.sources.requests import distinct_requests, parse_requests
 
+
 def _asked(requests: DataFrame) -> DataFrame:
     """Distinct requested (context, partial) pairs with the largest k asked."""
     return (
@@ -28,38 +28,32 @@ def _asked(requests: DataFrame) -> DataFrame:
 
 
 def suggestions_for(asked: DataFrame, completions: DataFrame) -> DataFrame:
-    # ``completions`` needs w1, w2, w3 and score: candidates are taken in the
-    # rank order (rounded score descending, then w3), so no rank column is needed.
     """``(cw1, cw2, partial, suggestion, score, position)`` for each asked pair.
 
-    ``position`` numbers the matching candidates in rank order, up to the
-    largest ``k`` asked for that pair. The largest ``k`` over all requests
-    (a single number) fixes the window limit, so the per-task pre-limit
-    applies.
+    ``completions`` needs ``w1, w2, w3, score``. ``position`` numbers the
+    matching candidates in rank order, up to the largest ``k`` asked for that
+    pair. The largest ``k`` over all requests (a single number) fixes the window
+    limit, so the per-task pre-limit applies.
     """
-    contexts = asked.select(F.col("cw1").alias("w1"), F.col("cw2").alias("w2")).distinct()
-    longest = asked.agg(F.max(F.length("partial")).alias("longest"))
-    candidates = completions.select("w1", "w2", "w3", "score").join(contexts, ["w1", "w2"], "left_semi")
-    # Longest partial word asked: one row, broadcast.
-    prefixes = candidates.crossJoin(F.broadcast(longest)).select(
-        "w1", "w2", "w3", "score",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.least(F.length("w3"), F.col("longest"))),
-                lambda i: F.substring("w3", 1, i),
-            )
-        ).alias("partial"),
+    # Distinct lengths of words typed in a context: a short array, however many requests.
+    contexts = asked.groupBy(F.col("cw1").alias("w1"), F.col("cw2").alias("w2")).agg(
+        F.collect_set(F.length("partial")).alias("lengths")
     )
-    matched = prefixes.join(
-        asked.select(F.col("cw1").alias("w1"), F.col("cw2").alias("w2"), "partial", "max_k"),
-        ["w1", "w2", "partial"],
+    prefixes = (
+        completions.select("w1", "w2", "w3", "score")
+        .join(contexts, ["w1", "w2"])
+        .select("w1", "w2", "w3", "score", F.explode("lengths").alias("length"))
+        .where(F.col("length") <= F.length("w3"))
+        # One struct as the key: the join by (w1, w2) has put a context's rows into one
+        # task, and a window over those columns would leave them there.
+        .select("w3", "score", F.struct("w1", "w2", F.expr("substring(w3, 1, length)").alias("partial")).alias("asked"))
     )
     limit = asked.agg(F.max("max_k")).first()[0] or 0
-    best = top_per_group(matched, ["w1", "w2", "partial"], completion_order(), max(int(limit), 1), "position")
-    return best.where(F.col("position") <= F.col("max_k")).select(
-        F.col("w1").alias("cw1"), F.col("w2").alias("cw2"), "partial",
+    best = top_per_group(prefixes, ["asked"], completion_order(), max(int(limit), 1), "position").select(
+        F.col("asked.w1").alias("cw1"), F.col("asked.w2").alias("cw2"), "asked.partial",
         F.col("w3").alias("suggestion"), "score", F.col("position").cast("int").alias("position"),
     )
+    return best.join(asked, ["cw1", "cw2", "partial"]).where(F.col("position") <= F.col("max_k")).drop("max_k")
 
 
 def completion_lookup(requests: DataFrame, completions: DataFrame) -> DataFrame:

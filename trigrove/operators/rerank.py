@@ -9,12 +9,15 @@ users are to pick it:
   training requests, over the training requests of the context;
 * ``p_word``  -- its word count ``U(w) / c0``.
 
-The blend ``l_word*p_word + l_score*p_score + l_user*p_user`` with weights
-on the simplex is fitted to maximise the log-likelihood of the words
-chosen in held-out requests (``trigrove.operators.fit``), and the held-out
-requests are then answered with candidates ordered by the blend. Every step
-is a keyed join or grouped aggregate; no context's candidate list is
-gathered.
+The blend ``l_word*p_word + l_score*p_score + l_user*p_user`` orders the
+candidates; its weights on the simplex maximise the likelihood of chosen words
+(``trigrove.operators.fit``).
+
+Every request is answered, and none from its own choice or its session's:
+sessions fall into three groups, and the requests of one are answered with
+``p_user`` learned from the second and weights fitted on the choices of the
+third. Every step is a keyed join or grouped aggregate; no context's candidate
+list is gathered.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigrove.operators import fit, lookup
+from trigrove.session import materialize
+from trigrove.sources.requests import distinct_requests, parse_requests
 
 
 def choices(train: DataFrame) -> DataFrame:
@@ -58,7 +63,10 @@ def candidate_features(scores: DataFrame, unigrams: DataFrame, total: DataFrame,
 
 
 def fit_blend(held_out: DataFrame, features: DataFrame, unigrams: DataFrame, total: DataFrame) -> tuple[float, float, float]:
-    """Weights ``(l_word, l_score, l_user)`` maximising the held-out chosen-word likelihood."""
+    """Weights ``(l_word, l_score, l_user)`` maximising the held-out chosen-word likelihood.
+
+    Without a usable choice the score alone decides.
+    """
     chosen = held_out.where(F.col("cw1").isNotNull() & F.col("chosen").isNotNull()).select(
         F.col("cw1").alias("w1"), F.col("cw2").alias("w2"), F.col("chosen").alias("w3")
     )
@@ -74,12 +82,12 @@ def fit_blend(held_out: DataFrame, features: DataFrame, unigrams: DataFrame, tot
             F.lit(1).cast("bigint").alias("n"),
         )
     )
-    l_word, l_score, l_user, _ = fit.fit_weights(rows)
-    return l_word, l_score, l_user
+    l_word, l_score, l_user, choices_used = fit.fit_weights(rows)
+    return (l_word, l_score, l_user) if choices_used else (0.0, 1.0, 0.0)
 
 
 def reranked_lookup(requests: DataFrame, features: DataFrame, weights: tuple[float, float, float]) -> DataFrame:
-    """Held-out requests answered with candidates ordered by the fitted blend."""
+    """Requests answered with candidates ordered by the fitted blend."""
     l_word, l_score, l_user = weights
     blended = features.select(
         "w1", "w2", "w3",
@@ -88,10 +96,17 @@ def reranked_lookup(requests: DataFrame, features: DataFrame, weights: tuple[flo
     return lookup.completion_lookup(requests, blended)
 
 
-def split_by_time(parsed: DataFrame, share: float = 0.8) -> tuple[DataFrame, DataFrame]:
-    """The earlier ``share`` of requests by typing time, and the rest."""
-    cut = parsed.agg(F.percentile_approx("typed_at", share).alias("cut"))
-    flagged = parsed.crossJoin(F.broadcast(cut))
-    early = flagged.where(F.col("typed_at") < F.col("cut")).drop("cut")
-    late = flagged.where(F.col("typed_at") >= F.col("cut")).drop("cut")
-    return early, late
+def completion_reranker(requests: DataFrame, scores: DataFrame, unigrams: DataFrame, total: DataFrame) -> DataFrame:
+    """``(request_id, suggestion, score, position)`` for every request, ``score`` being the blend."""
+    group = F.pmod(F.xxhash64("session_id"), F.lit(3))
+    grouped = materialize(distinct_requests(requests).withColumn("_group", group), "requests")
+    parsed = parse_requests(grouped)
+    contexts = parsed.select(F.col("cw1").alias("w1"), F.col("cw2").alias("w2")).distinct()
+    candidates = materialize(scores.join(contexts, ["w1", "w2"], "left_semi"), "asked-candidates")
+    answers = []
+    for g in range(3):
+        user = choices(parsed.where(F.col("_group") == (g + 1) % 3))
+        features = materialize(candidate_features(candidates, unigrams, total, user), "features")
+        weights = fit_blend(parsed.where(F.col("_group") == (g + 2) % 3), features, unigrams, total)
+        answers.append(reranked_lookup(grouped.where(F.col("_group") == g), features, weights))
+    return answers[0].union(answers[1]).union(answers[2])

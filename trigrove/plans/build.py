@@ -3,9 +3,8 @@
 * :func:`build_counts` -- corpus lines -> model folder (the first half of a run).
 * :func:`score_saved_counts` -- model folder -> ranked completions, without
   reading the corpus (the second half).
-* :func:`restartable_build_counts` -- the build in shard batches, each
-  committed with a manifest, so a stopped run resumes without counting a
-  shard twice.
+* :func:`restartable_build_counts` -- the build in steps, each published when
+  complete, so a stopped run resumes without counting a line twice.
 * :func:`merge_corpus` -- upsert a corpus into versioned saved counts,
   skipping shards merged before.
 * :func:`upsert_shard_counts` -- per-shard trigram counts where a re-delivered
@@ -17,14 +16,13 @@ and the word, pair and total tables are derived from the written copy.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigrove.operators import counts
 from trigrove.plans import model
 from trigrove.plans.completions import CountTables, complete_tables, count_tables
+from trigrove.session import materialize
 from trigrove.sources import corpus, saved_files, storage
 
 
@@ -68,88 +66,55 @@ def score_saved_counts(spark: SparkSession, model_dir: str, method: str = "inter
 
 # --- restartable build -----------------------------------------------------
 
-_PROGRESS = "_progress"
-
-
-def _done_shards(spark: SparkSession, model_dir: str) -> set[str]:
-    done: set[str] = set()
-    batches = f"{model_dir}/{_PROGRESS}/batches"
-    for name in storage.list_names(spark, batches):
-        manifest = f"{batches}/{name}/_shards.txt"
-        if storage.exists(spark, manifest):
-            done.update(line for line in storage.read_text_file(spark, manifest).split("\n") if line)
-    return done
-
-
 def restartable_build_counts(
-    lines: DataFrame,
-    model_dir: str,
-    on_malformed: str = corpus.DROP,
-    shards_per_batch: int = 16,
-    stop_after_batches: int | None = None,
-) -> CountTables | None:
-    """Builds the count tables in committed shard batches; safe to stop and rerun.
-
-    Each batch counts the trigrams of a few shards and is published with a
-    manifest naming them; a rerun skips shards already in a manifest, so no
-    shard is lost or counted twice. Once every shard is in, the final tables
-    are published one by one, each complete or absent. Shard names are
-    metadata (one row per shard) and are listed on the driver.
-
-    ``stop_after_batches`` ends the run early after that many batches, as a
-    stop would; the return value is then None.
+    lines: DataFrame, model_dir: str, on_malformed: str = corpus.DROP, steps: int = 16
+) -> CountTables:
+    """Builds the count tables in steps; safe to stop at any moment and run again.
+
+    The corpus is read once and staged in ``steps`` parts by a hash of
+    ``(shard, line_no)``, so every delivery of a line lies in one part and a
+    large shard is spread over all. Each part's trigram counts, and at last the
+    tables, are published by one rename: a rerun finds them complete or absent
+    and does only what is missing.
     """
     spark = lines.sparkSession
-    batches = f"{model_dir}/{_PROGRESS}/batches"
-    if not model.is_complete(spark, model_dir):
-        all_shards = sorted(r[0] for r in lines.select("shard").distinct().collect())
-        done = _done_shards(spark, model_dir)
-        todo = [s for s in all_shards if s not in done]
-        for i, start in enumerate(range(0, len(todo), shards_per_batch)):
-            if stop_after_batches is not None and i >= stop_after_batches:
-                return None
-            chunk = todo[start:start + shards_per_batch]
-            records = corpus.scan_records(lines.where(F.col("shard").isin(chunk)), on_malformed)
-            per_shard = records.groupBy("shard", "w1", "w2", "w3").agg(F.sum("n").cast("bigint").alias("n"))
-            staging = storage.staging_path(f"{batches}/batch")
-            per_shard.write.mode("errorifexists").parquet(staging)
-            storage.write_text_file(spark, f"{staging}/_shards.txt", "\n".join(chunk) + "\n")
-            storage.rename(spark, staging, f"{batches}/batch-{uuid.uuid4().hex}")
-        trigrams_path = model.table_path(model_dir, "trigrams")
-        if not storage.exists(spark, trigrams_path):
-            if storage.list_names(spark, batches):
-                parts = spark.read.schema("shard string, w1 string, w2 string, w3 string, n bigint").parquet(
-                    f"{batches}/*"
-                )
-            else:
-                parts = spark.createDataFrame([], "shard string, w1 string, w2 string, w3 string, n bigint")
-            storage.publish(counts.trigram_counts(parts), trigrams_path)
-        _write_derived(spark, trigrams_path, model_dir, with_pair_index=False)
+    if model.is_complete(spark, model_dir):
+        return model.read_tables(spark, model_dir)
+    staged, counted = f"{model_dir}/_progress/lines", f"{model_dir}/_progress/counts"
+    if not storage.exists(spark, staged):
+        step = F.pmod(F.xxhash64("shard", "line_no"), F.lit(steps))
+        storage.publish(lines.select("shard", "line_no", "line", step.alias("step")), staged, partition_by=["step"])
+    parts = [name for name in storage.list_names(spark, staged) if name.startswith("step=")]
+    for name in parts:
+        if not storage.exists(spark, f"{counted}/{name}"):
+            part = spark.read.schema("shard string, line_no bigint, line string").parquet(f"{staged}/{name}")
+            storage.publish(counts.trigram_counts(corpus.scan_records(part, on_malformed)), f"{counted}/{name}")
+    trigrams_path = model.table_path(model_dir, "trigrams")
+    if not storage.exists(spark, trigrams_path):
+        schema = model.SCHEMAS["trigrams"]
+        saved = [f"{counted}/{name}" for name in parts]
+        read = spark.read.schema(schema).parquet(*saved) if saved else spark.createDataFrame([], schema)
+        storage.publish(counts.trigram_counts(read), trigrams_path)
+    _write_derived(spark, trigrams_path, model_dir, with_pair_index=False)
     return model.read_tables(spark, model_dir)
 
 
 # --- merging a corpus into saved counts --------------------------------------
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    return sorted(int(n[2:]) for n in storage.list_names(spark, root) if n.startswith("v-"))
-
-
-def current_counts(spark: SparkSession, root: str) -> tuple[DataFrame, set[str], int]:
-    """The latest complete version: stacked counts, merged shard names, version number."""
-    versions = _versions(spark, root)
+def current_counts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, int]:
+    """The latest complete version: stacked counts, merged shards ``(shard)``, version number."""
+    versions = [int(name[2:]) for name in storage.list_names(spark, root) if name.startswith("v-")]
     if not versions:
         raise FileNotFoundError(f"no saved counts under {root}")
-    v = versions[-1]
-    table = spark.read.schema("kind string, gram string, n bigint").parquet(f"{root}/v-{v}/counts")
-    manifest = f"{root}/v-{v}/_merged_shards.txt"
-    merged = set(storage.read_text_file(spark, manifest).split("\n")) - {""} if storage.exists(spark, manifest) else set()
-    return table, merged, v
+    folder = f"{root}/v-{max(versions)}"
+    table = spark.read.schema("kind string, gram string, n bigint").parquet(f"{folder}/counts")
+    return table, spark.read.schema("shard string").parquet(f"{folder}/shards"), max(versions)
 
 
-def _publish_version(spark: SparkSession, root: str, version: int, table: DataFrame, merged: set[str]) -> None:
+def _publish_version(spark: SparkSession, root: str, version: int, table: DataFrame, shards: DataFrame) -> None:
     staging = storage.staging_path(f"{root}/v-{version}")
     table.write.mode("errorifexists").parquet(f"{staging}/counts")
-    storage.write_text_file(spark, f"{staging}/_merged_shards.txt", "\n".join(sorted(merged)) + "\n")
+    shards.write.mode("errorifexists").parquet(f"{staging}/shards")
     storage.rename(spark, staging, f"{root}/v-{version}")
 
 
@@ -157,7 +122,7 @@ def init_saved_counts(count_lines: DataFrame, root: str) -> None:
     """Version 0 of a saved-count store, from saved count files (word, trigram and total rows)."""
     spark = count_lines.sparkSession
     storage.refuse_existing(spark, root, "saved counts")
-    _publish_version(spark, root, 0, saved_files.count_table(count_lines), set())
+    _publish_version(spark, root, 0, saved_files.count_table(count_lines), spark.createDataFrame([], "shard string"))
 
 
 def merge_corpus(lines: DataFrame, root: str, on_malformed: str = corpus.DROP) -> DataFrame:
@@ -170,13 +135,11 @@ def merge_corpus(lines: DataFrame, root: str, on_malformed: str = corpus.DROP) -
     """
     spark = lines.sparkSession
     saved, merged, version = current_counts(spark, root)
-    shards = {r[0] for r in lines.select("shard").distinct().collect()}
-    new_shards = sorted(shards - merged)
-    if not new_shards:
+    new_lines = lines.join(merged, "shard", "left_anti")
+    if new_lines.isEmpty():
         return saved
-    tables = count_tables(
-        counts.trigram_counts(corpus.scan_records(lines.where(F.col("shard").isin(new_shards)), on_malformed))
-    )
+    trigrams = materialize(counts.trigram_counts(corpus.scan_records(new_lines, on_malformed)), "new-trigrams")
+    tables = count_tables(trigrams)
     new = counts.stacked_counts(tables.trigrams, tables.unigrams, tables.bigrams, tables.total).where(
         F.col("kind") != "bigram"
     )
@@ -185,7 +148,8 @@ def merge_corpus(lines: DataFrame, root: str, on_malformed: str = corpus.DROP) -
         .groupBy("kind", "gram")
         .agg(F.sum("n").cast("bigint").alias("n"))
     )
-    _publish_version(spark, root, version + 1, merged_table, merged | set(new_shards))
+    shards = merged.union(lines.select("shard")).distinct()
+    _publish_version(spark, root, version + 1, merged_table, shards)
     return current_counts(spark, root)[0]
 
 
@@ -194,21 +158,23 @@ def merge_corpus(lines: DataFrame, root: str, on_malformed: str = corpus.DROP) -
 def upsert_shard_counts(lines: DataFrame, table_path: str, on_malformed: str = corpus.DROP) -> None:
     """Replaces the per-shard trigram counts of every shard present in ``lines``.
 
-    The table is partitioned by shard and written with dynamic partition
-    overwrite: the shards in ``lines`` replace their partitions whole, other
-    shards are untouched, and loading a shard twice leaves the same rows.
+    Each call adds one load: its counts, then the list of its shards, with or
+    without valid lines. Readers take each shard from the latest load that
+    lists it, so a shard's new rows replace all its old ones, also when it has
+    none left. One call at a time may write to a table.
     """
+    spark = lines.sparkSession
+    loads = [int(name[5:]) for name in storage.list_names(spark, f"{table_path}/counts") if name.startswith("load=")]
+    load = f"load={max(loads, default=0) + 1}"
     records = corpus.scan_records(lines, on_malformed)
     per_shard = records.groupBy("shard", "w1", "w2", "w3").agg(F.sum("n").cast("bigint").alias("n"))
-    (
-        per_shard.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("shard")
-        .parquet(table_path)
-    )
+    storage.publish(per_shard, f"{table_path}/counts/{load}")
+    storage.publish(lines.select("shard").distinct(), f"{table_path}/shards/{load}")
 
 
 def read_shard_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """``(shard, w1, w2, w3, n)`` from a per-shard count table."""
-    schema = "w1 string, w2 string, w3 string, n bigint, shard string"
-    return spark.read.schema(schema).parquet(table_path).select("shard", "w1", "w2", "w3", "n")
+    shards = spark.read.schema("shard string, load int").parquet(f"{table_path}/shards")
+    latest = shards.groupBy("shard").agg(F.max("load").alias("load"))
+    schema = "shard string, w1 string, w2 string, w3 string, n bigint, load int"
+    return spark.read.schema(schema).parquet(f"{table_path}/counts").join(latest, ["shard", "load"]).drop("load")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigrove.functions.text import join_words
-from trigrove.operators import counts, fit, lookup, phrases, ranking, reports, scores, sinks, sketches, stats
+from trigrove.operators import counts, fit, lookup, phrases, ranking, reports, rerank, scores, sinks, sketches, stats
 from trigrove.plans import build, cli, completions
 from trigrove.session import materialize, prepare_session, scratch_path
 from trigrove.sources import corpus, saved_files
@@ -163,11 +163,11 @@ def completions_serving_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def greedy_phrase_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return phrases.greedy_phrases(corpus_scores(spark, data_dir))
+    return phrases.greedy_phrases(materialize(corpus_scores(spark, data_dir), "scores"))
 
 
 def phrase_continuations_top3(spark: SparkSession, data_dir: str) -> DataFrame:
-    return phrases.phrase_continuations(corpus_scores(spark, data_dir))
+    return phrases.phrase_continuations(materialize(corpus_scores(spark, data_dir), "scores"))
 
 
 # --- documents -----------------------------------------------------------------
@@ -387,19 +387,10 @@ def fit_interpolation_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def completion_reranker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggestions for the later fifth of requests, reordered by a blend learned from earlier choices.
+    """Suggestions for every request, reordered by a blend learned from other sessions' choices.
 
     Returns ``(request_id, suggestion, score, position)`` like the lookup,
     with ``score`` the blended likelihood.
     """
-    from trigrove.operators import rerank
-    from trigrove.sources.requests import distinct_requests, parse_requests
-
-    parsed = parse_requests(distinct_requests(_requests(spark, data_dir)))
-    train, held_out = rerank.split_by_time(parsed)
     t = corpus_tables(spark, data_dir)
-    scored = completions.score_tables(t)
-    features = rerank.candidate_features(scored, t.unigrams, t.total, rerank.choices(train))
-    weights = rerank.fit_blend(held_out, features, t.unigrams, t.total)
-    raw = _requests(spark, data_dir).join(held_out.select("request_id"), "request_id", "left_semi")
-    return rerank.reranked_lookup(raw, features, weights)
+    return rerank.completion_reranker(_requests(spark, data_dir), completions.score_tables(t), t.unigrams, t.total)

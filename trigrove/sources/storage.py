@@ -9,6 +9,7 @@ so paths work the same for every scheme Spark reads.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,27 +43,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise RuntimeError(f"could not rename {src} to {dst}")
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Writes a small text file (a manifest) in one piece."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text_file(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        jvm = spark.sparkContext._jvm
-        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
-    finally:
-        stream.close()
-    return bytes(data).decode("utf-8")
-
-
 def refuse_existing(spark: SparkSession, path: str, what: str = "output folder") -> None:
     if exists(spark, path):
         raise FileExistsError(f"{what} already exists: {path}")
@@ -74,10 +54,10 @@ def staging_path(final_path: str) -> str:
     return f"{parent}/_staging/{name}-{uuid.uuid4().hex}"
 
 
-def publish(df: DataFrame, final_path: str, fmt: str = "parquet") -> None:
+def publish(df: DataFrame, final_path: str, partition_by: Sequence[str] = ()) -> None:
     """Writes ``df`` to ``final_path`` through a staging folder and one rename."""
     spark = df.sparkSession
     refuse_existing(spark, final_path, "table")
     staging = staging_path(final_path)
-    df.write.format(fmt).mode("errorifexists").save(staging)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(staging)
     rename(spark, staging, final_path)
