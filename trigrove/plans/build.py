@@ -64,6 +64,22 @@ def score_saved_counts(spark: SparkSession, model_dir: str, method: str = "inter
     return complete_tables(model.read_tables(spark, model_dir), method)
 
 
+def score_count_lines(count_lines: DataFrame) -> DataFrame:
+    """Ranked completions from the lines ``(path, line)`` of saved count files.
+
+    Word counts and the total are taken as saved; pair counts come from the
+    trigrams. A missing word count or total fails the job.
+    """
+    table = materialize(saved_files.count_table(count_lines), "saved-counts")
+    trigrams = saved_files.saved_trigrams(table)
+    return complete_tables(CountTables(
+        trigrams=trigrams,
+        unigrams=saved_files.saved_unigrams(table),
+        bigrams=counts.bigram_counts(trigrams),
+        total=saved_files.saved_total(table),
+    ))
+
+
 # --- restartable build -----------------------------------------------------
 
 def restartable_build_counts(

@@ -197,15 +197,7 @@ def rank_saved_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = saved_files.count_table(_table(spark, data_dir, "count_lines"))
-    trigrams = saved_files.saved_trigrams(table)
-    tables = completions.CountTables(
-        trigrams=trigrams,
-        unigrams=saved_files.saved_unigrams(table),
-        bigrams=counts.bigram_counts(trigrams),
-        total=saved_files.saved_total(table),
-    )
-    return materialize(completions.complete_tables(tables), "completions")
+    return materialize(build.score_count_lines(_table(spark, data_dir, "count_lines")), "completions")
 
 
 def count_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:

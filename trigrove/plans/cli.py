@@ -3,13 +3,15 @@
 Usage::
 
     spark-submit --py-files trigrove.zip trigrove/plans/cli.py \\
-        --corpus PATH --model DIR --out DIR [--build] [--drop-malformed]
+        --corpus PATH --model DIR --out DIR [--build [--pair-index]] [--drop-malformed]
+    spark-submit --py-files trigrove.zip trigrove/plans/cli.py --saved-counts DIR --out DIR
 
 ``--corpus`` is a folder of corpus shard files (plain or compressed) or a
 Parquet table with ``shard, line_no, line`` columns. With ``--build`` the
 count tables are first built into the model folder; the completions are then
 scored from the saved tables only and written as score lines in rank order
-to the output folder. Any failing stage exits with status 1, and without a
+to the output folder. ``--pair-index`` also saves the trigrams of each pair.
+``--saved-counts`` scores a folder of saved count text files instead. Any failing stage exits with status 1, and without a
 complete model folder nothing is written.
 """
 
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trigrove.operators import sinks
 from trigrove.plans import build, model
-from trigrove.sources import corpus, storage
+from trigrove.sources import corpus, saved_files, storage
 from trigrove.sources.shard_files import read_shard_folder
 
 
@@ -40,6 +42,7 @@ def run(
     out_dir: str,
     do_build: bool,
     on_malformed: str = corpus.STRICT,
+    with_pair_index: bool = False,
 ) -> DataFrame:
     """Runs the entry's stages and returns the written completions.
 
@@ -48,11 +51,17 @@ def run(
     if do_build:
         if lines is None:
             raise ValueError("building needs a corpus")
-        build.build_counts(lines, model_dir, on_malformed)
+        build.build_counts(lines, model_dir, on_malformed, with_pair_index)
     if not model.is_complete(spark, model_dir):
         raise FileNotFoundError(f"model folder is missing or incomplete: {model_dir}")
     storage.refuse_existing(spark, out_dir)
-    completions = build.score_saved_counts(spark, model_dir)
+    return publish(build.score_saved_counts(spark, model_dir), out_dir)
+
+
+def publish(completions: DataFrame, out_dir: str) -> DataFrame:
+    """Writes ranked completions, as a table and as score lines, to a new folder."""
+    spark = completions.sparkSession
+    storage.refuse_existing(spark, out_dir)
     staging = storage.staging_path(out_dir)
     completions.write.mode("errorifexists").parquet(f"{staging}/completions")
     sinks.write_score_table(completions, f"{staging}/scores", presorted=True)
@@ -64,18 +73,24 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description=__doc__.split("\n")[0])
     parser.add_argument("--corpus")
     parser.add_argument("--corpus-format", default="parquet", choices=["parquet", "text"])
-    parser.add_argument("--model", required=True)
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--model")
+    source.add_argument("--saved-counts")
     parser.add_argument("--out", required=True)
     parser.add_argument("--build", action="store_true")
+    parser.add_argument("--pair-index", action="store_true")
     parser.add_argument("--drop-malformed", action="store_true")
     args = parser.parse_args(argv)
     from trigrove.session import build_session
 
     spark = build_session("trigrove-completions")
     try:
+        if args.saved_counts:
+            publish(build.score_count_lines(saved_files.read_lines(spark, args.saved_counts)), args.out)
+            return 0
         lines = read_corpus(spark, args.corpus, args.corpus_format) if args.corpus else None
         mode = corpus.DROP if args.drop_malformed else corpus.STRICT
-        run(spark, lines, args.model, args.out, args.build, mode)
+        run(spark, lines, args.model, args.out, args.build, mode, args.pair_index)
     except Exception as exc:  # report any failing stage as the exit status
         print(f"completion run failed: {exc}", file=sys.stderr)
         return 1

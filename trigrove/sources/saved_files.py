@@ -7,12 +7,13 @@ same key may appear in several files and builds; its counts add up. A line
 cut short by a killed writer has no tab and is dropped as malformed.
 
 Score files hold ``w1 w2 w3<TAB>score`` lines with the score printed as Java
-prints a double.
+prints a double. Pair index files hold ``a b<TAB>w1 w2 w3<TAB>pair count``.
+:func:`read_lines` gives the lines of a folder of such files to the parsers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigrove.functions.text import SCORE_TEXT, THREE_WORDS, parse_count, trim_one_space
@@ -24,6 +25,19 @@ WORD_FILES = "/output1/"
 TRIGRAM_FILES = "/output3/"
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``(line_id, path, line)`` for every line of every file in ``folder`` and below.
+
+    ``line_id`` tells the lines of one read apart and rises within a file.
+    """
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    return text.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("value").alias("line"),
+    )
+
+
 def parse_count_lines(count_lines: DataFrame, total_key: str = TOTAL_KEY) -> DataFrame:
     """``(path, kind, gram, n)`` per valid line; malformed lines dropped.
 
@@ -98,3 +112,15 @@ def parse_score_lines(score_lines: DataFrame) -> DataFrame:
         F.col("two_fields") & F.col("key_ok") & F.col("score").isNotNull()
         & (F.col("score") < F.lit(float("inf")))
     ).select("line_id", "w1", "w2", "w3", "score")
+
+
+def parse_pair_index_lines(lines: DataFrame) -> DataFrame:
+    """``(a, b, w1, w2, w3, n)`` per valid line of a saved pair index; malformed lines dropped."""
+    fields = F.split(F.col("line"), "\t", -1)
+    pair, trigram = F.split(F.get(fields, 0), " ", -1), F.split(F.get(fields, 1), " ", -1)
+    valid = (F.size(fields) == 3) & (F.size(pair) == 2) & F.get(fields, 1).rlike(THREE_WORDS)
+    return lines.where(valid).select(
+        F.get(pair, 0).alias("a"), F.get(pair, 1).alias("b"),
+        F.get(trigram, 0).alias("w1"), F.get(trigram, 1).alias("w2"), F.get(trigram, 2).alias("w3"),
+        parse_count(F.get(fields, 2)).alias("n"),
+    ).where(F.col("n").isNotNull())
