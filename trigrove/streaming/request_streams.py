@@ -37,7 +37,9 @@ def start_lookup(stream: DataFrame, completions: DataFrame, out_dir: str, checkp
     """
 
     def answer(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read several times; otherwise each read removes the duplicates again
         batch_tables.write_batch(lookup.completion_lookup(batch, completions), out_dir, batch_id)
+        batch.unpersist()
 
     return (
         stream.dropDuplicates(["request_id"])
@@ -67,7 +69,7 @@ def start_windows(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> Strea
         spark = batch.sparkSession
         previous = batch_tables.read_batches(spark, f"{out_dir}/_max_typed", "prior_max timestamp")
         carried = previous.where(F.col("batch_id") < batch_id).agg(F.max("prior_max").alias("prior_max"))
-        rows = parse_requests(batch).where(F.col("context").isNotNull())
+        rows = parse_requests(batch).where(F.col("context").isNotNull()).persist()
         flagged = batch_tables.running_max_before(rows, "received_at", "typed_at", carried)
         late = (F.unix_micros("typed_at") < F.unix_micros("prior_max") - F.lit(LATENESS_S * 1_000_000))
         kept = flagged.where(F.col("prior_max").isNull() | ~late)
@@ -79,6 +81,7 @@ def start_windows(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> Strea
             F.greatest("m", "prior_max").alias("prior_max")
         )
         batch_tables.write_batch(newest, f"{out_dir}/_max_typed", batch_id)
+        rows.unpersist()
 
     return (
         stream.dropDuplicates(["request_id"])
