@@ -35,12 +35,23 @@ def test_heavy_words_bounds(spark):
         assert abs(est - exact[word]) <= 0.0001 * c0
 
 
+def test_heavy_words_with_more_words_than_counters(spark):
+    """Two heavy words among 30,000 rare ones, so every summary drops counters."""
+    texts = [f"the a{i} b{i}\t1\t1" for i in range(15000)] + ["of the of\t1\t500"]
+    records = corpus.scan_records(lines_df(spark, texts)).coalesce(1)
+    total = counts.token_total(records)
+    exact, c0 = {"the": 15500, "of": 1000}, 46500
+    got = {r.word: r.estimate for r in sketches.approx_heavy_words(records, total).collect()}
+    assert set(got) == set(exact)
+    assert all(exact[w] - 0.0001 * c0 <= n <= exact[w] for w, n in got.items())
+
+
 def test_bigram_sketch_never_underestimates(spark):
     records = corpus.scan_records(lines_df(spark, zipf_corpus()))
     t = completions.count_records(records)
     c0 = t.total.collect()[0].c0
     exact = {(r.a, r.b): r.n for r in t.bigrams.collect()}
-    got = {(r.a, r.b): r.estimate for r in sketches.approx_bigram_counts(t.trigrams, t.total).collect()}
+    got = {(r.a, r.b): r.estimate for r in sketches.approx_bigram_counts(records).collect()}
     assert set(got) == set(exact)
     assert all(got[k] >= exact[k] for k in exact)
     close = sum(got[k] <= exact[k] + 0.0001 * c0 for k in exact)
@@ -61,4 +72,3 @@ def test_context_quantiles(spark):
     got = sketches.approx_context_score_quantiles(df).collect()
     assert len(got) == 1 and got[0].candidates == 100
     assert abs(got[0].p50 - 0.5) <= 0.011 and abs(got[0].p90 - 0.9) <= 0.011
-    assert counts is not None

@@ -1,11 +1,13 @@
 """Streaming jobs on made-up shard files landed one at a time, with a restart."""
 
+import datetime as dt
 import os
+import random
 
 import pandas as pd
 import pytest
 
-from trigrove.streaming import corpus_streams
+from trigrove.streaming import batch_tables, corpus_streams
 
 
 def land(folder, name, rows):
@@ -24,8 +26,9 @@ SHARDS = [
 ]
 
 
-@pytest.mark.parametrize("job", ["counts", "alerts"])
-def test_stream_with_restart(spark, tmp_path, job):
+@pytest.mark.parametrize("job", ["counts", "completions", "alerts"])
+def test_stream_with_restart(spark, tmp_path, job, monkeypatch):
+    monkeypatch.setattr(batch_tables, "COMPACT_EVERY", 2)  # totals of two batches, and deltas after them
     landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
     os.makedirs(landing)
 
@@ -33,6 +36,8 @@ def test_stream_with_restart(spark, tmp_path, job):
         stream = corpus_streams.corpus_stream(spark, landing)
         if job == "counts":
             return corpus_streams.start_trigram_counts(stream, out, ckpt)
+        if job == "completions":
+            return corpus_streams.start_completions(stream, out, ckpt)
         return corpus_streams.start_malformed_alerts(stream, out, ckpt)
 
     query = start()
@@ -48,6 +53,25 @@ def test_stream_with_restart(spark, tmp_path, job):
         assert got == {("x", "y", "z"): 7, ("x", "y", "w"): 3, ("y", "z", "q"): 1}
         bad = corpus_streams.read_quarantine(spark, out).collect()
         assert [(r.shard, r.reason) for r in bad] == [("b.tsv", "too_few_fields")]
+        assert os.path.isdir(f"{out}/deltas_totals/v-{1:012d}")
+    elif job == "completions":
+        got = {(r.w1, r.w2, r.w3): r.rank for r in corpus_streams.read_completions(spark, out).collect()}
+        assert got == {("x", "y", "z"): 1, ("x", "y", "w"): 2, ("y", "z", "q"): 1}
     else:
         got = [tuple(r) for r in corpus_streams.read_malformed_alerts(spark, out).collect()]
         assert got == [("b.tsv", 2, 1, 0.5)]
+
+
+def test_running_max_equals_a_plain_scan(spark):
+    """Times within one second, in other seconds and equal ones, with a maximum carried from before."""
+    rnd = random.Random(3)
+    t0 = dt.datetime(2026, 3, 1, 12)
+    rows = [(i, t0 + dt.timedelta(microseconds=250_000 * rnd.randrange(60)), t0 + dt.timedelta(seconds=rnd.randrange(900)))
+            for i in range(200)]
+    df = spark.createDataFrame(rows, "id int, received_at timestamp, typed_at timestamp")
+    for carried in (None, t0 + dt.timedelta(seconds=600)):
+        table = None if carried is None else spark.createDataFrame([(carried,)], "prior_max timestamp")
+        got = batch_tables.running_max_before(df, "received_at", "typed_at", table).collect()
+        want = {i: max([typed for _, other, typed in rows if other < at] + ([carried] if carried else []), default=None)
+                for i, at, _ in rows}
+        assert {r.id: r.prior_max for r in got} == want

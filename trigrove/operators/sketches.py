@@ -1,7 +1,7 @@
 """Approximate summaries with stated error bounds.
 
-* distinct trigrams -- HyperLogLog++ (``approx_count_distinct``), per shard
-  and overall in one rollup;
+* distinct trigrams -- a HyperLogLog sketch per shard; their union gives the
+  whole corpus;
 * heavy words -- Misra-Gries summaries of ``k`` counters per task, merged;
   memory per task is ``O(k)`` and only ``k`` rows per task are shuffled;
 * pair counts -- a count-min sketch built as a grouped sum over
@@ -30,10 +30,13 @@ def approx_distinct_trigrams(records: DataFrame, rsd: float = 0.005) -> DataFram
     With ``rsd = 0.005`` the relative standard error is 0.5%, so estimates
     fall within 2% of the exact count far more often than 95% of the time.
     """
-    key = join_words("w1", "w2", "w3")
+    registers = math.ceil(2 * math.log2(1.04 / rsd))  # as a power of two
+    sketches = records.groupBy("shard").agg(
+        F.hll_sketch_agg(join_words("w1", "w2", "w3"), registers).alias("sketch")
+    )
     return (
-        records.rollup("shard")
-        .agg(F.approx_count_distinct(key, rsd).cast("double").alias("estimate"))
+        sketches.rollup("shard")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("estimate"))
         .select("shard", "estimate")
     )
 
@@ -87,32 +90,28 @@ def approx_heavy_words(records: DataFrame, total: DataFrame, share: float = 0.00
     )
 
 
-def approx_bigram_counts(trigrams: DataFrame, total: DataFrame, tolerance: float = 0.0001,
-                         failure: float = 0.01) -> DataFrame:
+def approx_bigram_counts(records: DataFrame, tolerance: float = 0.0001, failure: float = 0.01) -> DataFrame:
     """``(a, b, estimate)`` for every adjacent pair: estimate >= B(a,b) always.
 
     A count-min sketch of ``depth x width`` cells with ``width = ceil(e /
     eps)`` and ``depth = ceil(ln(1 / failure))``, where ``eps`` relates the
     allowed overestimate ``tolerance * c0`` to the pair weight ``2/3 c0``.
-    The sketch is a grouped sum over cells (bounded size, broadcast for the
-    lookup); each pair's estimate is the smallest of its ``depth`` cells.
+    The sketch is a grouped sum over cells, kept as one array of fixed length
+    that every task holds; each pair's estimate is the smallest of its
+    ``depth`` cells.
     """
     eps = tolerance * 1.5
     width = math.ceil(math.e / eps)
     depth = math.ceil(math.log(1 / failure))
-    pairs = bigram_explode(trigrams, keep=()).select("a", "b", "n")
-    rows = F.sequence(F.lit(0), F.lit(depth - 1))
-
-    def cells(df: DataFrame, with_n: bool) -> DataFrame:
-        exploded = df.select("a", "b", *(["n"] if with_n else []), F.explode(rows).alias("row"))
-        bucket = F.pmod(F.xxhash64(F.col("row"), F.col("a"), F.col("b")), F.lit(width))
-        return exploded.withColumn("bucket", bucket)
-
-    sketch = cells(pairs, True).groupBy("row", "bucket").agg(F.sum("n").alias("cell"))
-    distinct_pairs = pairs.select("a", "b").distinct()
-    # depth * width cells: bounded by the error parameters, not by the data.
-    looked_up = cells(distinct_pairs, False).join(F.broadcast(sketch), ["row", "bucket"])
-    return looked_up.groupBy("a", "b").agg(F.min("cell").cast("bigint").alias("estimate"))
+    pairs = bigram_explode(records, keep=()).select("a", "b", "n")
+    cells = [F.pmod(F.xxhash64(F.lit(row), "a", "b"), F.lit(width)) + row * width for row in range(depth)]
+    sums = pairs.select(F.explode(F.array(*cells)).alias("id"), "n").groupBy("id").agg(F.sum("n").alias("n"))
+    # depth * width cells in order: bounded by the error parameters, not by the data.
+    numbered = records.sparkSession.range(depth * width).join(sums, "id", "left").select("id", F.coalesce("n", F.lit(0)).alias("n"))
+    sketch = numbered.agg(F.sort_array(F.collect_list(F.struct("id", "n"))).getField("n").alias("sketch"))
+    estimate = F.least(*[F.get("sketch", cell.cast("int")) for cell in cells])
+    return (pairs.select("a", "b").distinct().crossJoin(F.broadcast(sketch))
+            .select("a", "b", estimate.cast("bigint").alias("estimate")))
 
 
 def approx_context_score_quantiles(completions: DataFrame, min_scores: int = 20,

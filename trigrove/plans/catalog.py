@@ -366,8 +366,7 @@ def approx_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = corpus_tables(spark, data_dir)
-    return sketches.approx_bigram_counts(t.trigrams, t.total)
+    return sketches.approx_bigram_counts(corpus_records(spark, data_dir))
 
 
 def approx_context_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

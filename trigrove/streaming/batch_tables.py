@@ -2,7 +2,9 @@
 
 A batch writes ``<table>/batch_id=<id>`` with dynamic partition overwrite,
 so replaying a batch replaces exactly its own rows. Readers combine the
-batches (sum of deltas, or latest version of each key).
+batches (sum of deltas, or latest version of each key). Deltas are summed into
+``<table>_totals`` every :data:`COMPACT_EVERY` batches; readers then take the
+newest totals and only the deltas after them.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 
 from trigrove.sources import storage
 
+COMPACT_EVERY = 20
+
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     (
@@ -33,7 +37,23 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
 
 def summed(spark: SparkSession, table_dir: str, schema: str, keys: list[str], value: str) -> DataFrame:
     """The sum of ``value`` per key over every batch delta."""
-    return read_batches(spark, table_dir, schema).groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+    rows = read_batches(spark, table_dir, schema)
+    versions = [n for n in storage.list_names(spark, f"{table_dir}_totals") if n.startswith("v-")]
+    if versions:
+        newest = max(versions)
+        totals = spark.read.schema(schema).parquet(f"{table_dir}_totals/{newest}")
+        rows = rows.where(F.col("batch_id") > int(newest[2:])).drop("batch_id").unionByName(totals)
+    return rows.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+
+
+def compact(spark: SparkSession, table_dir: str, batch_id: int, schema: str, keys: list[str], value: str) -> None:
+    """Publishes the sum of all deltas after every :data:`COMPACT_EVERY`-th batch.
+
+    A replayed batch finds its totals published and leaves them: its delta is the same.
+    """
+    target = f"{table_dir}_totals/v-{batch_id:012d}"
+    if (batch_id + 1) % COMPACT_EVERY == 0 and not storage.exists(spark, target):
+        storage.publish(summed(spark, table_dir, schema, keys, value), target)
 
 
 def latest(spark: SparkSession, table_dir: str, schema: str, keys: list[str]) -> DataFrame:
@@ -44,17 +64,22 @@ def latest(spark: SparkSession, table_dir: str, schema: str, keys: list[str]) ->
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str, carried: DataFrame | None = None) -> DataFrame:
-    """Adds ``prior_max``: the greatest ``value_col`` over rows with a smaller ``order_col``.
+    """Adds ``prior_max``: the greatest ``value_col`` over rows with a smaller ``order_col``, a timestamp.
 
-    The running maximum is taken over the distinct ``order_col`` values of
-    the batch (a per-value maximum first), then joined back; ``carried`` is
-    a one-row ``(prior_max)`` table from earlier batches.
+    The maximum of each second is taken first. One window runs over the seconds
+    of the batch, and another within each second over its distinct times, so no
+    task sorts the times of a whole batch. ``carried`` is a one-row
+    ``(prior_max)`` table from earlier batches.
     """
-    per_value = df.groupBy(order_col).agg(F.max(value_col).alias("_m"))
-    earlier = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_value.select(order_col, F.max("_m").over(earlier).alias("prior_max"))
+    per_value = df.groupBy(order_col).agg(F.max(value_col).alias("_m")).withColumn("_s", F.unix_seconds(order_col))
+    seconds = per_value.groupBy("_s").agg(F.max("_m").alias("_m"))
+    before = Window.orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("_s").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_value.withColumn("_w", F.max("_m").over(within)).join(
+        seconds.select("_s", F.max("_m").over(before).alias("_b")), "_s"
+    )
+    found = [F.col("_w"), F.col("_b")]
     if carried is not None:
-        prior = prior.crossJoin(F.broadcast(carried.select(F.col("prior_max").alias("_c")))).select(
-            order_col, F.greatest("prior_max", "_c").alias("prior_max")
-        )
-    return df.join(prior, order_col)
+        prior = prior.crossJoin(F.broadcast(carried.select(F.col("prior_max").alias("_c"))))
+        found.append(F.col("_c"))
+    return df.join(prior.select(order_col, F.greatest(*found).alias("prior_max")), order_col)

@@ -12,11 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trigrove.operators import counts, ranking
 from trigrove.plans import completions
+from trigrove.session import materialize
 from trigrove.sources import corpus, storage
 from trigrove.streaming import batch_tables
 
 LINES_SCHEMA = "shard string, line_no bigint, line string, landed_at timestamp"
 COUNT_SCHEMA = "w1 string, w2 string, w3 string, n bigint"
+WORDS = ["w1", "w2", "w3"]
 QUARANTINE_SCHEMA = "shard string, line_no bigint, line string, reason string"
 
 
@@ -39,6 +41,7 @@ def _count_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         batch_tables.write_batch(corpus.quarantine(batch), f"{out_dir}/quarantine", batch_id)
         records = corpus.scan_records(batch, corpus.DROP)
         batch_tables.write_batch(counts.trigram_counts(records), f"{out_dir}/deltas", batch_id)
+        batch_tables.compact(batch.sparkSession, f"{out_dir}/deltas", batch_id, COUNT_SCHEMA, WORDS, "n")
     finally:
         batch.unpersist()
 
@@ -59,7 +62,7 @@ def start_trigram_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str) -
 
 def read_trigram_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The trigram count table: every delta summed."""
-    return batch_tables.summed(spark, f"{out_dir}/deltas", COUNT_SCHEMA, ["w1", "w2", "w3"], "n")
+    return batch_tables.summed(spark, f"{out_dir}/deltas", COUNT_SCHEMA, WORDS, "n")
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -72,7 +75,7 @@ def _refresh_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     published = f"{out_dir}/completions/v-{batch_id:012d}"
     if storage.exists(spark, published):
         return
-    tables = completions.count_tables(read_trigram_counts(spark, out_dir))
+    tables = completions.count_tables(materialize(read_trigram_counts(spark, out_dir)))
     ranked = ranking.ranked_completions(completions.score_tables(tables))
     storage.publish(ranked, published)
 

@@ -16,6 +16,7 @@ REQUEST_SCHEMA = (
 )
 ANSWER_SCHEMA = "request_id bigint, suggestion string, score double, position int"
 WINDOW_SCHEMA = "window_start timestamp, context string, requests bigint"
+WINDOW_KEYS = ["window_start", "context"]
 WINDOW = "10 minutes"
 LATENESS_S = 3600
 
@@ -77,6 +78,7 @@ def start_windows(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> Strea
             F.count(F.lit(1)).alias("requests")
         )
         batch_tables.write_batch(windows, f"{out_dir}/windows", batch_id)
+        batch_tables.compact(spark, f"{out_dir}/windows", batch_id, WINDOW_SCHEMA, WINDOW_KEYS, "requests")
         newest = rows.agg(F.max("typed_at").alias("m")).crossJoin(carried).select(
             F.greatest("m", "prior_max").alias("prior_max")
         )
@@ -92,4 +94,4 @@ def start_windows(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> Strea
 
 
 def read_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return batch_tables.summed(spark, f"{out_dir}/windows", WINDOW_SCHEMA, ["window_start", "context"], "requests")
+    return batch_tables.summed(spark, f"{out_dir}/windows", WINDOW_SCHEMA, WINDOW_KEYS, "requests")
