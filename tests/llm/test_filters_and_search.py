@@ -92,6 +92,16 @@ def test_licence_notices(spark):
     assert got == {(1, 2, "Apache-2.0"), (5, 0, "MIT")}
 
 
+def test_licence_notices_without_line_breaks(spark):
+    docs = spark.createDataFrame([
+        (1, 'Copyright 2020. Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
+            "except in compliance with the License. You may obtain a copy."),
+        (2, "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+            "the following conditions are met: keep this notice.")], "doc_id long, text string")
+    got = {(r.doc_id, r.sentence, r.licence) for r in licences.find_notices(docs).collect()}
+    assert got == {(1, 1, "Apache-2.0"), (2, 0, "BSD-3-Clause")}
+
+
 def test_every_notice_has_a_telling_word(spark):
     texts = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(licences.NOTICES)], "doc_id long, text string")
     assert {r.doc_id for r in licences.find_notices(texts).collect()} == set(range(len(licences.NOTICES)))
