@@ -107,6 +107,31 @@ def test_every_notice_has_a_telling_word(spark):
     assert {r.doc_id for r in licences.find_notices(texts).collect()} == set(range(len(licences.NOTICES)))
 
 
+def test_whole_licence_texts_and_headers(spark):
+    """Texts as they stand in files: over several lines, behind comment marks, between other words."""
+    header = ["This program is free software: you can redistribute it and/or modify", "it under the terms of the GNU General Public License as published by",
+              "the Free Software Foundation, either version 3 of the License, or", "(at your option) any later version.", "",
+              "This program is distributed in the hope that it will be useful,", "but WITHOUT ANY WARRANTY; without even the implied warranty of",
+              "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the", "GNU General Public License for more details."]
+    names = sorted(path.stem for path in licences.TEXTS.glob("*.txt"))
+    whole = {name: (licences.TEXTS / f"{name}.txt").read_text("utf-8") for name in names}
+    around = "Some other words stand here.\nAnd here\n"
+    docs = [(name, around + text + "\n" + around) for name, text in whole.items()]
+    docs += [("header", "x = 1\n" + "\n".join(f"# {line}" for line in header) + "\nimport this"),
+             ("twice", whole["ISC"] + "\n" + around + whole["ISC"]),
+             ("both", whole["MIT"] + "\n" + around + whole["Unlicense"]),
+             ("wrapped", "Licensed under the Apache\nLicense, Version 2.0")]
+    got = {}
+    for r in licences.find_notices(spark.createDataFrame(docs, "doc_id string, text string")).collect():
+        got.setdefault(r.doc_id, []).append((r.sentence, r.licence))
+    for name in names:
+        assert name in {licence for _, licence in got[name]}
+    assert got["header"] == [(1, "GPL-3.0")]
+    assert [licence for _, licence in got["twice"]] == ["ISC", "ISC"]
+    assert {licence for _, licence in got["both"]} == {"MIT", "Unlicense"}
+    assert got["wrapped"] == [(0, "Apache-2.0")]
+
+
 def test_search_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "ROWS", 37)
     monkeypatch.setattr(vector_search, "QUERIES", 3)
