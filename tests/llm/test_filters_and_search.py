@@ -102,7 +102,7 @@ def test_licence_notices_without_line_breaks(spark):
     assert got == {(1, 1, "Apache-2.0"), (2, 0, "BSD-3-Clause")}
 
 
-def test_every_notice_has_a_telling_word(spark):
+def test_every_notice_is_found(spark):
     texts = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(licences.NOTICES)], "doc_id long, text string")
     assert {r.doc_id for r in licences.find_notices(texts).collect()} == set(range(len(licences.NOTICES)))
 
@@ -132,6 +132,12 @@ def test_whole_licence_texts_and_headers(spark):
     assert got["wrapped"] == [(0, "Apache-2.0")]
 
 
+def test_short_notices_that_reach_the_similarity(spark):
+    docs = spark.createDataFrame([(1, "CC BY-SA 4.0"), (2, "Available under CC BY-NC 4.0."), (3, "CC BY 4.0")], "doc_id long, text string")
+    got = {r.doc_id: (r.licence, round(r.similarity, 2)) for r in licences.find_notices(docs).collect()}
+    assert got == {1: ("CC-BY-SA-4.0", 0.8), 2: ("CC-BY-NC-4.0", 0.83), 3: ("CC-BY-4.0", 0.75)}
+
+
 def test_search_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "ROWS", 37)
     monkeypatch.setattr(vector_search, "QUERIES", 3)
