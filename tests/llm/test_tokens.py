@@ -14,7 +14,7 @@ from trigrove.llm import archives, packing, subwords
 from trigrove.llm.tasks import prepare
 
 TEXTS = [None, "", " ", "  a  b ", "the the\nthe\t.", "▁ a▁b", "日本語 🙂 é é", "x" * 5000, "word and word " * 3000,
-         "<|endoftext|> <s>", "a   b \n  c"]
+         "<|endoftext|> <s>", "one<|endoftext|>two", "a   b \n  c"]
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +48,6 @@ def test_packed_pieces_equal_the_tokens(spark, tokenizers):
 
     ranks = packing.read_ranks(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"))
     library = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
-    library.encode_special_tokens = True
     docs = spark.createDataFrame([(i % 9, t, 1) for i, t in enumerate(TEXTS * 3)], "doc_id long, text string, length int")
     rows = packing.pack(packing.cut(docs, ranks)).collect()
     want = Counter()

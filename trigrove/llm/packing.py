@@ -16,9 +16,12 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import zlib
 from collections.abc import Iterator
 from itertools import pairwise
+from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,20 +42,27 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 Filling = tuple[dict[int, int], int]
 
 
+class Ranks(NamedTuple):
+    """A rank file's bytes (a token in Base64 and its id on each line) and the tokens added to it, which no merge makes."""
+
+    merged: bytes
+    added: tuple[tuple[str, int], ...]
+
+
 @functools.lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, special_tokens={},
+def _encoding(ranks: Ranks) -> tiktoken.Encoding:
+    pairs = (line.split() for line in ranks.merged.splitlines() if line)
+    return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, special_tokens=dict(ranks.added),
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
-def read_ranks(path: str) -> bytes:
-    """The bytes of a rank file (a token in Base64 and its id on each line), which travel with the jobs."""
-    with open(path, "rb") as file:
-        return file.read()
+def read_ranks(path: str) -> Ranks:
+    """The rank file at ``path`` and the added tokens of the JSON file beside it, which travel with the jobs."""
+    tokenizer = json.loads(Path(path).with_suffix(".json").read_text("utf-8"))
+    return Ranks(Path(path).read_bytes(), tuple((t["content"], t["id"]) for t in tokenizer["added_tokens"]))
 
 
-def cut(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text", size: int = SEQUENCE) -> DataFrame:
+def cut(docs: DataFrame, ranks: Ranks, id_col: str = "doc_id", text_col: str = "text", size: int = SEQUENCE) -> DataFrame:
     """The pieces of each document: (id_col, piece, start, length, ids_crc32).
 
     A document is its text's ids and a closing 0. One of more than ``size``
@@ -66,7 +76,7 @@ def cut(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "
         for batch in batches:
             rows: list[tuple] = []
             for i, text in enumerate(batch.column("text")):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), END).astype("<u4")
+                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END).astype("<u4")
                 first = len(ids) % size or size
                 bounds = [0, *range(min(first, len(ids)), len(ids) + 1, size)]
                 rows += [(i, n, a, b - a, zlib.crc32(ids[a:b])) for n, (a, b) in enumerate(pairwise(bounds))]
