@@ -76,6 +76,20 @@ def test_bin_completion_packs_what_best_fit_does_not():
         assert sum(t for _, t in packed) == -(-sum(n * c for n, c in docs.items()) // size)
 
 
+def test_bin_completion_with_nearly_all_lengths():
+    """Made-up documents that fill sequences by threes, with large counts."""
+    rng, docs = random.Random(3), Counter()
+    for _ in range(4000):
+        a = rng.randint(49, 1900)
+        b = rng.randint(20, 2038 - a)
+        for n in (a, b, 2048 - a - b):
+            docs[n] += rng.randint(200, 220)
+    assert len(docs) > 1800
+    packed = packing.pack_lengths(docs)
+    assert sum((Counter({n: c * times for n, c in f.items()}) for f, times in packed), Counter()) == docs
+    assert sum(t for _, t in packed) < sum(t for _, t in packing.best_fit(docs, 2048))
+
+
 def test_packing_an_empty_table(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id long, length long")).collect() == []
 

@@ -147,18 +147,24 @@ def fillings(counts: dict[int, int], room: int, width: int) -> list[dict[int, in
 def pack_lengths(counts: dict[int, int], size: int = SEQUENCE, width: int = 4, visits: int = 4000) -> list[Filling]:
     """Packs ``counts`` documents of each length into sequences of ``size``, as few as it finds.
 
-    The search ends at the lower bound, or after ``visits`` fillings, with the
-    best packing so far; every document has a place in any case.
+    The search ends at the lower bound, or ``visits`` fillings after the end of
+    its first branch, with the best packing so far; every document has a place
+    in any case. A branch has no more steps than there are lengths, as each step
+    uses one up.
     """
     counts = {int(n): int(c) for n, c in counts.items() if c}
     best = best_fit(counts, size)
     fewest = sum(times for _, times in best)
     bound = -(-sum(n * c for n, c in counts.items()) // size)
-    # Each open branch: what is left, the fillings so far, their number and their waste.
+    # Each open branch: what was left before its last filling, the fillings so far, their number and their waste.
     branches = [(counts, (), 0, 0)]
+    ended = False
     while branches and fewest > bound and visits > 0:
-        left, taken, used, waste = branches.pop()
+        before, taken, used, waste = branches.pop()
+        whole, times = taken[1] if taken else ({}, 0)
+        left = {n: c - times * whole.get(n, 0) for n, c in before.items() if c > times * whole.get(n, 0)}
         if not left:
+            ended = True
             if used < fewest:
                 fewest, best = used, _unlinked(taken)
             continue
@@ -169,10 +175,10 @@ def pack_lengths(counts: dict[int, int], size: int = SEQUENCE, width: int = 4, v
             whole = {**filling, largest: filling.get(largest, 0) + 1}
             times = min(left[n] // c for n, c in whole.items())
             spent = waste + times * (size - sum(n * c for n, c in whole.items()))
-            visits -= 1
+            visits -= ended
             if spent <= (fewest - 1) * size - sum(n * c for n, c in counts.items()):
-                after = {n: c - times * whole.get(n, 0) for n, c in left.items() if c > times * whole.get(n, 0)}
-                options.append((after, (taken, (whole, times)), used + times, spent))
+                options.append((left, (taken, (whole, times)), used + times, spent))
+        ended = ended or not options
         branches += reversed(options)
     return best
 
