@@ -34,9 +34,12 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates, the one with the smallest id."""
-    groups = shingle_join.similar_documents(docs)
-    others = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    # Ids can be missing or repeat, so each row gets a number, written once so that it stays.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = shingle_join.similar_documents(
+        rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("key"), "text"), "key")
+    others = groups.where("component_id._row <> key._row").select("key._row")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from trigrove.llm import components, duplicates, shingle_join
 
 SCHEMA = "doc_id long, text string, digest string"
@@ -99,3 +100,12 @@ def test_components_of_a_chain_and_a_hub(spark):
 @pytest.mark.parametrize("job", [duplicates.duplicate_groups, duplicates.drop_duplicates, shingle_join.similar_documents])
 def test_empty_tables(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    """Made-up texts, each with a copy that has one more word."""
+    a, b, c = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, a), (2, a + " more"), (2, "a text of its own that nothing else is like"), (None, b), (None, b + " more"),
+            (3, c), (3, c + " more"), (None, c + " again"), (None, None)]
+    got = corpus_pipeline.distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter((r.doc_id, (r.text or "")[:2]) for r in got) == Counter([(1, "a0"), (2, "a "), (None, "b0"), (3, "c0"), (None, "")])
