@@ -109,3 +109,12 @@ def test_near_duplicates_with_repeated_and_missing_ids(spark):
             (3, c), (3, c + " more"), (None, c + " again"), (None, None)]
     got = corpus_pipeline.distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert Counter((r.doc_id, (r.text or "")[:2]) for r in got) == Counter([(1, "a0"), (2, "a "), (None, "b0"), (3, "c0"), (None, "")])
+
+
+@pytest.mark.parametrize("texts", [["one text of seven words in all"], ["a b c d e f", "u v w x y z"], ["the same seven words in each text"] * 29],
+                         ids=["one", "unrelated", "equal"])
+def test_tables_without_a_shared_shingle(spark, monkeypatch, texts):
+    monkeypatch.setattr(shingle_join, "BLOCK", 2)  # several blocks of columns, some of them empty
+    rows = [(i, text, None) for i, text in enumerate(texts)]
+    got = shingle_join.similar_documents(spark.createDataFrame(rows, SCHEMA))
+    assert Counter(map(tuple, got.collect())) == components_by_hand(rows)

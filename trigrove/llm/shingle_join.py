@@ -148,7 +148,7 @@ def _entries(block: np.ndarray, grams: np.ndarray, at: np.ndarray, rows: np.ndar
     order = np.argsort(block, kind="stable")
     names, first = np.unique(block[order], return_index=True)
     out = []
-    for name, part in zip(names.tolist(), np.split(order, first[1:]), strict=True):
+    for name, part in zip(names.tolist(), np.split(order, first[1:]) if len(names) else [], strict=True):
         used, index = np.unique(at[part], return_inverse=True)
         out.append({"block": name, "grams": grams[part].tobytes(), "at": index.astype(np.uint32 if len(used) >> 16 else np.uint16).tobytes(),
                     "rows": rows[used].tobytes(), "sizes": sizes[used].astype(np.int32).tobytes(),
