@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigrove.llm import (
-    duplicates, languages, licences, packing, quality, sampling, shingle_join, subwords, toxicity, vector_search,
+    duplicates, infilling, languages, licences, packing, quality, sampling, shingle_join, subwords, toxicity, vector_search,
 )
 from trigrove.llm.tasks import prepare
 
@@ -85,6 +85,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.top_k(vectors, vectors.where(F.col("id") % 50 == 0), k=5)
 
 
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document rearranged for filling in the middle, and of the text rebuilt from it."""
+    made = infilling.fill_in_middle(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    found = infilling.digests(F.col("data"), F.col("ends"), F.col("form"))
+    return made.withColumn("sha256", found).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.col("sha256.output").alias("output_sha256"),
+        F.col("sha256.restored").alias("restored_sha256"))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a shingle similarity of 0.75 or more."""
     return shingle_join.similar_documents(_read(spark, data_dir, "documents").select("doc_id", "text"))
