@@ -18,11 +18,11 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trigrove.llm.tasks import prepare
+from trigrove.llm.zstd import pack, unpack
 from trigrove.session import materialize
 
 UNITS = 1 << 15  # code points in a frame
@@ -31,16 +31,6 @@ ORDER = {"psm": (PREFIX, SUFFIX, MIDDLE), "spm": (SUFFIX, PREFIX, MIDDLE)}
 PLAIN_FROM = 90  # hundredths of the texts that are rearranged
 SPM_BELOW = 20  # hundredths of those in the form spm
 
-_COMPRESSOR, _DECOMPRESSOR = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
-
-
-def _pack(text: bytes) -> bytes:
-    return _COMPRESSOR.compress(text)
-
-
-def _unpack(frame: bytes) -> bytes:
-    return _DECOMPRESSOR.decompress(frame)
-
 
 class Frames(NamedTuple):
     """Compressed parts of a text, and the number of code points up to the end of each."""
@@ -53,7 +43,7 @@ class Frames(NamedTuple):
         begin = 0
         for data, end in zip(self.data, self.ends, strict=True):
             if begin < stop and start < end:
-                yield _unpack(data).decode()[max(0, start - begin):stop - begin]
+                yield unpack(data).decode()[max(0, start - begin):stop - begin]
             begin = end
 
     def part(self, start: int, stop: int) -> Frames:
@@ -63,7 +53,7 @@ class Frames(NamedTuple):
             a, b = max(begin, start), min(end, stop)
             if a < b:
                 cut = (a, b) != (begin, end)
-                out.data.append(_pack(_unpack(data).decode()[a - begin:b - begin].encode()) if cut else data)
+                out.data.append(pack(unpack(data).decode()[a - begin:b - begin].encode()) if cut else data)
                 out.ends.append(b - start)
             begin = end
         return out
@@ -72,7 +62,7 @@ class Frames(NamedTuple):
         """Where ``wanted`` first stands, also across the end of a frame; -1 if it doesn't."""
         begin, tail = 0, ""
         for data, end in zip(self.data, self.ends, strict=True):
-            text = tail + _unpack(data).decode()
+            text = tail + unpack(data).decode()
             if (at := text.find(wanted)) >= 0:
                 return begin - len(tail) + at
             begin, tail = end, text[-len(wanted) + 1:]
@@ -82,10 +72,10 @@ class Frames(NamedTuple):
 def compress(text: str, units: int = UNITS) -> Frames:
     """``text`` in frames of ``units`` code points."""
     parts = [text[at:at + units] for at in range(0, len(text), units)]
-    return Frames([_pack(part.encode()) for part in parts], [min(len(text), (i + 1) * units) for i in range(len(parts))])
+    return Frames([pack(part.encode()) for part in parts], [min(len(text), (i + 1) * units) for i in range(len(parts))])
 
 
-_MARKERS = {marker: _pack(marker.encode()) for marker in (PREFIX, SUFFIX, MIDDLE)}
+_MARKERS = {marker: pack(marker.encode()) for marker in (PREFIX, SUFFIX, MIDDLE)}
 
 
 def rearrange(frames: Frames, form: str, first: int, second: int) -> Frames:
@@ -184,7 +174,7 @@ def digests(data: Column, ends: Column, form: Column) -> Column:
         out: dict[str, list[str]] = {"output": [], "restored": []}
         for d, e, f in zip(datas, all_ends, forms, strict=True):
             frames = Frames(d.as_py(), e.as_py())
-            for name, parts in (("output", map(_unpack, frames.data)), ("restored", map(str.encode, restore(frames, f.as_py())))):
+            for name, parts in (("output", map(unpack, frames.data)), ("restored", map(str.encode, restore(frames, f.as_py())))):
                 total = hashlib.sha256()
                 for part in parts:
                     total.update(part)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigrove.llm import (
-    duplicates, infilling, languages, licences, packing, quality, sampling, shingle_join, subwords, toxicity, vector_search,
+    duplicates, infilling, languages, licences, packing, quality, repeats, sampling, shingle_join, subwords, toxicity, vector_search,
 )
 from trigrove.llm.tasks import prepare
 
@@ -94,6 +94,12 @@ def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("sha256.restored").alias("restored_sha256"))
 
 
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier one holds."""
+    left = repeats.remove_repeats(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a shingle similarity of 0.75 or more."""
     return shingle_join.similar_documents(_read(spark, data_dir, "documents").select("doc_id", "text"))
