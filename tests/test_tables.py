@@ -28,6 +28,7 @@ CASES = {
     "corpus_summary": sql.CORPUS_SUMMARY_SQL,
     "top_words": sql.TOP_WORDS_SQL,
     "build_counts": sql.BUILD_COUNTS_SQL,
+    "revised_corpus_build": sql.REVISED_CORPUS_BUILD_SQL,
     "merge_corpus_into_saved_counts": sql.MERGE_CORPUS_INTO_SAVED_COUNTS_SQL,
     "pair_index_sink": sql.PAIR_INDEX_SINK_SQL,
 }
@@ -60,7 +61,7 @@ def folder(data_dir):
 def test_job_matches_reference_sql(spark, folder, name):
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
-    for table in ("ngram_lines", "count_lines", "score_lines", "completion_requests", "documents"):
+    for table in ("ngram_lines", "ngram_revisions", "count_lines", "score_lines", "completion_requests", "documents"):
         con.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     got = getattr(catalog, name)(spark, folder).toPandas()
     want = con.sql(CASES[name]).df()

@@ -31,12 +31,6 @@ def _drop_last_char(text: Column) -> Column:
     return F.substring(text, F.lit(1), F.length(text) - F.lit(1))
 
 
-def strip_bom_and_cr(line: Column) -> Column:
-    """Remove one leading U+FEFF and one trailing CR (plain string tests, no regex)."""
-    no_bom = F.when(line.startswith("\ufeff"), F.substring(line, F.lit(2), F.length(line))).otherwise(line)
-    return F.when(no_bom.endswith("\r"), _drop_last_char(no_bom)).otherwise(no_bom)
-
-
 def trim_one_space(key: Column) -> Column:
     """Remove exactly one trailing U+0020, leaving any further space in place."""
     return F.when(key.endswith(" "), _drop_last_char(key)).otherwise(key)

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigrove.functions.text import join_words
-from trigrove.operators import counts, fit, lookup, phrases, ranking, reports, rerank, scores, sinks, sketches, stats
-from trigrove.plans import build, cli, completions
+from trigrove.operators import counts, fit, lookup, phrases, ranking, reports, rerank, scores, serving, sinks, sketches, stats
+from trigrove.plans import build, cli, completions, revisions
 from trigrove.session import materialize, prepare_session, scratch_path
 from trigrove.sources import corpus, saved_files
 from trigrove.sources.documents import document_records
@@ -262,6 +262,29 @@ def shard_upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.read_shard_counts(spark, path)
 
 
+def _revised_corpus(spark: SparkSession, data_dir: str) -> str:
+    """A store with the counts of the corpus, revised by the later deliveries; returns its folder."""
+    root = scratch_path(spark, "revisions")
+    revisions.start(corpus_lines(spark, data_dir), root)
+    revisions.revise(_table(spark, data_dir, "ngram_revisions"), root, scratch_path(spark, "rejected-deliveries"))
+    return root
+
+
+def revised_corpus_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count tables once sound later deliveries have replaced their shards; bad ones are only reported."""
+    return revisions.read(spark, _revised_corpus(spark, data_dir)).stacked()
+
+
+def serving_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the completion service must insert, update and delete after the corpus was revised."""
+    root = _revised_corpus(spark, data_dir)
+    if revisions.latest(spark, root) == 0:  # nothing changed
+        before = after = revisions.read(spark, root)
+    else:
+        before, after = revisions.read(spark, root, 0), revisions.read(spark, root)
+    return serving.changes(*(ranking.serving_rows(completions.score_tables(t), 10) for t in (before, after)))
+
+
 def completion_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     return cli.run(
         spark, corpus_lines(spark, data_dir), scratch_path(spark, "model"), scratch_path(spark, "out"),

@@ -7,6 +7,8 @@ independently of the Spark plans, straight from the definitions, and the
 tests compare each job with its statement.
 """
 
+import re
+
 from trigrove.plans.completions import COMPLETION_CHAIN_SQL, DOCUMENT_RECORDS_SQL
 from trigrove.sources.corpus import CHECKED_LINES_SQL
 
@@ -89,6 +91,19 @@ saved_ranked AS (
   FROM saved_scores
 )"""
 
+# The corpus once later deliveries with at most one malformed line in a hundred have replaced their shards.
+_REVISED = "WITH " + CHECKED_LINES_SQL + ",\n" + re.sub(
+    r"\b(raw_lines|split_lines|parsed_lines|checked_lines|valid_records)\b", r"new_\1",
+    CHECKED_LINES_SQL.replace("ngram_lines", "ngram_revisions")) + r""",
+accepted AS (
+  SELECT shard FROM new_checked_lines GROUP BY shard
+  HAVING 100 * count(*) FILTER (WHERE reason IS NOT NULL) <= count(*)
+),
+records AS (
+  SELECT w1, w2, w3, n FROM valid_records WHERE shard NOT IN (SELECT shard FROM accepted)
+  UNION ALL SELECT w1, w2, w3, n FROM new_valid_records WHERE shard IN (SELECT shard FROM accepted)
+),""" + COMPLETION_CHAIN_SQL
+
 NGRAM_SCAN_SQL = "WITH " + CHECKED_LINES_SQL + "\nSELECT * FROM valid_records"
 NGRAM_KEY_TRIM_SQL = "WITH " + CHECKED_LINES_SQL + "\nSELECT shard, line_no, key FROM parsed_lines"
 TRIGRAM_SPLIT_SQL = (
@@ -136,10 +151,12 @@ CONTEXT_CANDIDATE_PROFILE_SQL = _CORPUS + """
 SELECT w1, w2, count(*) AS candidates, arg_min(w3, rank) AS top_word, arg_min(score, rank) AS top_score,
        sum(score) AS score_sum, count(*) FILTER (WHERE score IS NULL) AS null_scores
 FROM ranked GROUP BY w1, w2"""
-COMPLETIONS_SERVING_EXPORT_SQL = _CORPUS + """
+_SERVING_ROWS = """
 SELECT w1, w2, list(w3 ORDER BY rank) FILTER (WHERE rank <= 10) AS words,
        list(score ORDER BY rank) FILTER (WHERE rank <= 10) AS scores, count(*) AS candidates
 FROM ranked GROUP BY w1, w2"""
+COMPLETIONS_SERVING_EXPORT_SQL = _CORPUS + _SERVING_ROWS
+REVISED_SERVING_EXPORT_SQL = _REVISED + _SERVING_ROWS
 PHRASE_CONTINUATIONS_TOP3_SQL = _CORPUS + """,
 ok AS (SELECT * FROM scored WHERE score IS NOT NULL),
 paths AS (
@@ -256,11 +273,13 @@ SELECT cw1 || ' ' || cw2 AS context, count(*) AS requests, count(*) FILTER (WHER
        count(*) FILTER (WHERE hit) / count(*) AS hit_rate
 FROM hits WHERE cw1 IS NOT NULL GROUP BY 1"""
 
-BUILD_COUNTS_SQL = _CORPUS + """
+_STACKED_COUNTS = """
 SELECT 'trigram' AS kind, w1 || ' ' || w2 || ' ' || w3 AS gram, n FROM t
 UNION ALL SELECT 'unigram', word, n FROM u
 UNION ALL SELECT 'bigram', a || ' ' || b, n FROM b
 UNION ALL SELECT 'total', NULL, c0 FROM tot"""
+BUILD_COUNTS_SQL = _CORPUS + _STACKED_COUNTS
+REVISED_CORPUS_BUILD_SQL = _REVISED + _STACKED_COUNTS
 MERGE_CORPUS_INTO_SAVED_COUNTS_SQL = _CORPUS + "," + _SAVED_COUNTS + """
 SELECT kind, gram, sum(n)::BIGINT AS n FROM (
   SELECT * FROM saved

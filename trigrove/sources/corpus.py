@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from trigrove.functions.text import (
     THREE_WORDS,
     parse_count,
-    strip_bom_and_cr,
     trim_one_space,
 )
 
@@ -79,6 +78,11 @@ def _parsed(lines: DataFrame) -> DataFrame:
     )
 
 
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct line with its parts: ``(shard, line_no, line, w1, w2, w3, n, reason)``; valid ones have no reason."""
+    return _parsed(lines)
+
+
 def malformed_reason(line: Column) -> Column:
     """The malformed reason of one line as a plain column expression (null when valid).
 
