@@ -28,6 +28,10 @@ CASES = {
     "corpus_summary": sql.CORPUS_SUMMARY_SQL,
     "top_words": sql.TOP_WORDS_SQL,
     "build_counts": sql.BUILD_COUNTS_SQL,
+    "completions_by_decade": sql.COMPLETIONS_BY_DECADE_SQL,
+    "scorer_comparison": sql.SCORER_COMPARISON_SQL,
+    "context_coverage_by_prefix": sql.CONTEXT_COVERAGE_BY_PREFIX_SQL,
+    "completions_with_backoff": sql.COMPLETIONS_WITH_BACKOFF_SQL,
     "revised_corpus_build": sql.REVISED_CORPUS_BUILD_SQL,
     "merge_corpus_into_saved_counts": sql.MERGE_CORPUS_INTO_SAVED_COUNTS_SQL,
     "pair_index_sink": sql.PAIR_INDEX_SINK_SQL,

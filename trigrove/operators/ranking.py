@@ -184,3 +184,17 @@ def serving_rows(scores: DataFrame, k: int = 10) -> DataFrame:
         F.transform("best", lambda x: x["score"]).alias("scores"),
         "candidates",
     )
+
+
+def top_word_by_decade(records: DataFrame) -> DataFrame:
+    """``(w1, w2, decade, top_word, top_count, total_count)`` from records with a ``year``.
+
+    The most counted next word of each context in each decade, the smaller one on a tie.
+    """
+    decade = F.col("year") - F.col("year") % 10
+    counted = records.groupBy("w1", "w2", "w3", decade.alias("decade")).agg(F.sum("n").cast("bigint").alias("n"))
+    return counted.groupBy("w1", "w2", "decade").agg(
+        F.min_by("w3", F.struct(-F.col("n"), "w3")).alias("top_word"),
+        F.max("n").alias("top_count"),
+        F.sum("n").cast("bigint").alias("total_count"),
+    )

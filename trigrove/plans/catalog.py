@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigrove.functions.text import join_words
-from trigrove.operators import counts, fit, lookup, phrases, ranking, reports, rerank, scores, serving, sinks, sketches, stats
+from trigrove.operators import backoff, counts, evaluation, fit, lookup, phrases, ranking, reports, rerank, scores, serving, sinks, sketches, stats
 from trigrove.plans import build, cli, completions, revisions
 from trigrove.session import materialize, prepare_session, scratch_path
 from trigrove.sources import corpus, saved_files
 from trigrove.sources.documents import document_records
+from trigrove.sources.requests import distinct_requests, parse_requests
 from trigrove.sources.requests import parsed_requests as parse_request_log
 from trigrove.sources.text_files import folder_lines_in_order
 
@@ -150,6 +151,17 @@ def top_k_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.top_k_completions(corpus_scores(spark, data_dir), 3)
 
 
+def completions_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most counted next word of every context in each decade, to see which suggestions rest on old usage."""
+    return ranking.top_word_by_decade(corpus.dated_records(corpus_lines(spark, data_dir)))
+
+
+def scorer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How high each scorer ranks every tenth line when it learns from the others."""
+    tables, held_out = completions.split_records(corpus_records(spark, data_dir))
+    return evaluation.compare_scorers(evaluation.all_scores(tables.of_contexts(held_out).stats()), held_out)
+
+
 def context_candidate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.context_candidate_profile(corpus_scores(spark, data_dir))
 
@@ -348,6 +360,12 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table(spark, data_dir, "completion_requests")
 
 
+def _requested_scores(requests: DataFrame, tables: completions.CountTables) -> DataFrame:
+    """Scored candidates of the contexts that requests ask for."""
+    asked = parse_requests(distinct_requests(requests)).where(F.col("cw1").isNotNull())
+    return completions.score_tables(tables.of_contexts(asked.select(F.col("cw1").alias("w1"), F.col("cw2").alias("w2"))))
+
+
 def parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_request_log(_requests(spark, data_dir))
 
@@ -361,19 +379,34 @@ def request_context_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def completion_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookup.completion_lookup(_requests(spark, data_dir), corpus_scores(spark, data_dir))
+    requests = _requests(spark, data_dir)
+    return lookup.completion_lookup(requests, _requested_scores(requests, corpus_tables(spark, data_dir)))
+
+
+def completions_with_backoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to k suggestions for every request, from its context, its last word or common words."""
+    requests, tables = _requests(spark, data_dir), corpus_tables(spark, data_dir)
+    return backoff.completions_with_backoff(requests, _requested_scores(requests, tables), tables.bigrams, tables.unigrams)
+
+
+def context_coverage_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests have a candidate that begins as typed, for each length of the typed part."""
+    return evaluation.coverage_by_prefix(_requests(spark, data_dir), corpus_tables(spark, data_dir).trigrams)
 
 
 def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookup.unanswered_requests(_requests(spark, data_dir), corpus_scores(spark, data_dir))
+    requests = _requests(spark, data_dir)
+    return lookup.unanswered_requests(requests, _requested_scores(requests, corpus_tables(spark, data_dir)))
 
 
 def completion_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookup.completion_hit_rate(_requests(spark, data_dir), corpus_scores(spark, data_dir))
+    requests = _requests(spark, data_dir)
+    return lookup.completion_hit_rate(requests, _requested_scores(requests, corpus_tables(spark, data_dir)))
 
 
 def hit_rate_by_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookup.hit_rate_by_context(_requests(spark, data_dir), corpus_scores(spark, data_dir))
+    requests = _requests(spark, data_dir)
+    return lookup.hit_rate_by_context(requests, _requested_scores(requests, corpus_tables(spark, data_dir)))
 
 
 # --- approximate summaries and fitting ----------------------------------------------------

@@ -8,9 +8,10 @@ lines, from documents, or use the truncated score.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trigrove.operators import counts, ranking, scores, stats
 from trigrove.session import materialize
@@ -30,6 +31,10 @@ class CountTables:
     def stats(self) -> DataFrame:
         return stats.trigram_stats(self.trigrams, self.bigrams, self.unigrams, self.total)
 
+    def of_contexts(self, contexts: DataFrame) -> CountTables:
+        """The same tables for scoring only the trigrams of ``contexts`` (w1, w2)."""
+        return replace(self, trigrams=self.trigrams.join(contexts.select("w1", "w2").distinct(), ["w1", "w2"], "left_semi"))
+
     def stacked(self) -> DataFrame:
         return counts.stacked_counts(self.trigrams, self.unigrams, self.bigrams, self.total)
 
@@ -54,6 +59,18 @@ def count_records(records: DataFrame) -> CountTables:
     return count_tables(materialize(counts.trigram_counts(records)))
 
 
+def split_records(records: DataFrame, every: int = 10) -> tuple[CountTables, DataFrame]:
+    """Count tables of the records to learn from, and the held-out ones as ``(w1, w2, w3, records)``.
+
+    Held out are records whose line number is divisible by ``every``. One pass counts both.
+    """
+    held = F.col("line_no") % every == 0
+    counted = materialize(records.groupBy("w1", "w2", "w3").agg(
+        F.sum(F.when(~held, F.col("n"))).cast("bigint").alias("n"), F.count_if(held).cast("bigint").alias("records")), "split")
+    return (count_tables(counted.where("n is not null").drop("records")),
+            counted.where("records > 0").drop("n"))
+
+
 def score_tables(tables: CountTables, method: str = scores.INTERPOLATED) -> DataFrame:
     """``(w1, w2, w3, score)`` for every trigram of ``tables``."""
     return scores.score(tables.stats(), method)

@@ -297,3 +297,54 @@ SELECT row_number() OVER (ORDER BY line) AS line_no, line FROM (
   SELECT p.a || ' ' || p.b || chr(9) || p.w1 || ' ' || p.w2 || ' ' || p.w3 || chr(9) || b.n::VARCHAR AS line
   FROM (SELECT w1 AS a, w2 AS b, w1, w2, w3 FROM t UNION SELECT w2, w3, w1, w2, w3 FROM t) p
   JOIN b ON b.a = p.a AND b.b = p.b)"""
+COMPLETIONS_BY_DECADE_SQL = "WITH " + CHECKED_LINES_SQL + r""",
+dated AS (
+  SELECT string_split(key, ' ') AS w, cnt AS n, f[2]::INTEGER // 10 * 10 AS decade
+  FROM checked_lines WHERE reason IS NULL AND regexp_full_match(f[2], '[0-9]{4}')),
+summed AS (SELECT w[1] AS w1, w[2] AS w2, decade, w[3] AS w3, sum(n)::BIGINT AS n FROM dated GROUP BY ALL)
+SELECT w1, w2, decade, first(w3 ORDER BY n DESC, w3) AS top_word, max(n) AS top_count, sum(n)::BIGINT AS total_count
+FROM summed GROUP BY w1, w2, decade"""
+SCORER_COMPARISON_SQL = "WITH " + CHECKED_LINES_SQL + """,
+records AS (SELECT w1, w2, w3, n FROM valid_records WHERE line_no % 10 <> 0),
+held AS (SELECT w1, w2, w3 FROM valid_records WHERE line_no % 10 = 0),""" + COMPLETION_CHAIN_SQL + """,
+all_ranked AS (
+  SELECT 'interpolated' AS scorer, w1, w2, w3, rank FROM ranked
+  UNION ALL SELECT 'truncated', w1, w2, w3, rank FROM truncated_ranked
+  UNION ALL SELECT 'trigram_ratio', w1, w2, w3,
+    row_number() OVER (PARTITION BY w1, w2 ORDER BY round(n3 / nullif(c2, 0), 9) DESC NULLS LAST, w3) FROM stats),
+met AS (
+  SELECT s.scorer, r.rank FROM held h CROSS JOIN (SELECT unnest(['interpolated', 'truncated', 'trigram_ratio']) AS scorer) s
+  LEFT JOIN all_ranked r ON r.scorer = s.scorer AND r.w1 = h.w1 AND r.w2 = h.w2 AND r.w3 = h.w3)
+SELECT scorer, count(*) AS records, count(*) FILTER (WHERE rank = 1) / count(*) AS top1,
+       count(*) FILTER (WHERE rank <= 3) / count(*) AS top3, sum(coalesce(1 / rank, 0)) / count(*) AS mrr
+FROM met GROUP BY scorer"""
+CONTEXT_COVERAGE_BY_PREFIX_SQL = _CORPUS + "," + _REQUESTS + """,
+seen AS (
+  SELECT length(partial) AS prefix_length,
+         EXISTS (SELECT 1 FROM t WHERE t.w1 = p.cw1 AND t.w2 = p.cw2) AS known,
+         EXISTS (SELECT 1 FROM t WHERE t.w1 = p.cw1 AND t.w2 = p.cw2 AND starts_with(t.w3, p.partial)) AS matched
+  FROM parsed p WHERE cw1 IS NOT NULL)
+SELECT prefix_length::INTEGER AS prefix_length, count(*) AS requests, count(*) FILTER (WHERE known) AS known,
+       count(*) FILTER (WHERE matched) AS matched, count(*) FILTER (WHERE matched) / count(*) AS coverage
+FROM seen GROUP BY prefix_length"""
+COMPLETIONS_WITH_BACKOFF_SQL = _CORPUS + "," + _REQUESTS + """,
+open_requests AS (
+  SELECT request_id, k, CASE WHEN complete OR len(toks) = 0 THEN '' ELSE toks[-1] END AS partial,
+         CASE WHEN complete OR len(toks) = 0 THEN toks ELSE toks[:-2] END AS context
+  FROM req_tokens WHERE typed IS NOT NULL AND k > 0),
+after_word AS (
+  SELECT o.request_id, b.b AS word, row_number() OVER (PARTITION BY o.request_id ORDER BY b.n DESC, b.b) AS place
+  FROM open_requests o JOIN b ON b.a = o.context[-1] AND starts_with(b.b, o.partial)),
+partials AS (SELECT DISTINCT partial FROM open_requests),
+common AS (
+  SELECT * FROM (SELECT p.partial, u.word, row_number() OVER (PARTITION BY p.partial ORDER BY u.n DESC, u.word) AS place
+                 FROM partials p JOIN u ON starts_with(u.word, p.partial)) WHERE place <= 20),
+every AS (
+  SELECT o.request_id, r.w3 AS word, 3 AS level, r.rank AS place
+  FROM open_requests o JOIN ranked r ON r.w1 = o.context[-2] AND r.w2 = o.context[-1] AND starts_with(r.w3, o.partial)
+  UNION ALL SELECT request_id, word, 2, place FROM after_word
+  UNION ALL SELECT o.request_id, c.word, 1, c.place FROM open_requests o JOIN common c ON c.partial = o.partial),
+once AS (SELECT request_id, word, max(level) AS level, arg_max(place, level) AS place FROM every GROUP BY request_id, word),
+placed AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY level DESC, place) AS position FROM once)
+SELECT p.request_id, position::INTEGER AS position, word AS suggestion, level
+FROM placed p JOIN open_requests o ON o.request_id = p.request_id WHERE position <= o.k"""

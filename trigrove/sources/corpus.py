@@ -12,7 +12,7 @@ Validation, in order (the first failing rule is the reason):
 * ``bad_count``      -- field 2 is not an optional '+' and ASCII digits, or is
   above 2^63-1.
 
-Field 1 (the year) is never read. Strict mode (the default) fails the job on
+Field 1 (the year) plays no part in this. Strict mode (the default) fails the job on
 the first malformed line, naming it; drop mode skips malformed lines.
 """
 
@@ -48,7 +48,7 @@ def _once(df: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
+def _parsed(lines: DataFrame, with_year: bool = False) -> DataFrame:
     """Each distinct line with its words, count and malformed reason.
 
     Lines are deduplicated first, so the parse runs after that shuffle,
@@ -61,6 +61,7 @@ def _parsed(lines: DataFrame) -> DataFrame:
         nf=F.size("f"),
         key=trim_one_space(F.get(F.col("f"), 0)),
         n=parse_count(F.get(F.col("f"), 2)),
+        **({"year": F.get(F.col("f"), 1)} if with_year else {}),
     )
     words = F.split(F.col("key"), " ", -1)
     reason = (
@@ -74,6 +75,7 @@ def _parsed(lines: DataFrame) -> DataFrame:
         F.get(words, 1).alias("w2"),
         F.get(words, 2).alias("w3"),
         "n",
+        *(["year"] if with_year else []),
         reason.alias("reason"),
     )
 
@@ -142,6 +144,15 @@ def scan_records(lines: DataFrame, on_malformed: str = STRICT) -> DataFrame:
     return valid.select(*RECORD_COLUMNS)
 
 
+def dated_records(lines: DataFrame) -> DataFrame:
+    """Valid records with their year: ``(w1, w2, w3, n, year)``.
+
+    Records whose year is not exactly four ASCII digits are left out.
+    """
+    parsed = _parsed(lines, with_year=True).where(F.col("reason").isNull() & F.col("year").rlike(r"^[0-9]{4}\z"))
+    return parsed.select("w1", "w2", "w3", "n", F.col("year").cast("int").alias("year"))
+
+
 def quarantine(lines: DataFrame) -> DataFrame:
     """Every malformed line once: ``(shard, line_no, line, reason)``."""
     parsed = _parsed(lines.select("shard", "line_no", "line"))

@@ -52,3 +52,23 @@ def parsed_requests(requests: DataFrame) -> DataFrame:
     return parse_requests(distinct_requests(requests)).select(
         "request_id", "session_id", "typed_at", "received_at", "k", "chosen", "context", "partial"
     )
+
+
+def parse_open_requests(requests: DataFrame) -> DataFrame:
+    """Adds ``cw1``, ``cw2`` and ``partial`` for text of any length.
+
+    The context is the last two complete words, or as many as there are; a
+    missing one is empty. Text without a word has an empty partial word. All
+    three are null when the text is null.
+    """
+    typed = F.col("typed")
+    tokens = F.regexp_extract_all(typed, F.lit(TOKEN), 0)
+    complete = typed.rlike(ENDS_WITH_SEPARATOR) | (F.size(tokens) == 0)
+    words = F.when(complete, tokens).otherwise(F.slice(tokens, F.lit(1), F.greatest(F.size(tokens) - 1, F.lit(0))))
+    padded = F.concat(F.array(F.lit(""), F.lit("")), words)
+    return requests.select(
+        "*",
+        F.element_at(padded, -2).alias("cw1"),
+        F.element_at(padded, -1).alias("cw2"),
+        F.when(complete, F.lit("")).otherwise(F.try_element_at(tokens, F.lit(-1))).alias("partial"),
+    )
