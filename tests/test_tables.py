@@ -28,6 +28,7 @@ CASES = {
     "corpus_summary": sql.CORPUS_SUMMARY_SQL,
     "top_words": sql.TOP_WORDS_SQL,
     "build_counts": sql.BUILD_COUNTS_SQL,
+    "text_model_run": sql.CORPUS_COMPLETIONS_SQL,
     "completions_by_decade": sql.COMPLETIONS_BY_DECADE_SQL,
     "scorer_comparison": sql.SCORER_COMPARISON_SQL,
     "context_coverage_by_prefix": sql.CONTEXT_COVERAGE_BY_PREFIX_SQL,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trigrove.functions.text import join_words
 from trigrove.operators import backoff, counts, evaluation, fit, lookup, phrases, ranking, reports, rerank, scores, serving, sinks, sketches, stats
-from trigrove.plans import build, cli, completions, revisions
+from trigrove.plans import build, cli, completions, revisions, text_model
 from trigrove.session import materialize, prepare_session, scratch_path
 from trigrove.sources import corpus, saved_files
 from trigrove.sources.documents import document_records
@@ -304,6 +304,12 @@ def completion_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def text_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole run through text files, from counting to ranking."""
+    ranked = text_model.run(spark, scratch_path(spark, "text-run"), corpus_lines(spark, data_dir), DROP)
+    return materialize(ranked, "completions")
+
+
 # --- reports -----------------------------------------------------------------------
 
 def shard_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

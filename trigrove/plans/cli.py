@@ -5,14 +5,20 @@ Usage::
     spark-submit --py-files trigrove.zip trigrove/plans/cli.py \\
         --corpus PATH --model DIR --out DIR [--build [--pair-index]] [--drop-malformed]
     spark-submit --py-files trigrove.zip trigrove/plans/cli.py --saved-counts DIR --out DIR
+    spark-submit --py-files trigrove.zip trigrove/plans/cli.py --text-run DIR --out DIR \\
+        [--build --corpus PATH] [--drop-malformed]
 
 ``--corpus`` is a folder of corpus shard files (plain or compressed) or a
 Parquet table with ``shard, line_no, line`` columns. With ``--build`` the
 count tables are first built into the model folder; the completions are then
 scored from the saved tables only and written as score lines in rank order
 to the output folder. ``--pair-index`` also saves the trigrams of each pair.
-``--saved-counts`` scores a folder of saved count text files instead. Any failing stage exits with status 1, and without a
-complete model folder nothing is written.
+``--saved-counts`` scores a folder of saved count text files instead.
+``--text-run`` passes everything between its stages in text files: with ``--build``
+it first saves word, total, trigram and pair index files in that folder.
+
+Any failing stage exits with status 1, and without a complete model folder
+nothing is written.
 """
 
 from __future__ import annotations
@@ -23,7 +29,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from trigrove.operators import sinks
-from trigrove.plans import build, model
+from trigrove.plans import build, model, text_model
 from trigrove.sources import corpus, saved_files, storage
 from trigrove.sources.shard_files import read_shard_folder
 
@@ -76,6 +82,7 @@ def main(argv: list[str] | None = None) -> int:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--model")
     source.add_argument("--saved-counts")
+    source.add_argument("--text-run")
     parser.add_argument("--out", required=True)
     parser.add_argument("--build", action="store_true")
     parser.add_argument("--pair-index", action="store_true")
@@ -90,6 +97,12 @@ def main(argv: list[str] | None = None) -> int:
             return 0
         lines = read_corpus(spark, args.corpus, args.corpus_format) if args.corpus else None
         mode = corpus.DROP if args.drop_malformed else corpus.STRICT
+        if args.build and lines is None:
+            raise ValueError("building needs a corpus")
+        if args.text_run:
+            storage.refuse_existing(spark, args.out)
+            publish(text_model.run(spark, args.text_run, lines if args.build else None, mode), args.out)
+            return 0
         run(spark, lines, args.model, args.out, args.build, mode, args.pair_index)
     except Exception as exc:  # report any failing stage as the exit status
         print(f"completion run failed: {exc}", file=sys.stderr)

@@ -21,6 +21,9 @@ from trigrove.functions.text import SCORE_TEXT, THREE_WORDS, parse_count, trim_o
 # The key under which word-count files store the corpus total.
 TOTAL_KEY = "sumOfALLWords"
 
+# A line of the pair index; words hold neither space nor tab.
+PAIR_INDEX_LINE = r"^[^ \t]+ [^ \t]+\t[^ \t]+ [^ \t]+ [^ \t]+\t[0-9]+\z"
+
 WORD_FILES = "/output1/"
 TRIGRAM_FILES = "/output3/"
 
@@ -87,12 +90,31 @@ def saved_total(table: DataFrame) -> DataFrame:
     return table.where(F.col("kind") == "total").select(F.col("n").alias("c0"))
 
 
-def parse_score_lines(score_lines: DataFrame) -> DataFrame:
+def parse_word_lines(lines: DataFrame) -> DataFrame:
+    """``(word, n)`` per valid ``word<TAB>count`` line; every word is one, whatever its spelling."""
+    fields = F.split(F.col("line"), "\t", -1)
+    parsed = lines.where(F.size(fields) == 2).select(F.get(fields, 0).alias("word"), parse_count(F.get(fields, 1)).alias("n"))
+    return parsed.where((F.col("word") != "") & F.col("n").isNotNull())
+
+
+def parse_trigram_lines(lines: DataFrame) -> DataFrame:
+    """``(w1, w2, w3, n)`` per valid ``w1 w2 w3<TAB>count`` line."""
+    grams = parse_word_lines(lines).where(F.col("word").rlike(THREE_WORDS)).withColumn("words", F.split("word", " ", -1))
+    return grams.select(*(F.get("words", i).alias(f"w{i + 1}") for i in range(3)), "n")
+
+
+def parse_total_lines(lines: DataFrame) -> DataFrame:
+    """``(c0)`` from the line that holds the corpus total alone."""
+    return lines.select(parse_count(F.col("line")).alias("c0")).where("c0 is not null")
+
+
+def parse_score_lines(score_lines: DataFrame, keep_unscored: bool = False) -> DataFrame:
     """``(line_id, w1, w2, w3, score)`` per valid saved score line.
 
     A valid line has exactly two fields; the key, after removing one
     trailing space, is three words; the score is a finite, non-negative
-    decimal in Java's notation.
+    decimal in Java's notation. With ``keep_unscored`` an empty score is valid,
+    too, and null.
     """
     fields = F.split(F.col("line"), "\t", -1)
     key = trim_one_space(F.get(fields, 0))
@@ -107,20 +129,19 @@ def parse_score_lines(score_lines: DataFrame) -> DataFrame:
         F.get(words, 1).alias("w2"),
         F.get(words, 2).alias("w3"),
         score.alias("score"),
+        (text == "").alias("unscored"),
     )
+    known = F.col("score").isNotNull() & (F.col("score") < F.lit(float("inf")))
     return parsed.where(
-        F.col("two_fields") & F.col("key_ok") & F.col("score").isNotNull()
-        & (F.col("score") < F.lit(float("inf")))
+        F.col("two_fields") & F.col("key_ok") & (known | F.col("unscored") if keep_unscored else known)
     ).select("line_id", "w1", "w2", "w3", "score")
 
 
 def parse_pair_index_lines(lines: DataFrame) -> DataFrame:
-    """``(a, b, w1, w2, w3, n)`` per valid line of a saved pair index; malformed lines dropped."""
-    fields = F.split(F.col("line"), "\t", -1)
-    pair, trigram = F.split(F.get(fields, 0), " ", -1), F.split(F.get(fields, 1), " ", -1)
-    valid = (F.size(fields) == 3) & (F.size(pair) == 2) & F.get(fields, 1).rlike(THREE_WORDS)
-    return lines.where(valid).select(
-        F.get(pair, 0).alias("a"), F.get(pair, 1).alias("b"),
-        F.get(trigram, 0).alias("w1"), F.get(trigram, 1).alias("w2"), F.get(trigram, 2).alias("w3"),
-        parse_count(F.get(fields, 2)).alias("n"),
-    ).where(F.col("n").isNotNull())
+    """``(a, b, w1, w2, w3, n)`` per valid line of a saved pair index; malformed lines dropped.
+
+    A valid line has two words, three words and a count of digits, at most 2^63-1.
+    """
+    fields = F.split("line", "[ \t]", -1)
+    words = [F.get(fields, i).alias(name) for i, name in enumerate(("a", "b", "w1", "w2", "w3"))]
+    return lines.where(F.col("line").rlike(PAIR_INDEX_LINE)).select(*words, F.get(fields, 5).try_cast("bigint").alias("n")).where("n is not null")
