@@ -35,11 +35,12 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates, the one with the smallest id."""
     # Ids can be missing or repeat, so each row gets a number, written once so that it stays.
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = shingle_join.similar_documents(
-        rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("key"), "text"), "key")
-    others = groups.where("component_id._row <> key._row").select("key._row")
-    return rows.join(others, "_row", "left_anti").select(*docs.columns)
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")
+    rows = materialize(docs.select(whole, F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    key = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document.doc_id", "row").alias("key")
+    groups = shingle_join.similar_documents(rows.select(key, "document.text"), "key")
+    others = groups.where("component_id.row <> key.row").select("key.row")
+    return rows.join(others, "row", "left_anti").select("document.*")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
