@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from trigrove.llm import components, duplicates, shingle_join
+from trigrove.llm import components, duplicates, packing, shingle_join
 
 SCHEMA = "doc_id long, text string, digest string"
 
@@ -111,6 +111,19 @@ def test_near_duplicates_with_repeated_and_missing_ids(spark):
     assert Counter((r.doc_id, (r.text or "")[:2]) for r in got) == Counter([(1, "a0"), (2, "a "), (None, "b0"), (3, "c0"), (None, "")])
 
 
+def test_columns_of_any_name_stay(spark):
+    """Near duplicates go and pieces are packed without touching columns that are named like working ones."""
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, long, 11, "x", 7), (2, long + " more", 12, "y", 8), (3, "another text", 13, "z", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row long, `a.b` string, row int")
+    left = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert left.columns == docs.columns and sorted(map(tuple, left.collect())) == [rows[0], rows[2]]
+    pieces = spark.createDataFrame([(5, 1, "p", 3), (5, 2, "q", 4)], "length long, part int, `a.b` string, before int")
+    packed = packing.pack(pieces)
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert sorted(tuple(r)[:4] for r in packed.collect()) == [(5, 1, "p", 3), (5, 2, "q", 4)]
+
+
 @pytest.mark.parametrize("texts", [["one text of seven words in all"], ["a b c d e f", "u v w x y z"], ["the same seven words in each text"] * 29],
                          ids=["one", "unrelated", "equal"])
 def test_tables_without_a_shared_shingle(spark, monkeypatch, texts):

@@ -6,7 +6,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from trigrove.llm import languages, licences, quality, toxicity, vector_search
+from trigrove.llm import languages, licences, quality, sampling, toxicity, vector_search
 
 SCHEMA = "doc_id long, text string, lang string, label string"
 SYLLABLES = {"xa": ["ka", "to", "mi", "ru", "shi"], "xb": ["schl", "ung", "ein", "der", "keit"]}
@@ -181,3 +181,20 @@ def test_segments_match_their_definition():
 def test_a_long_text_of_evidence_is_scanned_in_one_pass():
     hits = list(range(0, 600_000, 3))
     assert len(toxicity.segments(hits, [0.9] * len(hits))) == len(hits)
+
+
+def test_a_sample_holds_the_lowest_hashes(spark):
+    ids = spark.range(3000).select(F.col("id"), (F.col("id") % 7 == 0).cast("int").alias("label"))
+    got = {(r.label, r.id) for r in sampling.bounded_sample(ids, "label", "id", 50).collect()}
+    hashed = {0: [], 1: []}
+    for r in ids.select("id", "label", F.xxhash64("id").alias("h")).collect():
+        hashed[r.label].append((r.h, r.id))
+    assert got == {(label, i) for label, rows in hashed.items() for _, i in sorted(rows)[:50]}
+    assert sampling.bounded_sample(ids, "label", "id", 5000).count() == 3000
+
+
+def test_scores_beyond_64_bits_are_an_error(spark):
+    rows = [(i, [2**40, -2**40 + i]) for i in range(3)]
+    vectors = spark.createDataFrame(rows, "id long, vector array<long>")
+    with pytest.raises(Exception, match="exceed 64 bits"):
+        vector_search.top_k(vectors, vectors).collect()

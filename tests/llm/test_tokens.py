@@ -1,6 +1,7 @@
 """Subword ids and packing against the libraries, and the archive round trip."""
 
 import gzip
+import hashlib
 import os
 import random
 import zlib
@@ -67,6 +68,16 @@ def test_packed_pieces_equal_the_tokens(spark, tokenizers):
     assert len(places) == -(-sum(r.length for r in rows) // 2048)
 
 
+@pytest.mark.parametrize("text", [" " * 2_000_000, "a" + "\n" * 2_000_000 + "b", "x" + " " * 60_000 + "y" + "\t \u3000" * 30_000 + "<|endoftext|>",
+                                  "\n" * 60_000 + " 'll", " " * 49_999 + "z"], ids=["spaces", "lines", "mixed", "suffix", "short"])
+def test_very_long_white_space(tokenizers, text):
+    from tokenizers import Tokenizer
+
+    ranks = packing.read_ranks(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"))
+    library = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
+    assert packing.token_ids(text, ranks).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_bin_completion_packs_what_best_fit_does_not():
     counts = {6: 1, 5: 1, 4: 1, 3: 2, 9: 1, 2: 3, 1: 1}
     for size, docs in ((10, counts), (100, {60: 3, 50: 2, 30: 3, 25: 4, 20: 2, 10: 1}), (7, {7: 5, 1: 3})):
@@ -123,6 +134,17 @@ def test_archives_keep_every_payload(spark, tmp_path):
     assert {r.date for r in rows} == {"2020-01-02T03:04:05Z"}
 
 
+def test_heads_with_bare_line_feeds(spark, tmp_path):
+    body = b"HTTP/1.0 200 OK\nX-Record-Number: 8\n\npay\r\n\r\nload"
+    files = [("one", arc(1, [("http://a.example/8", body), ("http://a.example/9", b"HTTP/1.0 204 No Content\nX-Record-Number: 9")])),
+             ("none", arc(2, []))]
+    archives.arc_to_warc(spark.createDataFrame(files, "path string, content binary"), str(tmp_path / "warc"))
+    rows = archives.with_originals(archives.read_warc(spark, str(tmp_path / "warc"))).collect()
+    payload = b"pay\r\n\r\nload"
+    assert {(r.number, r.length, r.digest) for r in rows} == {
+        (8, len(payload), hashlib.sha1(payload).hexdigest()), (9, 0, hashlib.sha1(b"").hexdigest())}
+
+
 def test_a_cut_archive_is_an_error():
     with pytest.raises(ValueError, match="cut short"):
         list(archives.arc_records(arc(1, [("http://a.example/", b"HTTP/1.1 200 OK\r\n\r\nabc")])[:-3]))

@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -26,6 +27,7 @@ from trigrove.llm.tasks import prepare
 from trigrove.session import materialize
 
 END = b"\r\n\r\n"
+BLANK_LINE = re.compile(rb"\r?\n\r?\n")  # old servers ended lines with a line feed alone
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 REPEATED_FROM = 1000  # bytes from which an equal payload is worth a reference
 RECORDS_PER_FILE = 5000
@@ -67,13 +69,13 @@ def _split(block: bytes) -> tuple[bytes, bytes]:
     """The HTTP head with its blank line, and the payload; a block without a head is all payload."""
     if not block.startswith(b"HTTP/"):
         return b"", block
-    head, end, payload = block.partition(END)
-    return head + end, payload
+    end = BLANK_LINE.search(block)
+    return (block[:end.end()], block[end.end():]) if end else (block, b"")
 
 
 def _number(head: bytes, header: str) -> int | None:
     """The whole number in an HTTP header line, if there is one."""
-    for line in head.decode("latin-1").split("\r\n"):
+    for line in head.decode("latin-1").split("\n"):
         name, _, value = line.partition(":")
         if name.lower() == header.lower() and value.strip().lstrip("-").isdigit():
             return int(value)

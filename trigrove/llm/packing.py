@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import functools
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import pairwise
@@ -38,6 +39,9 @@ SEQUENCE = 2048
 # How byte-level BPE cuts a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space so long that matching it against PATTERN would exceed the matcher's stack.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
+
 # Lengths in a sequence with how often each occurs, and the number of such sequences.
 Filling = tuple[dict[int, int], int]
 
@@ -62,6 +66,19 @@ def read_ranks(path: str) -> Ranks:
     return Ranks(Path(path).read_bytes(), tuple((t["content"], t["id"]) for t in tokenizer["added_tokens"]))
 
 
+def token_ids(text: str, ranks: Ranks) -> np.ndarray:
+    """The ids of a whole text. Very long white space is merged as the one part that PATTERN makes of it."""
+    encoding, parts, at = _encoding(ranks), [], 0
+    for space in LONG_SPACE.finditer(text):
+        # Its last character belongs to the word after it, if there is one.
+        alone = space.end() == len(text) or any(text.startswith(token, space.end()) for token, _ in ranks.added)
+        end = space.end() if alone else space.end() - 1
+        parts += [encoding.encode_to_numpy(text[at:space.start()], allowed_special="all"),
+                  np.array(encoding._encode_single_piece(text[space.start():end]), np.uint32)]
+        at = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[at:], allowed_special="all")])
+
+
 def cut(docs: DataFrame, ranks: Ranks, id_col: str = "doc_id", text_col: str = "text", size: int = SEQUENCE) -> DataFrame:
     """The pieces of each document: (id_col, piece, start, length, ids_crc32).
 
@@ -72,11 +89,10 @@ def cut(docs: DataFrame, ranks: Ranks, id_col: str = "doc_id", text_col: str = "
     prepare(docs.sparkSession)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks)
         for batch in batches:
             rows: list[tuple] = []
             for i, text in enumerate(batch.column("text")):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or "", ranks), END).astype("<u4")
                 first = len(ids) % size or size
                 bounds = [0, *range(min(first, len(ids)), len(ids) + 1, size)]
                 rows += [(i, n, a, b - a, zlib.crc32(ids[a:b])) for n, (a, b) in enumerate(pairwise(bounds))]
@@ -194,12 +210,13 @@ def _unlinked(taken: tuple) -> list[Filling]:
 def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
     """``pieces`` with a sequence_id and an offset in it; only the column ``length`` (1 to ``size``) matters.
 
-    Other columns stay. Sequences have no gaps. An empty table gives an empty result.
+    Other columns stay, whatever their names. Sequences have no gaps. An empty table gives an empty result.
     """
     prepare(pieces.sparkSession)
     # Written once, so that every row keeps its part and the texts are tokenised once.
-    rows = materialize(pieces.withColumn("_part", F.spark_partition_id()), "pieces")
-    shares = rows.groupBy("length", "_part").agg(F.count("*").alias("n"))
+    whole = F.struct(*(F.col(f"`{c}`") for c in pieces.columns)).alias("piece")
+    rows = materialize(pieces.select(whole, "length", F.spark_partition_id().alias("part")), "pieces")
+    shares = rows.groupBy("length", "part").agg(F.count("*").alias("n"))
     counts = {r.length: r.n for r in shares.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # size rows at most
     # The places of a length, numbered from 0 across all fillings, in runs of as many as the filling repeats.
     places: dict[int, list[tuple[int, int, int]]] = {n: [] for n in counts}
@@ -226,9 +243,9 @@ def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(x) for x in out], names=["sequence_id", "offset"])
 
     # A row's number among those of its length: the earlier parts' rows, then its own part's.
-    earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = shares.withColumn("_before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
-    own = Window.partitionBy("length", "_part").orderBy(*pieces.columns)
-    ranked = (rows.withColumn("_row", F.row_number().over(own)).join(before, ["length", "_part"])
-              .withColumn("_place", place("length", F.col("_before") + F.col("_row") - 1)))
-    return ranked.select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = shares.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    own = Window.partitionBy("length", "part").orderBy("piece")
+    ranked = (rows.withColumn("row", F.row_number().over(own)).join(before, ["length", "part"])
+              .withColumn("place", place("length", F.col("before") + F.col("row") - 1)))
+    return ranked.select("piece.*", "place.sequence_id", "place.offset")

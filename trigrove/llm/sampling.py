@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,11 +16,16 @@ def held_out(id_column: Column) -> Column:
 
 
 def bounded_sample(rows: DataFrame, label: str, id_col: str, per_label: int) -> DataFrame:
-    """At most ``per_label`` rows for each value of ``label``, chosen by a hash of the id.
+    """At most ``per_label`` rows for each value of ``label``: those with the lowest hashes of their ids.
 
-    Give it ids and labels only, and join texts afterwards: the rows are ranked
-    by a window, which each map task limits before the shuffle.
+    Give it distinct ids and labels only, and join texts afterwards. The number of
+    rows with a label tells below which hash the sample surely lies, so only a few
+    more rows than it holds are ranked, however many there are.
     """
+    share = (per_label + 10 * math.sqrt(per_label) + 100) / F.count("*")
+    limits = rows.groupBy(label).agg(share.alias("share"))
+    place = F.xxhash64(id_col) / F.lit(2.0**64) + 0.5  # evenly spread from 0 to 1
+    rows = rows.join(limits, label).where(place <= F.col("share")).drop("share")
     order = Window.partitionBy(label).orderBy(F.xxhash64(id_col), id_col)
     return rows.withColumn("pick", F.row_number().over(order)).where(F.col("pick") <= per_label).drop("pick")
 

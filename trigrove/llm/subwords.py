@@ -53,18 +53,21 @@ class _Numbered(dict):
 
 
 class WordTable:
-    """The ids of distinct words, from all texts so far; it starts anew beyond ``limit`` words."""
+    """The ids of distinct words, from all texts so far.
 
-    def __init__(self, model: bytes, limit: int = 150_000) -> None:
-        self.pieces, self.limit = _processor(model), limit
+    It starts anew beyond ``limit`` words or ``characters`` in them, as a text without spaces is one word.
+    """
+
+    def __init__(self, model: bytes, limit: int = 150_000, characters: int = 4_000_000) -> None:
+        self.pieces, self.limit, self.characters = _processor(model), limit, characters
         self._clear()
 
     def _clear(self) -> None:
-        self.numbers, self.ids, self.ends = _Numbered(), np.empty(0, np.int32), np.zeros(1, np.int64)
+        self.numbers, self.ids, self.ends, self.held = _Numbered(), np.empty(0, np.int32), np.zeros(1, np.int64), 0
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and where each text ends."""
-        if len(self.numbers) > self.limit:
+        if len(self.numbers) > self.limit or self.held > self.characters:
             self._clear()
         positions, ends = [], []
         for text in texts:
@@ -74,6 +77,7 @@ class WordTable:
             ends.append(len(positions))
         # It does the same with each word, which stands for the word's first space.
         new = [word[1:] for word in islice(self.numbers, len(self.ends) - 1, None)]
+        self.held += sum(map(len, new))
         found = [ids or [self.pieces.piece_to_id(SPACE)] for ids in self.pieces.encode(new, num_threads=1)]
         self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.int32))
         sizes = np.fromiter(map(len, found), np.int64, len(found))

@@ -124,7 +124,8 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: st
         least_odds: float = 2.0) -> ToxicityModel:
     """Learns from at most ``per_label`` labelled texts of each kind outside the test fold.
 
-    A word counts once a text. The ``max_words`` words whose log-odds lie
+    A word counts once a text, and a repeated text once, with the label of its smallest id. Only words that
+    three toxic texts hold count. The ``max_words`` words whose log-odds lie
     farthest above zero, and at least ``evidence`` standard errors, are kept.
     Log-odds under ``least_odds`` don't count: a text that repeats a common word
     would add them up.
@@ -132,7 +133,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: st
     """
     prepare(docs.sparkSession)
     sample = materialize(sampling.sampled_texts(docs, labels, label_col, id_col, text_col, per_label)
-                         .dropDuplicates(["text"]), "toxicity-sample")
+                         .groupBy("text").agg(F.min_by("label", "id").alias("label")), "toxicity-sample")
     sizes = {int(r.label > 0): r.n for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return ToxicityModel({})

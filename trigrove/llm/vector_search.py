@@ -67,6 +67,8 @@ def _lists(queries: dict, block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarr
     # Doubles hold these sums exactly, and multiply faster, until they pass 2**53.
     if width and float(np.abs(a).max()) * float(np.abs(b).max()) * width < 2 ** 53:
         a, b = a.astype(float), b.astype(float)
+    elif width and (np.abs(a.astype(float)) @ np.abs(b.astype(float)).T).max() >= 2 ** 63:
+        raise OverflowError("inner products of these vectors exceed 64 bits")
     return of, ids, np.stack([a[:, part] @ b[:, part].T for part in np.array_split(np.arange(width), LISTS)])
 
 
@@ -75,7 +77,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     Both have (id, vector) with unique ids and whole numbers. A query never
     finds its own id. Ties go to the smaller id; with fewer than ``k`` other
-    vectors, all are returned.
+    vectors, all are returned. A score beyond 64 bits is an error.
     """
     spark = vectors.sparkSession
     prepare(spark)
