@@ -2,7 +2,7 @@
 
 A batch writes ``<table>/batch_id=<id>`` with dynamic partition overwrite,
 so replaying a batch replaces exactly its own rows. Readers combine the
-batches (sum of deltas, or latest version of each key). Deltas are summed into
+batches by summing. Deltas are summed into
 ``<table>_totals`` every :data:`COMPACT_EVERY` batches; readers then take the
 newest totals and only the deltas after them.
 """
@@ -56,13 +56,6 @@ def compact(spark: SparkSession, table_dir: str, batch_id: int, schema: str, key
         storage.publish(summed(spark, table_dir, schema, keys, value), target)
 
 
-def latest(spark: SparkSession, table_dir: str, schema: str, keys: list[str]) -> DataFrame:
-    """Each key's row from the latest batch that wrote it."""
-    rows = read_batches(spark, table_dir, schema)
-    newest = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, [*keys, "batch_id"]).drop("batch_id")
-
-
 def running_max_before(df: DataFrame, order_col: str, value_col: str, carried: DataFrame | None = None) -> DataFrame:
     """Adds ``prior_max``: the greatest ``value_col`` over rows with a smaller ``order_col``, a timestamp.
 

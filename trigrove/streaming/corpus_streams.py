@@ -1,7 +1,7 @@
 """Streaming jobs over corpus lines arriving as shard files.
 
-Lines are deduplicated on ``(shard, line_no)`` in Spark's checkpointed
-state, so a re-delivered line is dropped however late it arrives.
+Lines count once for each ``(shard, line_no)``, however late they are delivered
+again; :mod:`trigrove.streaming.seen_lines` keeps track of them.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from trigrove.plans import completions
 from trigrove.session import materialize
 from trigrove.sources import corpus, storage
 from trigrove.streaming import batch_tables
+from trigrove.streaming.seen_lines import new_lines
 
 LINES_SCHEMA = "shard string, line_no bigint, line string, landed_at timestamp"
 COUNT_SCHEMA = "w1 string, w2 string, w3 string, n bigint"
@@ -31,10 +32,6 @@ def corpus_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
     )
 
 
-def _new_lines(stream: DataFrame) -> DataFrame:
-    return stream.select("shard", "line_no", "line").dropDuplicates(["shard", "line_no"])
-
-
 def _count_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     batch = batch.persist()
     try:
@@ -53,7 +50,7 @@ def start_trigram_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str) -
     lines; :func:`read_trigram_counts` gives the table.
     """
     return (
-        _new_lines(stream)
+        new_lines(stream)
         .writeStream.foreachBatch(lambda df, bid: _count_batch(df, bid, out_dir))
         .option("checkpointLocation", checkpoint_dir)
         .start()
@@ -87,7 +84,7 @@ def start_completions(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> S
     each version is published by one rename and readers take the newest.
     """
     return (
-        _new_lines(stream)
+        new_lines(stream)
         .writeStream.foreachBatch(lambda df, bid: _refresh_batch(df, bid, out_dir))
         .option("checkpointLocation", checkpoint_dir)
         .start()
@@ -103,23 +100,18 @@ def read_completions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _alert_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    batch_tables.write_batch(batch, f"{out_dir}/shards", batch_id)
-
-
-def start_malformed_alerts(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Keeps per-shard line and malformed counts; the alert view filters by share.
-
-    A streaming aggregation per shard (state: two counters per shard) emits
-    the updated shards of each batch.
-    """
-    lines = _new_lines(stream)
     valid = corpus.malformed_reason(F.col("line")).isNull()
-    per_shard = lines.groupBy("shard").agg(
+    per_shard = batch.groupBy("shard").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(~valid).cast("bigint").alias("malformed")
     )
+    batch_tables.write_batch(per_shard, f"{out_dir}/shards", batch_id)
+
+
+def start_malformed_alerts(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Keeps per-shard line and malformed counts, a row for each shard in a batch; the alert view filters by share."""
     return (
-        per_shard.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: _alert_batch(df, bid, out_dir))
+        new_lines(stream)
+        .writeStream.foreachBatch(lambda df, bid: _alert_batch(df, bid, out_dir))
         .option("checkpointLocation", checkpoint_dir)
         .start()
     )
@@ -127,7 +119,8 @@ def start_malformed_alerts(stream: DataFrame, out_dir: str, checkpoint_dir: str)
 
 def read_malformed_alerts(spark: SparkSession, out_dir: str, threshold: float = 0.01) -> DataFrame:
     """``(shard, lines, malformed, share)`` for shards whose malformed share exceeds ``threshold``."""
-    current = batch_tables.latest(spark, f"{out_dir}/shards", "shard string, lines bigint, malformed bigint", ["shard"])
+    batches = batch_tables.read_batches(spark, f"{out_dir}/shards", "shard string, lines bigint, malformed bigint")
+    current = batches.groupBy("shard").agg(*(F.sum(c).cast("bigint").alias(c) for c in ("lines", "malformed")))
     return (
         current.withColumn("share", F.col("malformed") / F.col("lines"))
         .where(F.col("share") > threshold)

@@ -39,8 +39,10 @@ def start_lookup(stream: DataFrame, completions: DataFrame, out_dir: str, checkp
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         batch.persist()  # read several times; otherwise each read removes the duplicates again
-        batch_tables.write_batch(lookup.completion_lookup(batch, completions), out_dir, batch_id)
-        batch.unpersist()
+        try:
+            batch_tables.write_batch(lookup.completion_lookup(batch, completions), out_dir, batch_id)
+        finally:
+            batch.unpersist()
 
     return (
         stream.dropDuplicates(["request_id"])
