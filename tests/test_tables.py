@@ -29,6 +29,8 @@ CASES = {
     "top_words": sql.TOP_WORDS_SQL,
     "build_counts": sql.BUILD_COUNTS_SQL,
     "text_model_run": sql.CORPUS_COMPLETIONS_SQL,
+    "usage_trained_completions": sql.USAGE_TRAINED_COMPLETIONS_SQL,
+    "keystroke_savings": sql.KEYSTROKE_SAVINGS_SQL,
     "completions_by_decade": sql.COMPLETIONS_BY_DECADE_SQL,
     "scorer_comparison": sql.SCORER_COMPARISON_SQL,
     "context_coverage_by_prefix": sql.CONTEXT_COVERAGE_BY_PREFIX_SQL,

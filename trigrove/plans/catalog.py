@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigrove.functions.text import join_words
-from trigrove.operators import backoff, counts, evaluation, fit, lookup, phrases, ranking, reports, rerank, scores, serving, sinks, sketches, stats
+from trigrove.operators import (
+    backoff, backoff_model, counts, evaluation, fit, lookup, misspellings, phrases, ranking, reports, rerank, scores, serving,
+    sinks, sketches, stats, usage,
+)
 from trigrove.plans import build, cli, completions, revisions, text_model
 from trigrove.session import materialize, prepare_session, scratch_path
 from trigrove.sources import corpus, saved_files
@@ -415,6 +418,38 @@ def hit_rate_by_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.hit_rate_by_context(requests, _requested_scores(requests, corpus_tables(spark, data_dir)))
 
 
+# --- learning from and about use ------------------------------------------------------------
+
+def usage_trained_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked completions learnt from the corpus and from the words that users typed."""
+    trigrams = counts.trigram_counts(corpus_records(spark, data_dir))
+    both = materialize(usage.counts_with_usage(trigrams, usage.typed_trigrams(_requests(spark, data_dir))), "trigrams")
+    scored = completions.score_tables(completions.count_tables(both.select(*usage.WORDS, "n")))
+    ranked = ranking.ranked_completions(scored.join(both.drop("n"), usage.WORDS))
+    return materialize(ranked.select(*usage.WORDS, "corpus_n", "typed_n", "score", "rank"), "completions")
+
+
+def keystroke_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many letters of each chosen word the suggestions spare; the share over all is written as a report."""
+    requests = _requests(spark, data_dir)
+    savings = materialize(usage.keystroke_savings(requests, _requested_scores(requests, corpus_tables(spark, data_dir))), "savings")
+    usage.saved_share(savings).write.parquet(scratch_path(spark, "saved-share"))
+    return savings
+
+
+def likely_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate words that a more common candidate probably corrects."""
+    return misspellings.likely_misspellings(corpus_tables(spark, data_dir).trigrams)
+
+
+def backoff_model_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus as a normalised back-off model, also written as ARPA text."""
+    t = corpus_tables(spark, data_dir)
+    model = materialize(backoff_model.backoff_model(t.trigrams, t.bigrams, t.unigrams), "backoff-model")
+    backoff_model.write_arpa(model, scratch_path(spark, "arpa"))
+    return model
+
+
 # --- approximate summaries and fitting ----------------------------------------------------
 
 def approx_distinct_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:

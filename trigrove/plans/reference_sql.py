@@ -348,3 +348,21 @@ once AS (SELECT request_id, word, max(level) AS level, arg_max(place, level) AS
 placed AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY level DESC, place) AS position FROM once)
 SELECT p.request_id, position::INTEGER AS position, word AS suggestion, level
 FROM placed p JOIN open_requests o ON o.request_id = p.request_id WHERE position <= o.k"""
+USAGE_TRAINED_COMPLETIONS_SQL = "WITH " + CHECKED_LINES_SQL + "," + _REQUESTS + r""",
+typed AS (
+  SELECT cw1 AS w1, cw2 AS w2, chosen AS w3 FROM parsed
+  WHERE cw1 IS NOT NULL AND chosen <> '' AND NOT regexp_matches(chosen, '[ \t\r\n]')),
+records AS (SELECT w1, w2, w3, n FROM valid_records UNION ALL SELECT w1, w2, w3, 1 FROM typed),""" + COMPLETION_CHAIN_SQL + """
+SELECT r.w1, r.w2, r.w3, coalesce(c.n, 0)::BIGINT AS corpus_n, coalesce(u.n, 0)::BIGINT AS typed_n, r.score, r.rank
+FROM ranked r
+LEFT JOIN (SELECT w1, w2, w3, sum(n) AS n FROM valid_records GROUP BY ALL) c ON c.w1 = r.w1 AND c.w2 = r.w2 AND c.w3 = r.w3
+LEFT JOIN (SELECT w1, w2, w3, count(*) AS n FROM typed GROUP BY ALL) u ON u.w1 = r.w1 AND u.w2 = r.w2 AND u.w3 = r.w3"""
+KEYSTROKE_SAVINGS_SQL = _CORPUS + "," + _REQUESTS + """,
+chosen AS (
+  SELECT request_id, k, cw1, cw2, chosen, length(chosen) AS letters FROM parsed WHERE cw1 IS NOT NULL AND chosen <> ''),
+places AS (
+  SELECT c.request_id, p, k, (
+    SELECT count(*) FROM ranked b WHERE b.w1 = r.w1 AND b.w2 = r.w2 AND b.rank <= r.rank AND b.w3[:p] = c.chosen[:p]) AS place
+  FROM chosen c JOIN ranked r ON r.w1 = c.cw1 AND r.w2 = c.cw2 AND r.w3 = c.chosen, range(0, c.letters + 1) AS t(p))
+SELECT c.request_id, letters::INTEGER AS letters, min(p)::INTEGER AS typed_letters, coalesce(letters - min(p), 0)::INTEGER AS saved
+FROM chosen c LEFT JOIN places s ON s.request_id = c.request_id AND s.place <= s.k GROUP BY c.request_id, letters"""
