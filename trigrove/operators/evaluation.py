@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trigrove.functions import scoring
 from trigrove.operators import ranking, scores
 from trigrove.operators.seek import first_at_or_after
 from trigrove.sources.requests import distinct_requests, parse_requests
@@ -15,11 +16,10 @@ SCORERS = (scores.INTERPOLATED, scores.TRUNCATED, TRIGRAM_RATIO)
 
 def all_scores(stats: DataFrame) -> DataFrame:
     """``(scorer, w1, w2, w3, score)``: every trigram of a stats table by each of :data:`SCORERS`."""
-    key = ["w1", "w2", "w3"]
-    ratio = stats.select(*key, F.try_divide("n3", "c2").alias("score"))
-    tables = (scores.interpolated_score(stats), scores.truncated_score(stats), ratio)
-    stacked = [table.select(F.lit(name).alias("scorer"), *key, "score") for name, table in zip(SCORERS, tables, strict=True)]
-    return stacked[0].unionByName(stacked[1]).unionByName(stacked[2])
+    words, counts = ([F.col(c) for c in names] for names in (("w1", "w2", "w3"), ("n3", "c2", "n2", "c1", "n1", "c0")))
+    found = (scoring.interpolated(*counts), scoring.truncated(*words, *counts), F.try_divide("n3", "c2"))
+    each = [F.struct(F.lit(name).alias("scorer"), score.alias("score")) for name, score in zip(SCORERS, found, strict=True)]
+    return stats.select(*words, F.inline(F.array(*each))).select("scorer", *words, "score")
 
 
 def compare_scorers(scored: DataFrame, held_out: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from trigrove.functions import scoring
 from trigrove.functions.text import join_words
-from trigrove.session import materialize
+from trigrove.session import checkpoint_root
 
 _PART = "_part"
 _POS = "_pos"
@@ -69,9 +69,11 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column
     in order.
     """
     group_cols = list(group_cols)
-    # Written first: sampling the sort key would otherwise compute the input twice.
+    checkpoint_root(df.sparkSession)
+    # The sort samples its input first, which repeats the work since the last shuffle
+    # or write; that takes no longer than writing all rows once more.
     ordered = (
-        materialize(df, "rank-input").orderBy(*[F.col(c).asc() for c in group_cols], *order)
+        df.orderBy(*[F.col(c).asc() for c in group_cols], *order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
     )
