@@ -72,6 +72,14 @@ def test_quality(spark, rows, labels):
     assert all(0 <= s <= 1 for s in got.values())
 
 
+def test_terms_are_whole_words_in_any_case():
+    texts = ["Ab cd  ab\tÉ", "", " \n", "cd é ab AB", "abcd", "ba dc", "x" * 100_000 + " ab"]
+    counts = quality.term_counts(texts)
+    assert counts.sum(1).tolist() == [4, 0, 0, 4, 1, 2, 2]
+    assert (counts[0] == counts[3]).all() and not (counts[0] * counts[4]).any() and not (counts[0] * counts[5]).any()
+    assert quality.term_counts(["ab"])[0] @ counts[6] == 1
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "ka", None, None)], SCHEMA)
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")

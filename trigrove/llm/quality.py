@@ -1,8 +1,8 @@
 """Text quality by the votes of the nearest labelled neighbours.
 
 A text becomes a point in a latent-semantic space: TF-IDF weighted counts of
-character-shape trigrams and of repeated words, projected on the leading
-singular vectors of a labelled sample. The labelled points are few enough to go
+its terms, of character-shape trigrams and of repeated words, projected on the
+leading singular vectors of a labelled sample. The labelled points are few enough to go
 to every task, where exact cosines with all of them are computed in blocks; the
 nearest vote on the label, each weighted by its similarity.
 """
@@ -23,14 +23,36 @@ from trigrove.llm.tasks import prepare
 
 SHAPE_DIMS = 1000
 REPEAT_DIMS = 24
-DIMS = SHAPE_DIMS + REPEAT_DIMS
+TERM_DIMS = 1000
+DIMS = SHAPE_DIMS + REPEAT_DIMS + TERM_DIMS
+TERM_WEIGHT = 0.4  # of terms against shapes, since most terms tell the language and subject
+
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+BYTE_CODES = (np.arange(1, 257, dtype=np.uint64) * SPREAD) ^ (np.arange(1, 257, dtype=np.uint64) * SPREAD >> np.uint64(29))
+PLACE_CODES = np.array([pow(0xD6E8FEB86659FD93, k, 1 << 64) for k in range(1, 65)], np.uint64)
+
+
+def term_counts(texts: list[str]) -> np.ndarray:
+    """A row of hashed counts of lower-case words for each text."""
+    out = np.zeros((len(texts), TERM_DIMS), np.float32)
+    encoded = [text.lower().encode("utf-8", "replace") + b"\n" for text in texts]
+    b = np.frombuffer(b"".join(encoded), np.uint8)
+    space = (b == 32) | ((b >= 9) & (b <= 13))
+    first = np.flatnonzero(~space & np.append(True, space[:-1]))
+    if len(first):
+        place = np.arange(len(b)) - np.repeat(np.append(0, first), np.diff([0, *first, len(b)]))
+        codes = np.where(space, np.uint64(0), BYTE_CODES[b] * PLACE_CODES[np.minimum(place, len(PLACE_CODES) - 1)])
+        word = np.add.reduceat(codes, first)
+        text_of = np.searchsorted(np.cumsum([len(e) for e in encoded]), first, "right")
+        np.add.at(out, (text_of, ((word ^ (word >> np.uint64(32))) % np.uint64(TERM_DIMS)).astype(np.int64)), 1)
+    return out
 
 
 def features(texts: list[str]) -> np.ndarray:
-    """Log counts of shape trigrams, scaled by length, and how often words and lines repeat."""
-    counts = trigram_counts(texts, SHAPES, SHAPE_DIMS)
+    """Roots of the shares of shape trigrams and of terms, and how often words and lines repeat."""
     out = np.zeros((len(texts), DIMS), np.float32)
-    out[:, :SHAPE_DIMS] = np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1))
+    for at, counts, weight in ((0, trigram_counts(texts, SHAPES, SHAPE_DIMS), 1), (DIMS - TERM_DIMS, term_counts(texts), TERM_WEIGHT)):
+        out[:, at:at + counts.shape[1]] = weight * np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1))
     for row, text in zip(out, texts, strict=True):
         for at, parts in ((SHAPE_DIMS, text.split()), (SHAPE_DIMS + 12, text.split("\n"))):
             if parts:
