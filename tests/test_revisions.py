@@ -50,6 +50,8 @@ def test_the_share_of_malformed_lines(spark, store, tmp_path):
     only_bad = lines_df(spark, ["broken"], "s2")
     assert rows(revisions.revise(only_bad, store, str(tmp_path / "r2"))) == [("s2", 1, 1, 1.0)]
     assert revisions.latest(spark, store) == 1
+    with pytest.raises(FileNotFoundError, match="no store"):
+        revisions.revise(only_bad, str(tmp_path / "nowhere"), str(tmp_path / "r3"))
     with pytest.raises(FileExistsError):
         revisions.revise(only_bad, store, str(tmp_path / "r2"))
 

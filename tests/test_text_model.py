@@ -7,7 +7,7 @@ from trigrove.plans import cli, completions, text_model
 from trigrove.sources import saved_files, storage
 
 # Words that packed keys, quoting readers or a total stored among the words would spoil.
-ODD = ['"quoted The T', "sumOfALLWords sumOfALLWords T", "no\u00a0break a b \u0085", "a\rb c d", "' \\ \\n", "nought nought nought"]
+ODD = ['"quoted The T', "sumOfALLWords sumOfALLWords T", "no\u00a0break a\u2028b \u0085", "a\rb c d", "' \\ \\n", "nought nought nought"]
 LINES = [*GOLDEN, *(f"{gram}\t1990\t{i + 1}" for i, gram in enumerate(ODD[:-1])), f"{ODD[-1]}\t1990\t0"]
 
 

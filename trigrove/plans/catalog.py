@@ -293,11 +293,8 @@ def revised_corpus_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the completion service must insert, update and delete after the corpus was revised."""
     root = _revised_corpus(spark, data_dir)
-    if revisions.latest(spark, root) == 0:  # nothing changed
-        before = after = revisions.read(spark, root)
-    else:
-        before, after = revisions.read(spark, root, 0), revisions.read(spark, root)
-    return serving.changes(*(ranking.serving_rows(completions.score_tables(t), 10) for t in (before, after)))
+    versions = revisions.read(spark, root, 0), revisions.read(spark, root)
+    return serving.changes(*(ranking.serving_rows(completions.score_tables(tables), 10) for tables in versions))
 
 
 def completion_entry(spark: SparkSession, data_dir: str) -> DataFrame:

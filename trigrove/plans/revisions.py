@@ -51,8 +51,11 @@ def _all_tables(trigrams: DataFrame) -> dict[str, DataFrame]:
 
 
 def latest(spark: SparkSession, root: str) -> int:
-    """The number of the newest version, -1 for a store without any."""
-    return max((int(name[2:]) for name in storage.list_names(spark, root) if name.startswith("v-")), default=-1)
+    """The number of the newest version of a store."""
+    versions = [int(name[2:]) for name in storage.list_names(spark, root) if name.startswith("v-")]
+    if not versions:
+        raise FileNotFoundError(f"no store of revisions: {root}")
+    return max(versions)
 
 
 def _table(spark: SparkSession, root: str, version: int, name: str) -> DataFrame:
@@ -114,6 +117,7 @@ def revise(deliveries: DataFrame, root: str, report_path: str, most_malformed: f
     version, so the same ones can come any number of times.
     """
     spark = deliveries.sparkSession
+    version = latest(spark, root)
     checked = materialize(corpus.checked_lines(deliveries), "deliveries")
     shares = materialize(delivery_shares(checked), "delivery-shares")
     storage.publish(shares.where(F.col("share") > most_malformed), report_path)
@@ -127,7 +131,6 @@ def revise(deliveries: DataFrame, root: str, report_path: str, most_malformed: f
     if not changes.isEmpty():
         changed = changes.select("shard").distinct()
         trigrams = materialize(_summed(changes, KEYS["trigrams"]).where("n <> 0 or records <> 0"), "trigram-changes")
-        version = latest(spark, root)
         tables = {name: _summed(_table(spark, root, version, name).unionByName(rows), KEYS[name]).where("records > 0")
                   for name, rows in _all_tables(trigrams).items()}
         _publish(root, version + 1, {**tables, "shard_counts": new.join(changed, "shard", "left_semi"), "shards": changed})
