@@ -62,6 +62,19 @@ def test_stream_with_restart(spark, tmp_path, job, monkeypatch):
         assert got == [("b.tsv", 2, 1, 0.5)]
 
 
+def test_waiting_shards_share_a_batch(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    for i, (name, rows) in enumerate(SHARDS):
+        land(landing, f"{i:03d}-{name}.parquet", rows)
+    query = corpus_streams.start_trigram_counts(corpus_streams.corpus_stream(spark, landing), out, ckpt)
+    query.processAllAvailable()
+    query.stop()
+    assert [f for f in os.listdir(f"{out}/deltas") if f.startswith("batch_id=")] == ["batch_id=0"]
+    got = {(r.w1, r.w2, r.w3): r.n for r in corpus_streams.read_trigram_counts(spark, out).collect()}
+    assert got == {("x", "y", "z"): 7, ("x", "y", "w"): 3, ("y", "z", "q"): 1}
+
+
 def test_running_max_equals_a_plain_scan(spark):
     """Times within one second, in other seconds and equal ones, with a maximum carried from before."""
     rnd = random.Random(3)

@@ -23,24 +23,25 @@ WORDS = ["w1", "w2", "w3"]
 QUARANTINE_SCHEMA = "shard string, line_no bigint, line string, reason string"
 
 
-def corpus_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Corpus lines from Parquet shard files landing in ``landing_dir``, oldest file first."""
-    return (
-        spark.readStream.schema(LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+def corpus_stream(spark: SparkSession, landing_dir: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """Corpus lines from Parquet shard files landing in ``landing_dir``, oldest file first.
+
+    A batch takes all files that wait, up to ``bytes_per_batch``. Each batch has
+    a fixed cost, so a stream that took them one by one would fall behind for good
+    once shards land faster than batches end.
+    """
+    return spark.readStream.schema(LINES_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch).parquet(landing_dir)
 
 
 def _count_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    batch = batch.persist()
+    checked = corpus.checked_lines(batch).persist()
     try:
-        batch_tables.write_batch(corpus.quarantine(batch), f"{out_dir}/quarantine", batch_id)
-        records = corpus.scan_records(batch, corpus.DROP)
-        batch_tables.write_batch(counts.trigram_counts(records), f"{out_dir}/deltas", batch_id)
-        batch_tables.compact(batch.sparkSession, f"{out_dir}/deltas", batch_id, COUNT_SCHEMA, WORDS, "n")
+        malformed = checked.where("reason is not null").select("shard", "line_no", "line", "reason")
+        batch_tables.write_batch(malformed, f"{out_dir}/quarantine", batch_id)
+        batch_tables.write_batch(counts.trigram_counts(checked.where("reason is null")), f"{out_dir}/deltas", batch_id)
     finally:
-        batch.unpersist()
+        checked.unpersist()
+    batch_tables.compact(batch.sparkSession, f"{out_dir}/deltas", batch_id, COUNT_SCHEMA, WORDS, "n")
 
 
 def start_trigram_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
