@@ -6,6 +6,7 @@ import pytest
 from conftest import lines_df
 
 from trigrove.operators import counts, lookup, ranking, reports
+from trigrove.plans import completions
 from trigrove.sources import corpus
 
 SCORES = "w1 string, w2 string, w3 string, score double"
@@ -82,3 +83,12 @@ def test_request_figures(spark, scores):
         "request_id bigint, session_id bigint, typed_at timestamp, received_at timestamp, typed string, k int, chosen string")
     assert rows(lookup.request_context_popularity(requests)) == [("a b", 3, 2, t[0], t[2]), ("c d", 1, 1, t[3], t[3])]
     assert rows(lookup.hit_rate_by_context(requests, scores)) == [("a b", 2, 1, 0.5), ("c d", 1, 1, 1.0)]
+
+
+def test_summary_needs_each_line_once(spark):
+    lines = lines_df(spark, ["a b c\t1\t2", "a b c\t2\t0", "a a a\t1\t3", "no key\t1\t9", ""])
+    counted = reports.lines_by_trigram(lines.union(lines))
+    assert rows(counted) == [("a", "a", "a", 3, 1), ("a", "b", "c", 2, 2), (None, None, None, None, 2)]
+    t = completions.count_tables(counted.where("w1 is not null").drop("lines"))
+    summary = reports.corpus_summary(counted, t.trigrams, t.unigrams, t.bigrams, t.total)
+    assert rows(summary) == [(5, 3, 2, 2, 3, 3, 2, 15)]

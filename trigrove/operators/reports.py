@@ -49,12 +49,21 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def corpus_summary(lines: DataFrame, records: DataFrame, trigrams: DataFrame, unigrams: DataFrame,
-                   bigrams: DataFrame, total: DataFrame) -> DataFrame:
-    """One row of corpus size figures."""
-    validity = corpus.line_validity(lines).agg(
-        F.count(F.lit(1)).alias("distinct_lines"),
-        F.count_if("valid").cast("bigint").alias("valid_lines"),
+def lines_by_trigram(lines: DataFrame) -> DataFrame:
+    """``(w1, w2, w3, n, lines)``: distinct lines and their counts by trigram; malformed lines in one row without words."""
+    valid = F.col("reason").isNull()
+    words = [F.when(valid, F.col(w)).alias(w) for w in ("w1", "w2", "w3")]
+    return corpus.checked_lines(lines).select(*words, F.when(valid, F.col("n")).alias("n")).groupBy("w1", "w2", "w3").agg(
+        F.sum("n").cast("bigint").alias("n"), F.count(F.lit(1)).alias("lines")
+    )
+
+
+def corpus_summary(counted: DataFrame, trigrams: DataFrame, unigrams: DataFrame, bigrams: DataFrame,
+                   total: DataFrame) -> DataFrame:
+    """One row of corpus size figures, from :func:`lines_by_trigram` and the count tables."""
+    validity = counted.agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("distinct_lines"),
+        F.coalesce(F.sum(F.when(F.col("w1").isNotNull(), F.col("lines"))), F.lit(0)).cast("bigint").alias("valid_lines"),
     )
     tri = trigrams.agg(
         F.count(F.lit(1)).alias("trigrams"),
