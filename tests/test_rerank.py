@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+from conftest import lines_df
+
 from trigrove.operators import rerank
+from trigrove.plans import catalog
 
 T0 = dt.datetime(2026, 3, 1)
 REQUESTS = ("request_id bigint, session_id bigint, typed_at timestamp, received_at timestamp, "
@@ -33,3 +36,12 @@ def test_without_choices_the_score_decides(spark):
     total = spark.createDataFrame([(60,)], "c0 bigint")
     answers = rerank.completion_reranker(requests, scores, unigrams, total).collect()
     assert len(answers) == 12 and {r.suggestion for r in answers if r.position == 1} == {"dog"}
+
+
+def test_only_asked_contexts_are_scored(spark, tmp_path, monkeypatch):
+    # One made-up request, which asks for "a b".
+    spark.createDataFrame([(1, 1, T0, T0, "a b ", 1, "c")], REQUESTS).write.parquet(f"{tmp_path}/completion_requests.parquet")
+    lines_df(spark, ["a b c\t1\t2", "a b d\t1\t1", "x y z\t1\t5"]).write.parquet(f"{tmp_path}/ngram_lines.parquet")
+    monkeypatch.setattr(rerank, "completion_reranker", lambda requests, scores, unigrams, total: scores)
+    assert {(r.w1, r.w2, r.w3) for r in catalog.completion_reranker(spark, str(tmp_path)).collect()} == {
+        ("a", "b", "c"), ("a", "b", "d")}
