@@ -69,3 +69,12 @@ def test_top_k_and_best_agree_with_full_ranking(spark):
     assert top == {k: v for k, v in full.items() if v <= 3}
     best = {(r.w1, r.w2, r.w3) for r in ranking.best_per_context(df).collect()}
     assert best == {k for k, v in full.items() if v == 1}
+
+
+def test_ranking_reads_a_table_of_its_rows(spark):
+    """The rows to rank are written once, as a compressed table and not as a checkpoint."""
+    df = spark.createDataFrame([("a", "b", f"w{i}", 0.5) for i in range(50)], "w1 string, w2 string, w3 string, score double")
+    ranked = ranking.ranked_completions(df)
+    files = ranked.inputFiles()
+    assert files and all("/to-rank-" in f and f.endswith(".zstd.parquet") for f in files)
+    assert [r["rank"] for r in ranked.orderBy("rank").collect()] == list(range(1, 51))

@@ -30,7 +30,7 @@ def compare_scorers(scored: DataFrame, held_out: DataFrame) -> DataFrame:
     records, mrr is their mean reciprocal rank; a trigram without a score counts as 0.
     There is a row for every scorer, with nulls if no record is held out.
     """
-    ranked = ranking.rank_within(scored, ["scorer", "w1", "w2"], ranking.completion_order())
+    ranked = ranking.rank_within(scored, ["scorer", "w1", "w2"])
     met = ranked.join(held_out, ["w1", "w2", "w3"])
     sums = met.groupBy("scorer").agg(
         F.sum(F.when(F.col("rank") == 1, F.col("records"))).alias("first"),
