@@ -43,3 +43,18 @@ def test_a_stream_passes_each_line_once(spark, tmp_path, monkeypatch):
         query.processAllAvailable()
         query.stop()
     assert sorted(out) == sorted(lines)
+
+
+def test_counts_of_new_lines_leave_out_repeats(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), []
+    schema = "shard string, line_no bigint, malformed boolean"
+    lines = [("s", n, n % 10 == 0) for n in range(1, 101)] + [("t", 2**21, True), ("t", 1, False)]
+    for batch in (lines[:60], lines[40:] + lines[90:], lines):
+        spark.createDataFrame(batch, schema).write.mode("append").parquet(landing)
+        query = (seen_lines.new_line_counts(spark.readStream.schema(schema).parquet(landing)).writeStream
+                 .option("checkpointLocation", str(tmp_path / "ckpt"))
+                 .foreachBatch(lambda df, _: out.extend(map(tuple, df.collect()))).start())
+        query.processAllAvailable()
+        query.stop()
+    assert [sum(r[i] for r in out if r[0] == "s") for i in (1, 2)] == [100, 10]
+    assert sorted(r for r in out if r[0] == "t") == [("t", 1, 0), ("t", 1, 1)]

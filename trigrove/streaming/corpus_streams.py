@@ -15,7 +15,7 @@ from trigrove.plans import completions
 from trigrove.session import materialize
 from trigrove.sources import corpus, storage
 from trigrove.streaming import batch_tables
-from trigrove.streaming.seen_lines import new_lines
+from trigrove.streaming.seen_lines import new_line_counts, new_lines
 
 LINES_SCHEMA = "shard string, line_no bigint, line string, landed_at timestamp"
 COUNT_SCHEMA = "w1 string, w2 string, w3 string, n bigint"
@@ -101,17 +101,15 @@ def read_completions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _alert_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    valid = corpus.malformed_reason(F.col("line")).isNull()
-    per_shard = batch.groupBy("shard").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(~valid).cast("bigint").alias("malformed")
-    )
+    per_shard = batch.groupBy("shard").agg(*(F.sum(c).cast("bigint").alias(c) for c in ("lines", "malformed")))
     batch_tables.write_batch(per_shard, f"{out_dir}/shards", batch_id)
 
 
 def start_malformed_alerts(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Keeps per-shard line and malformed counts, a row for each shard in a batch; the alert view filters by share."""
+    malformed = corpus.malformed_reason(F.col("line")).isNotNull()
     return (
-        new_lines(stream)
+        new_line_counts(stream.select("shard", "line_no", malformed.alias("malformed")))
         .writeStream.foreachBatch(lambda df, bid: _alert_batch(df, bid, out_dir))
         .option("checkpointLocation", checkpoint_dir)
         .start()

@@ -8,7 +8,7 @@ line numbers has a state of its own, which spreads a large shard over tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,21 +37,46 @@ def with_numbers(numbers: np.ndarray, first: np.ndarray, last: np.ndarray) -> tu
     return first[np.append(True, apart)], last[np.append(apart, True)]
 
 
-def _drop_seen(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _marked(frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Each frame with which of its lines are new; the state then holds those too."""
     first, last = (np.array(x, np.int64) for x in (state.get if state.exists else ([], [])))
     for lines in frames:
         numbers = lines["line_no"].to_numpy()
         new = unseen(numbers, first, last)
         if new.any():
             first, last = with_numbers(numbers[new], first, last)
-            yield lines.loc[new, ["shard", "line_no", "line"]]
+            yield lines, new
     state.update((first.tolist(), last.tolist()))
 
 
-def new_lines(stream: DataFrame) -> DataFrame:
-    """``(shard, line_no, line)`` of each line of a stream when it comes for the first time."""
+def _drop_seen(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    for lines, new in _marked(frames, state):
+        yield lines.loc[new, ["shard", "line_no", "line"]]
+
+
+def _count_unseen(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    counted = [(int(new.sum()), int(lines["malformed"].to_numpy(bool)[new].sum())) for lines, new in _marked(frames, state)]
+    if counted:
+        lines, malformed = map(sum, zip(*counted, strict=True))
+        yield pd.DataFrame({"shard": [key[0]], "lines": [lines], "malformed": [malformed]})
+
+
+def _with_state(stream: DataFrame, column: str, function: Callable, result: str) -> DataFrame:
     ship_package(stream.sparkSession)
-    lines = stream.select("shard", "line_no", "line", F.floor(F.col("line_no") / STRETCH).alias("stretch"))
+    lines = stream.select("shard", "line_no", column, F.floor(F.col("line_no") / STRETCH).alias("stretch"))
     return lines.groupBy("shard", "stretch").applyInPandasWithState(
-        _drop_seen, "shard string, line_no bigint, line string", "first array<bigint>, last array<bigint>",
-        "append", GroupStateTimeout.NoTimeout)
+        function, result, "first array<bigint>, last array<bigint>", "append", GroupStateTimeout.NoTimeout)
+
+
+def new_lines(stream: DataFrame) -> DataFrame:
+    """``(shard, line_no, line)`` of each line of a stream when it comes for the first time."""
+    return _with_state(stream, "line", _drop_seen, "shard string, line_no bigint, line string")
+
+
+def new_line_counts(stream: DataFrame) -> DataFrame:
+    """``(shard, lines, malformed)``: new lines and malformed ones among them, in several rows for a large shard.
+
+    ``stream`` has ``shard``, ``line_no`` and the boolean ``malformed``. The texts
+    of the lines are neither shuffled nor passed to Python.
+    """
+    return _with_state(stream, "malformed", _count_unseen, "shard string, lines bigint, malformed bigint")
