@@ -115,3 +115,13 @@ def test_line_numbers_across_splits(spark, tmp_path):
         assert got == {i + 1: t for i, t in enumerate(texts)}
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_only_stretches_with_copies_are_compared(spark):
+    # Made-up lines; the numbers 5000 to 5099 of one shard are delivered twice, one of another three times.
+    lines = spark.range(1, 20001).selectExpr("concat('s', id % 2) as shard", "id as line_no", "concat('a b ', id) as line")
+    assert "Exchange" not in corpus.distinct_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    again = lines.where("line_no between 5000 and 5099 and shard = 's0'")
+    one = lines.where("line_no = 64 + 1 and shard = 's1'")
+    repeated = lines.unionByName(again).unionByName(one).unionByName(one)
+    assert sorted(corpus.distinct_lines(repeated).collect()) == sorted(lines.collect())

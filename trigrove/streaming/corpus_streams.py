@@ -34,7 +34,7 @@ def corpus_stream(spark: SparkSession, landing_dir: str, bytes_per_batch: int =
 
 
 def _count_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    checked = corpus.checked_lines(batch).persist()
+    checked = corpus.checked_lines(batch, copies=False).persist()
     try:
         malformed = checked.where("reason is not null").select("shard", "line_no", "line", "reason")
         batch_tables.write_batch(malformed, f"{out_dir}/quarantine", batch_id)
