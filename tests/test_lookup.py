@@ -90,3 +90,8 @@ def test_greedy_and_continuations(spark):
     cont = [(r.continuation, round(r.value, 6)) for r in phrases.phrase_continuations(df).where("w1 = 'a'").orderBy("position").collect()]
     assert cont == [("c a b", round(0.9 * 0.8 * 0.7, 6))]
     assert ranking.best_per_context(df).where("w1 = 'x'").collect()[0].w3 == "z"
+
+
+def test_hits_parse_the_requests_once(spark):
+    hits = lookup.hit_rate_by_context(requests_df(spark), scores_df(spark))
+    assert "regexp_extract_all" not in hits._jdf.queryExecution().optimizedPlan().toString()

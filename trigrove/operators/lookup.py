@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigrove.operators.ranking import completion_order, top_per_group
+from trigrove.session import materialize
 from trigrove.sources.requests import distinct_requests, parse_requests
 
 
@@ -56,16 +57,21 @@ def suggestions_for(asked: DataFrame, completions: DataFrame) -> DataFrame:
     return best.join(asked, ["cw1", "cw2", "partial"]).where(F.col("position") <= F.col("max_k")).drop("max_k")
 
 
+def _answers(parsed: DataFrame, completions: DataFrame) -> DataFrame:
+    """Each parsed request with its ``suggestion``, ``score`` and ``position``, in up to k rows."""
+    suggestions = suggestions_for(_asked(parsed), completions)
+    answerable = parsed.where(F.col("cw1").isNotNull() & (F.col("k") > 0))
+    return answerable.join(suggestions, ["cw1", "cw2", "partial"]).where(F.col("position") <= F.col("k"))
+
+
+def _parsed_once(requests: DataFrame, *columns: str) -> DataFrame:
+    """Distinct parsed requests, written once, as several steps read them."""
+    return materialize(parse_requests(distinct_requests(requests)).select("request_id", "cw1", "cw2", "partial", "k", *columns), "requests")
+
+
 def completion_lookup(requests: DataFrame, completions: DataFrame) -> DataFrame:
     """``(request_id, suggestion, score, position)``: up to k suggestions per request."""
-    parsed = parse_requests(distinct_requests(requests))
-    suggestions = suggestions_for(_asked(parsed), completions)
-    answered = parsed.where(F.col("cw1").isNotNull() & (F.col("k") > 0)).select(
-        "request_id", "cw1", "cw2", "partial", "k"
-    )
-    return answered.join(suggestions, ["cw1", "cw2", "partial"]).where(F.col("position") <= F.col("k")).select(
-        "request_id", "suggestion", "score", "position"
-    )
+    return _answers(_parsed_once(requests), completions).select("request_id", "suggestion", "score", "position")
 
 
 def unanswered_requests(requests: DataFrame, completions: DataFrame) -> DataFrame:
@@ -90,10 +96,9 @@ def unanswered_requests(requests: DataFrame, completions: DataFrame) -> DataFram
 
 def _hits(requests: DataFrame, completions: DataFrame) -> DataFrame:
     """Requests with a chosen word, each with ``hit`` = chosen among its suggestions."""
-    parsed = parse_requests(distinct_requests(requests)).where(F.col("chosen").isNotNull())
-    lookup = completion_lookup(requests, completions)
+    parsed = _parsed_once(requests.where(F.col("chosen").isNotNull()), "chosen", "context")
     hits = (
-        lookup.join(parsed.select("request_id", "chosen"), "request_id")
+        _answers(parsed, completions)
         .where(F.col("suggestion") == F.col("chosen"))
         .select("request_id")
         .distinct()
