@@ -95,3 +95,9 @@ def test_greedy_and_continuations(spark):
 def test_hits_parse_the_requests_once(spark):
     hits = lookup.hit_rate_by_context(requests_df(spark), scores_df(spark))
     assert "regexp_extract_all" not in hits._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_near_requests_leaves_out_other_contexts(spark):
+    others = spark.range(500).selectExpr("concat('c', id) as w1", "'x' as w2", "'y' as w3", "0.5D as score")
+    near = lookup.near_requests(scores_df(spark).unionByName(others), requests_df(spark)).collect()
+    assert {tuple(r) for r in near} >= set(CANDIDATES) and len(near) < 100

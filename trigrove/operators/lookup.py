@@ -11,7 +11,7 @@ task; only then do they meet the requests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trigrove.operators.ranking import completion_order, top_per_group
@@ -19,6 +19,22 @@ from trigrove.session import materialize
 from trigrove.sources.requests import distinct_requests, parse_requests
 
 
+CONTEXT_NAMES = 1 << 22  # hashed names of contexts, so that their table can be broadcast at any size
+
+
+def near_requests(completions: DataFrame, requests: DataFrame) -> DataFrame:
+    """``completions`` without most of the contexts that no request asks for.
+
+    For few requests against a large table: what is left out is not shuffled to
+    be joined with them.
+    """
+    def name(*context: str) -> Column:
+        return F.pmod(F.xxhash64(*context), F.lit(CONTEXT_NAMES))
+
+    asked = parse_requests(requests).where(F.col("cw1").isNotNull()).select(name("cw1", "cw2").alias("name")).distinct()
+    return completions.join(F.broadcast(asked), name("w1", "w2") == F.col("name"), "left_semi")
+
+
 def _asked(requests: DataFrame) -> DataFrame:
     """Distinct requested (context, partial) pairs with the largest k asked."""
     return (

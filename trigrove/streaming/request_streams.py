@@ -40,7 +40,8 @@ def start_lookup(stream: DataFrame, completions: DataFrame, out_dir: str, checkp
     def answer(batch: DataFrame, batch_id: int) -> None:
         batch.persist()  # read several times; otherwise each read removes the duplicates again
         try:
-            batch_tables.write_batch(lookup.completion_lookup(batch, completions), out_dir, batch_id)
+            near = lookup.near_requests(completions, batch)
+            batch_tables.write_batch(lookup.completion_lookup(batch, near), out_dir, batch_id)
         finally:
             batch.unpersist()
 
