@@ -88,3 +88,25 @@ def test_running_max_equals_a_plain_scan(spark):
         want = {i: max([typed for _, other, typed in rows if other < at] + ([carried] if carried else []), default=None)
                 for i, at, _ in rows}
         assert {r.id: r.prior_max for r in got} == want
+
+
+def test_a_refresh_is_adaptive_and_keeps_totals(spark, tmp_path, monkeypatch):
+    """Every refresh ranks with adaptive execution, from totals that the next one adds to."""
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    adaptive, rank = [], corpus_streams.ranking.ranked_completions
+
+    def watched(scores):
+        adaptive.append(scores.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return rank(scores)
+
+    monkeypatch.setattr(corpus_streams.ranking, "ranked_completions", watched)
+    query = corpus_streams.start_completions(corpus_streams.corpus_stream(spark, landing), out, ckpt)
+    for name, rows in SHARDS[:2]:
+        land(landing, f"{name}.parquet", rows)
+        query.processAllAvailable()
+    query.stop()
+    assert adaptive == ["true", "true"]
+    assert sorted(n for n in os.listdir(f"{out}/deltas_totals") if n.startswith("v-")) == [f"v-{i:012d}" for i in range(2)]
+    totals = batch_tables.read_totals(spark, f"{out}/deltas", corpus_streams.COUNT_SCHEMA)
+    assert sorted(map(tuple, totals.collect())) == [("x", "y", "w", 3), ("x", "y", "z", 7)]

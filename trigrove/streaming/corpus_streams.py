@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trigrove.operators import counts, ranking
 from trigrove.plans import completions
-from trigrove.session import materialize
 from trigrove.sources import corpus, storage
 from trigrove.streaming import batch_tables
 from trigrove.streaming.seen_lines import new_line_counts, new_lines
@@ -33,15 +32,19 @@ def corpus_stream(spark: SparkSession, landing_dir: str, bytes_per_batch: int =
     return spark.readStream.schema(LINES_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch).parquet(landing_dir)
 
 
-def _count_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    checked = corpus.checked_lines(batch, copies=False).persist()
+def _count_batch(batch: DataFrame, batch_id: int, out_dir: str, totals_every: int | None = None) -> None:
+    checked = corpus.checked_lines(batch, copies=False)
+    # One pass counts the trigrams and keeps malformed lines, each a group of its own.
+    valid = F.col("reason").isNull()
+    malformed = F.when(~valid, F.struct("shard", "line_no", "line", "reason")).alias("malformed")
+    counted = counts.trigram_counts(checked.select(*(F.when(valid, F.col(c)).alias(c) for c in [*WORDS, "n"]), malformed),
+                                    ["malformed"]).persist()
     try:
-        malformed = checked.where("reason is not null").select("shard", "line_no", "line", "reason")
-        batch_tables.write_batch(malformed, f"{out_dir}/quarantine", batch_id)
-        batch_tables.write_batch(counts.trigram_counts(checked.where("reason is null")), f"{out_dir}/deltas", batch_id)
+        batch_tables.write_batch(counted.where("malformed is not null").select("malformed.*"), f"{out_dir}/quarantine", batch_id)
+        batch_tables.write_batch(counted.where("malformed is null").drop("malformed"), f"{out_dir}/deltas", batch_id)
     finally:
-        checked.unpersist()
-    batch_tables.compact(batch.sparkSession, f"{out_dir}/deltas", batch_id, COUNT_SCHEMA, WORDS, "n")
+        counted.unpersist()
+    batch_tables.compact(batch.sparkSession, f"{out_dir}/deltas", batch_id, COUNT_SCHEMA, WORDS, "n", totals_every)
 
 
 def start_trigram_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
@@ -52,7 +55,7 @@ def start_trigram_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str) -
     """
     return (
         new_lines(stream)
-        .writeStream.foreachBatch(lambda df, bid: _count_batch(df, bid, out_dir))
+        .writeStream.foreachBatch(batch_tables.adaptively(lambda df, bid: _count_batch(df, bid, out_dir)))
         .option("checkpointLocation", checkpoint_dir)
         .start()
     )
@@ -68,12 +71,12 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _refresh_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    _count_batch(batch, batch_id, out_dir)
+    _count_batch(batch, batch_id, out_dir, totals_every=1)
     spark = batch.sparkSession
     published = f"{out_dir}/completions/v-{batch_id:012d}"
     if storage.exists(spark, published):
         return
-    tables = completions.count_tables(materialize(read_trigram_counts(spark, out_dir)))
+    tables = completions.count_tables(batch_tables.read_totals(spark, f"{out_dir}/deltas", COUNT_SCHEMA))
     ranked = ranking.ranked_completions(completions.score_tables(tables))
     storage.publish(ranked, published)
 
@@ -86,7 +89,7 @@ def start_completions(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> S
     """
     return (
         new_lines(stream)
-        .writeStream.foreachBatch(lambda df, bid: _refresh_batch(df, bid, out_dir))
+        .writeStream.foreachBatch(batch_tables.adaptively(lambda df, bid: _refresh_batch(df, bid, out_dir)))
         .option("checkpointLocation", checkpoint_dir)
         .start()
     )
