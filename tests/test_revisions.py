@@ -93,3 +93,14 @@ def test_refresh_matches_both_exports(spark, data_dir):
 def test_no_change_no_rows(spark, store):
     table = ranking.serving_rows(completions.score_tables(revisions.read(spark, store)), 10)
     assert serving.changes(table, table).collect() == []
+
+
+def test_refresh_scores_each_version_once(spark, tmp_path, capsys):
+    """The sizes of contexts, which take a second pass over all scores, are not computed for it."""
+    schema = "shard string, line_no bigint, line string, landed_at timestamp"
+    for table, line in (("ngram_lines", "a b c\t1990\t2"), ("ngram_revisions", "a b d\t1990\t2")):
+        spark.createDataFrame([("s", 1, line, None)], schema).write.parquet(f"{tmp_path}/{table}.parquet")
+    found = catalog.serving_table_refresh(spark, str(tmp_path))
+    found.explain()
+    assert "count(1)" not in capsys.readouterr().out
+    assert [(r.w1, r.w2, r.action, r.words) for r in found.collect()] == [("a", "b", "update", ["d"])]

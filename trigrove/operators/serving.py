@@ -1,7 +1,7 @@
 """Keeping a completion service current: what changed between two versions of its table.
 
 The service loads one row per context, with its best words in order
-(:func:`trigrove.operators.ranking.serving_rows`). A revised corpus moves nearly
+(:func:`trigrove.operators.ranking.best_words`). A revised corpus moves nearly
 every score a little, as all scores divide by the corpus total, but leaves most
 lists of words as they are. So a change set compares the words alone.
 """

@@ -83,22 +83,24 @@ def _loaded(spark: SparkSession, root: str, shards: DataFrame) -> DataFrame:
     return rows.withColumn("version", version).join(owner, ["shard", "version"]).drop("version")
 
 
-def _publish(root: str, version: int, tables: dict[str, DataFrame]) -> None:
-    spark = next(iter(tables.values())).sparkSession
-    staging = storage.staging_path(f"{root}/v-{version}")
-    for name, table in tables.items():
-        table.write.mode("errorifexists").parquet(f"{staging}/{name}")
-    storage.rename(spark, staging, f"{root}/v-{version}")
+def _staged(table: DataFrame, staging: str, name: str) -> DataFrame:
+    """Writes a table of a version to come; the other tables can be made from what is returned."""
+    table.write.mode("errorifexists").parquet(f"{staging}/{name}")
+    return table.sparkSession.read.schema(table.schema).parquet(f"{staging}/{name}")
 
 
 def start(lines: DataFrame, root: str, on_malformed: str = corpus.DROP) -> None:
     """Version 0 of a new store: the counts of a first corpus."""
-    storage.refuse_existing(lines.sparkSession, root, "store of revisions")
-    loaded = materialize(_shard_counts(corpus.scan_records(lines, on_malformed)), "shard-counts")
-    trigrams = materialize(_summed(loaded, KEYS["trigrams"]), "trigrams")
-    tables = {name: trigrams if name == "trigrams" else _summed(rows, KEYS[name]).where("records > 0")
-              for name, rows in _all_tables(trigrams).items()}
-    _publish(root, 0, {**tables, "shard_counts": loaded, "shards": loaded.select("shard").distinct()})
+    spark = lines.sparkSession
+    storage.refuse_existing(spark, root, "store of revisions")
+    staging = storage.staging_path(f"{root}/v-0")
+    loaded = _staged(_shard_counts(corpus.scan_records(lines, on_malformed)), staging, "shard_counts")
+    _staged(loaded.select("shard").distinct(), staging, "shards")
+    trigrams = _staged(_summed(loaded, KEYS["trigrams"]), staging, "trigrams")
+    for name, rows in _all_tables(trigrams).items():
+        if name != "trigrams":
+            _staged(_summed(rows, KEYS[name]).where("records > 0"), staging, name)
+    storage.rename(spark, staging, f"{root}/v-0")
 
 
 def delivery_shares(checked: DataFrame) -> DataFrame:
@@ -118,12 +120,12 @@ def revise(deliveries: DataFrame, root: str, report_path: str, most_malformed: f
     """
     spark = deliveries.sparkSession
     version = latest(spark, root)
-    checked = materialize(corpus.checked_lines(deliveries), "deliveries")
+    checked = materialize(corpus.checked_lines(deliveries).drop("line_no", "line"), "deliveries")
     shares = materialize(delivery_shares(checked), "delivery-shares")
     storage.publish(shares.where(F.col("share") > most_malformed), report_path)
 
     accepted = shares.where(F.col("share") <= most_malformed).select("shard")
-    new = _shard_counts(checked.where("reason is null").join(accepted, "shard", "left_semi"))
+    new = materialize(_shard_counts(checked.where("reason is null").join(accepted, "shard", "left_semi")), "new-counts")
     old = _loaded(spark, root, accepted)
     less = old.withColumns({"n": -F.col("n"), "records": -F.col("records")})
     # By shard, as two shards may exchange lines without a change of the sums.
@@ -131,7 +133,10 @@ def revise(deliveries: DataFrame, root: str, report_path: str, most_malformed: f
     if not changes.isEmpty():
         changed = changes.select("shard").distinct()
         trigrams = materialize(_summed(changes, KEYS["trigrams"]).where("n <> 0 or records <> 0"), "trigram-changes")
-        tables = {name: _summed(_table(spark, root, version, name).unionByName(rows), KEYS[name]).where("records > 0")
-                  for name, rows in _all_tables(trigrams).items()}
-        _publish(root, version + 1, {**tables, "shard_counts": new.join(changed, "shard", "left_semi"), "shards": changed})
+        staging = storage.staging_path(f"{root}/v-{version + 1}")
+        for name, rows in _all_tables(trigrams).items():
+            _staged(_summed(_table(spark, root, version, name).unionByName(rows), KEYS[name]).where("records > 0"), staging, name)
+        _staged(new.join(changed, "shard", "left_semi"), staging, "shard_counts")
+        _staged(changed, staging, "shards")
+        storage.rename(spark, staging, f"{root}/v-{version + 1}")
     return spark.read.schema("shard string, lines bigint, malformed bigint, share double").parquet(report_path)
