@@ -65,3 +65,11 @@ def test_pair_index_lines(spark):
              "a  b\tx a b\t3", " b\tx a b\t3", "a b\tx a b\t3\t", "a b c\ta b\t3", ""]
     got = saved_files.parse_pair_index_lines(spark.createDataFrame([(t,) for t in lines], "line string"))
     assert rows(got) == sorted([("a", "b", "x", "a", "b", 3), ('"', "T", '"', "T", "\u00a0", 2**63 - 1)], key=str)
+
+
+def test_saved_lines_are_split_once(spark, tmp_path, capsys):
+    (tmp_path / "lines").write_text("a b\ta b c\t3\n")
+    lines = saved_files.read_lines(spark, str(tmp_path / "lines"))
+    for parse in (saved_files.parse_pair_index_lines, saved_files.parse_trigram_lines):
+        parse(lines).explain()
+        assert capsys.readouterr().out.count("split(value") == 1

@@ -13,17 +13,15 @@ prints a double. Pair index files hold ``a b<TAB>w1 w2 w3<TAB>pair count``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigrove.functions.text import SCORE_TEXT, THREE_WORDS, parse_count, trim_one_space
+from trigrove.sources.corpus import once
 
 # The key under which word-count files store the corpus total.
 TOTAL_KEY = "sumOfALLWords"
 
-# A line of the pair index; words hold neither space nor tab.
-PAIR_INDEX_LINE = r"^[^ \t]+ [^ \t]+\t[^ \t]+ [^ \t]+ [^ \t]+\t[0-9]+\z"
-
 WORD_FILES = "/output1/"
 TRIGRAM_FILES = "/output3/"
 
@@ -90,17 +88,22 @@ def saved_total(table: DataFrame) -> DataFrame:
     return table.where(F.col("kind") == "total").select(F.col("n").alias("c0"))
 
 
+def _are_words(column: str, count: int) -> Column:
+    """Whether an array holds ``count`` words, none of them empty."""
+    return (F.size(column) == count) & ~F.array_contains(column, "")
+
+
 def parse_word_lines(lines: DataFrame) -> DataFrame:
     """``(word, n)`` per valid ``word<TAB>count`` line; every word is one, whatever its spelling."""
-    fields = F.split(F.col("line"), "\t", -1)
-    parsed = lines.where(F.size(fields) == 2).select(F.get(fields, 0).alias("word"), parse_count(F.get(fields, 1)).alias("n"))
+    fields = once(lines, [], f=F.split(F.col("line"), "\t", -1)).where(F.size("f") == 2)
+    parsed = once(fields, [], word=F.get("f", 0), n=parse_count(F.get("f", 1)))
     return parsed.where((F.col("word") != "") & F.col("n").isNotNull())
 
 
 def parse_trigram_lines(lines: DataFrame) -> DataFrame:
     """``(w1, w2, w3, n)`` per valid ``w1 w2 w3<TAB>count`` line."""
-    grams = parse_word_lines(lines).where(F.col("word").rlike(THREE_WORDS)).withColumn("words", F.split("word", " ", -1))
-    return grams.select(*(F.get("words", i).alias(f"w{i + 1}") for i in range(3)), "n")
+    grams = once(parse_word_lines(lines), ["n"], words=F.split("word", " ", -1))
+    return grams.where(_are_words("words", 3)).select(*(F.get("words", i).alias(f"w{i + 1}") for i in range(3)), "n")
 
 
 def parse_total_lines(lines: DataFrame) -> DataFrame:
@@ -142,6 +145,9 @@ def parse_pair_index_lines(lines: DataFrame) -> DataFrame:
 
     A valid line has two words, three words and a count of digits, at most 2^63-1.
     """
-    fields = F.split("line", "[ \t]", -1)
-    words = [F.get(fields, i).alias(name) for i, name in enumerate(("a", "b", "w1", "w2", "w3"))]
-    return lines.where(F.col("line").rlike(PAIR_INDEX_LINE)).select(*words, F.get(fields, 5).try_cast("bigint").alias("n")).where("n is not null")
+    fields = once(lines, [], f=F.split("line", "\t", -1)).where(F.size("f") == 3)
+    count = F.get("f", 2)
+    parsed = once(fields, [], pair=F.split(F.get("f", 0), " ", -1), words=F.split(F.get("f", 1), " ", -1),
+                  n=F.when(~count.startswith("+"), parse_count(count)))
+    return parsed.where(_are_words("pair", 2) & _are_words("words", 3) & F.col("n").isNotNull()).select(
+        *(F.get("pair", i).alias(name) for i, name in enumerate("ab")), *(F.get("words", i).alias(f"w{i + 1}") for i in range(3)), "n")
