@@ -72,4 +72,4 @@ def test_saved_lines_are_split_once(spark, tmp_path, capsys):
     lines = saved_files.read_lines(spark, str(tmp_path / "lines"))
     for parse in (saved_files.parse_pair_index_lines, saved_files.parse_trigram_lines):
         parse(lines).explain()
-        assert capsys.readouterr().out.count("split(value") == 1
+        assert capsys.readouterr().out.count("split(line#") == 1
