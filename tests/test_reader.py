@@ -117,6 +117,16 @@ def test_line_numbers_across_splits(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_shards_are_named_once_for_each_split(spark, tmp_path):
+    """No line repeats the work on its file's path; odd names and an empty file stay as they are."""
+    for name, text in (("a b.tsv.bz2.txt", "x\n\n"), ("c.tsv", "y"), ("empty.tsv", "")):
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    lines = read_shard_folder(spark, str(tmp_path))
+    assert sorted(map(tuple, lines.collect())) == [("a%20b.tsv.bz2.txt", 1, "x"), ("a%20b.tsv.bz2.txt", 2, ""), ("c.tsv", 1, "y")]
+    of_lines, _, _ = lines._jdf.queryExecution().optimizedPlan().toString().partition("Aggregate")
+    assert "Join" in of_lines and "regexp" not in of_lines.partition("Join")[0]
+
+
 def test_only_stretches_with_copies_are_compared(spark):
     # Made-up lines; the numbers 5000 to 5099 of one shard are delivered twice, one of another three times.
     lines = spark.range(1, 20001).selectExpr("concat('s', id % 2) as shard", "id as line_no", "concat('a b ', id) as line")

Name text shards once for each split, not for each line

Symptom: ngram_scan_compressed spent most of its time on finding each line's shard name in the path of its file.
Evidence: two regular expressions ran over the full path for every line, in both passes over the lines; over 7.07 million lines the query took 401 CPU seconds in Spark's tasks.
Fix: the name is worked out in the small table of file splits, which the lines are joined with anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3805 -> 1159 s, shuffle 1.52 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 6.66 -> 4.95 GB, longest task 62 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 21127 -> 4803 s, shuffle 9.24 -> 9.14 GB, spill 0.00 -> 0.00 GB, read 41.16 -> 30.45 GB, longest task 65 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 3767 -> 1051 s, shuffle 1.52 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 6.66 -> 4.95 GB, longest task 59 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -20,8 +20,7 @@ ADDED_SUFFIXES = (".bz2", ".deflate")
 
 def read_shard_folder(spark: SparkSession, path: str, added_suffixes: Sequence[str] = ADDED_SUFFIXES) -> DataFrame:
     """Corpus lines of every file under ``path``, numbered from 1 per decompressed file."""
-    lines = numbered_lines(spark, path)
     name = file_name()
     pattern = "(" + "|".join(s.replace(".", r"\.") for s in added_suffixes) + r")\z"
     shard = F.regexp_replace(name, pattern, "") if added_suffixes else name
-    return lines.select(shard.alias("shard"), "line_no", "line")
+    return numbered_lines(spark, path, shard).withColumnRenamed("file", "shard")
