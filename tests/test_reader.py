@@ -9,7 +9,7 @@ import pytest
 from conftest import GOLDEN, lines_df
 
 from trigrove.sources import corpus
-from trigrove.sources.shard_files import read_shard_folder
+from trigrove.sources.shard_files import may_repeat, read_shard_folder
 
 CASES = [
     ("a b c\tx\t5", ("a", "b", "c", 5)),
@@ -127,6 +127,23 @@ def test_shards_are_named_once_for_each_split(spark, tmp_path):
     assert "Join" in of_lines and "regexp" not in of_lines.partition("Join")[0]
 
 
+def test_copies_are_looked_for_where_files_share_a_shard(spark, tmp_path, monkeypatch):
+    looked, distinct = [], corpus.distinct_lines
+    monkeypatch.setattr(corpus, "distinct_lines", lambda lines: looked.append(1) or distinct(lines))
+
+    def scanned():
+        lines = read_shard_folder(spark, str(tmp_path))
+        return sorted(map(tuple, corpus.scan_records(lines, copies=may_repeat(lines)).collect()))
+
+    (tmp_path / "a.tsv").write_text("x y z\t1\t2\nx y z\t1\t2\n", encoding="utf-8")
+    _write(tmp_path / "b.tsv.bz2", b"x y z\t1\t2\n", "bz2")
+    once = scanned()
+    assert not looked and [r[:2] for r in once] == [("a.tsv", 1), ("a.tsv", 2), ("b.tsv", 1)]
+    # The first shard comes again, compressed: its lines still count once.
+    _write(tmp_path / "a.tsv.deflate", (tmp_path / "a.tsv").read_bytes(), "deflate")
+    assert scanned() == once and looked
+
+
 def test_only_stretches_with_copies_are_compared(spark):
     # Made-up lines; the numbers 5000 to 5099 of one shard are delivered twice, one of another three times.
     lines = spark.range(1, 20001).selectExpr("concat('s', id % 2) as shard", "id as line_no", "concat('a b ', id) as line")

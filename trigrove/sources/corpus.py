Skip the search for repeated lines where no two files share a shard

Symptom: ngram_scan_compressed read and decompressed its folder of shard files four times.
Evidence: two of the four passes only looked for copies of lines, though lines are numbered within their file and so can't repeat unless a shard comes in several files.
Fix: the names of the files show whether a shard comes in several; only then are copies looked for, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3805 -> 1159 s, shuffle 1.52 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 6.66 -> 4.95 GB, longest task 62 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 21127 -> 4803 s, shuffle 9.24 -> 9.14 GB, spill 0.00 -> 0.00 GB, read 41.16 -> 30.45 GB, longest task 65 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 3767 -> 1051 s, shuffle 1.52 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 6.66 -> 4.95 GB, longest task 59 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -147,15 +147,16 @@ def _check_mode(on_malformed: str) -> None:
         raise ValueError(f"on_malformed must be '{STRICT}' or '{DROP}', not {on_malformed!r}")
 
 
-def scan_records(lines: DataFrame, on_malformed: str = STRICT) -> DataFrame:
+def scan_records(lines: DataFrame, on_malformed: str = STRICT, copies: bool = True) -> DataFrame:
     """Valid trigram records ``(shard, line_no, w1, w2, w3, n)``, one per line.
 
     ``lines`` needs ``shard``, ``line_no`` and ``line``. In strict mode the
     first malformed line raises an error naming its shard, line number and
     reason; the check sits in a filter so column pruning cannot drop it.
+    ``copies=False`` is for lines that are known to come once.
     """
     _check_mode(on_malformed)
-    parsed = _parsed(lines.select("shard", "line_no", "line"))
+    parsed = _parsed(lines.select("shard", "line_no", "line"), copies=copies)
     if on_malformed == STRICT:
         failure = F.raise_error(
             F.concat(
