@@ -7,7 +7,7 @@ import random
 import pandas as pd
 import pytest
 
-from trigrove.streaming import batch_tables, corpus_streams
+from trigrove.streaming import batch_tables, corpus_streams, request_streams
 
 
 def land(folder, name, rows):
@@ -110,3 +110,29 @@ def test_a_refresh_is_adaptive_and_keeps_totals(spark, tmp_path, monkeypatch):
     assert sorted(n for n in os.listdir(f"{out}/deltas_totals") if n.startswith("v-")) == [f"v-{i:012d}" for i in range(2)]
     totals = batch_tables.read_totals(spark, f"{out}/deltas", corpus_streams.COUNT_SCHEMA)
     assert sorted(map(tuple, totals.collect())) == [("x", "y", "w", 3), ("x", "y", "z", 7)]
+
+
+def test_live_answers_are_adaptive(spark, tmp_path, monkeypatch):
+    """Requests without text get no answer, and a retry in a later batch is not answered again."""
+    adaptive, answer = [], request_streams.lookup.completion_lookup
+
+    def watched(requests, completions):
+        adaptive.append(requests.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return answer(requests, completions)
+
+    monkeypatch.setattr(request_streams.lookup, "completion_lookup", watched)
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    table = spark.createDataFrame([("of", "the", "end", 0.5), ("of", "the", "eve", None)], "w1 string, w2 string, w3 string, score double")
+    at = dt.datetime(2026, 3, 1)
+    # Made-up typing requests for the test.
+    batches = [[(1, 1, at, at, "of the ", 2, None), (2, 1, at, at, None, 2, None)],
+               [(1, 1, at, at, "of the ", 2, None), (3, 1, at, at, "of the ev", 2, None)]]
+    os.makedirs(landing)
+    query = request_streams.start_lookup(request_streams.request_stream(spark, landing), table, out, ckpt)
+    for rows in batches:
+        spark.createDataFrame(rows, request_streams.REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        query.processAllAvailable()
+    query.stop()
+    assert adaptive and set(adaptive) == {"true"}
+    got = sorted(map(tuple, request_streams.read_answers(spark, out).collect()))
+    assert got == [(1, "end", 0.5, 1), (1, "eve", None, 2), (3, "eve", None, 1)]

@@ -47,7 +47,7 @@ def start_lookup(stream: DataFrame, completions: DataFrame, out_dir: str, checkp
 
     return (
         stream.dropDuplicates(["request_id"])
-        .writeStream.foreachBatch(answer)
+        .writeStream.foreachBatch(batch_tables.adaptively(answer))
         .option("checkpointLocation", checkpoint_dir)
         .start()
     )
